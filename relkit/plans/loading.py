@@ -296,3 +296,51 @@ def load_school_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
     )
     store.write(rejected, "rejected")
     return out
+
+
+_KEPT_KEYS_SQL = (
+    "s AS (SELECT DISTINCT sno FROM table_s WHERE sname IS NOT NULL AND status IS NOT NULL "
+    "AND city IS NOT NULL AND length(sno) <= 10 AND length(sname) <= 20 AND length(city) <= 20), "
+    "p AS (SELECT DISTINCT pno FROM table_p WHERE pname IS NOT NULL AND color IS NOT NULL "
+    "AND weight IS NOT NULL AND length(pno) <= 10 AND length(pname) <= 20 AND length(color) <= 10), "
+    "j AS (SELECT DISTINCT jno FROM table_j WHERE jname IS NOT NULL AND city IS NOT NULL "
+    "AND length(jno) <= 10 AND length(jname) <= 30 AND length(city) <= 10), "
+    "pass AS (SELECT * FROM (SELECT DISTINCT * FROM table_spj) WHERE qty BETWEEN 0 AND 4294967295 "
+    "AND sno IN (SELECT sno FROM s) AND pno IN (SELECT pno FROM p) AND jno IN (SELECT jno FROM j))"
+)
+
+# Accepted shipments with their final id, as SQL (used by the tests).
+LOADED_SHIPMENTS_SQL = (
+    f"WITH {_KEPT_KEYS_SQL}, "
+    "acc AS (SELECT * FROM pass QUALIFY id IS NULL OR load_seq = min(load_seq) OVER (PARTITION BY id)), "
+    "st AS (SELECT coalesce(max(id), 0) + 1 AS st FROM acc) "
+    "SELECT load_seq, coalesce(id, (SELECT st FROM st) + row_number() OVER "
+    "(PARTITION BY id IS NULL ORDER BY load_seq) - 1) AS id, id IS NULL AS generated, sno, pno, jno, qty FROM acc"
+)
+
+LOAD_SUPPLY_TABLES_SQL = f"SELECT id, sno, pno, jno, qty FROM ({LOADED_SHIPMENTS_SQL})"
+
+SHIPMENT_ID_ASSIGNMENT_SQL = f"SELECT load_seq, id FROM ({LOADED_SHIPMENTS_SQL}) WHERE generated"
+
+ACCEPTED_SUPPLIERS_SQL = (
+    "SELECT sno, sname, status, city FROM table_s WHERE sname IS NOT NULL AND status IS NOT NULL "
+    "AND city IS NOT NULL AND length(sno) <= 10 AND length(sname) <= 20 AND length(city) <= 20 "
+    "QUALIFY row_number() OVER (PARTITION BY sno ORDER BY load_seq) = 1"
+)
+
+INSERT_SHIPMENT_BATCHES_STRICT_SQL = (
+    f"WITH {_KEPT_KEYS_SQL}, t AS (SELECT DISTINCT * FROM table_spj) "
+    "SELECT load_seq, load_seq // 10 AS stmt, sno, pno, jno, qty FROM t WHERE load_seq // 10 NOT IN "
+    "(SELECT load_seq // 10 FROM t WHERE load_seq NOT IN (SELECT load_seq FROM pass))"
+)
+
+LOAD_SCHOOL_TABLES_SQL = (
+    "WITH c AS (SELECT DISTINCT classno FROM school_class WHERE classno BETWEEN 0 AND 4294967295 "
+    "AND length(rtrim(cname, ' ')) <= 20 AND length(rtrim(teacher, ' ')) <= 20 "
+    "AND length(rtrim(monitor, ' ')) <= 20) "
+    "SELECT sno, rtrim(sname, ' ') AS sname, age, sex = 1 AS sex, rtrim(address, ' ') AS address, classno "
+    "FROM student WHERE sno BETWEEN 0 AND 4294967295 AND age BETWEEN 0 AND 4294967295 "
+    "AND classno IN (SELECT classno FROM c) AND sex IN (0, 1) AND length(rtrim(sname, ' ')) <= 20 "
+    "AND length(rtrim(address, ' ')) <= 50 "
+    "QUALIFY row_number() OVER (PARTITION BY sno ORDER BY load_seq) = 1"
+)
