@@ -243,10 +243,10 @@ def named_project_quantity_after_changes(
 
 
 def _after_changes_sql() -> str:
-    from relkit.plans.loading import LOADED_SHIPMENTS_SQL, _KEPT_KEYS_SQL
+    from relkit.plans.loading import SHIPMENTS_WITH_IDS_SQL, _KEPT_KEYS_SQL
 
     return (
-        f"WITH {_KEPT_KEYS_SQL}, l AS ({LOADED_SHIPMENTS_SQL}) "
+        f"WITH {_KEPT_KEYS_SQL}, l AS ({SHIPMENTS_WITH_IDS_SQL}) "
         "SELECT id, CASE WHEN sno = 'S4' AND pno = 'P6' AND jno = 'J1' AND 'S3' IN (SELECT sno FROM s) "
         "THEN 'S3' ELSE sno END AS sno, pno, jno, qty FROM l WHERE sno <> 'S2'"
     )

@@ -310,7 +310,7 @@ _KEPT_KEYS_SQL = (
 )
 
 # Accepted shipments with their final id, as SQL (used by the tests).
-LOADED_SHIPMENTS_SQL = (
+SHIPMENTS_WITH_IDS_SQL = (
     f"WITH {_KEPT_KEYS_SQL}, "
     "acc AS (SELECT * FROM pass QUALIFY id IS NULL OR load_seq = min(load_seq) OVER (PARTITION BY id)), "
     "st AS (SELECT coalesce(max(id), 0) + 1 AS st FROM acc) "
@@ -318,9 +318,9 @@ LOADED_SHIPMENTS_SQL = (
     "(PARTITION BY id IS NULL ORDER BY load_seq) - 1) AS id, id IS NULL AS generated, sno, pno, jno, qty FROM acc"
 )
 
-LOAD_SUPPLY_TABLES_SQL = f"SELECT id, sno, pno, jno, qty FROM ({LOADED_SHIPMENTS_SQL})"
+LOAD_SUPPLY_TABLES_SQL = f"SELECT id, sno, pno, jno, qty FROM ({SHIPMENTS_WITH_IDS_SQL})"
 
-SHIPMENT_ID_ASSIGNMENT_SQL = f"SELECT load_seq, id FROM ({LOADED_SHIPMENTS_SQL}) WHERE generated"
+SHIPMENT_ID_ASSIGNMENT_SQL = f"SELECT load_seq, id FROM ({SHIPMENTS_WITH_IDS_SQL}) WHERE generated"
 
 ACCEPTED_SUPPLIERS_SQL = (
     "SELECT sno, sname, status, city FROM table_s WHERE sname IS NOT NULL AND status IS NOT NULL "
