@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame, row_id: str = "load_seq") -> DataFrame:
-    """Keep one row per ``row_id``.
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Keep one row of each set of exact copies.
 
-    Rows equal in ``row_id`` are exact copies, so which one survives does not
-    matter. Planned as a hash aggregate with a map-side partial step, so
-    copies collapse before the shuffle.
+    The raw loads promise that rows equal in ``load_seq`` are equal in every
+    column, so de-duplicating on all columns keeps exactly one row per
+    ``load_seq``. Planned as a hash aggregate that also folds copies on each
+    map task (a ``dropDuplicates`` on one column of a row with string
+    columns would instead sort the whole table).
     """
-    return df.dropDuplicates([row_id])
+    return df.distinct()
 
 
 def first_rows(df: DataFrame, key: Sequence[str] | str, order: str = "load_seq") -> DataFrame:
-    """Keep, per key, the row with the smallest ``order`` value.
+    """Keep, per key, the row with the smallest ``order`` value (rows with a null key form one group).
 
-    Uses ``min_by`` in a grouped aggregate rather than a ranking window: the
-    aggregate combines partially on each map task and never sorts a key's
-    rows, so a key with millions of rows costs no more than one with one row.
-    Rows with a null key form one group.
+    A ranking window partitioned by key: one shuffle on the key and a sort
+    within each partition, which spills to disk when a partition is large.
+    Ties on ``order`` are exact copies, so which one is kept does not matter.
     """
     key = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in key]
-    picked = F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_first")
-    return df.groupBy(*key).agg(picked).select(*key, "_first.*").select(*df.columns)
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")

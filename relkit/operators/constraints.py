@@ -72,7 +72,7 @@ def check_domain(df: DataFrame, spec: TableSpec) -> DataFrame:
 
     A single pass builds each row's violations as an array and explodes it;
     only violating rows reach the final de-duplication, so exact repeated
-    rows are folded on a tiny shuffle instead of a shuffle of the table.
+    rows are folded on a small shuffle instead of a shuffle of the table.
     """
     checks = F.array(
         *[F.struct(F.lit(c).alias("col"), spec.rule(c).alias("rule")) for c in spec.checked]
@@ -80,7 +80,7 @@ def check_domain(df: DataFrame, spec: TableSpec) -> DataFrame:
     return (
         df.select(F.col(spec.row_id), F.explode(F.filter(checks, lambda x: x["rule"].isNotNull())).alias("v"))
         .select(F.lit(spec.name).alias("tbl"), spec.row_id, "v.col", "v.rule")
-        .dropDuplicates([spec.row_id, "col"])
+        .distinct()
     )
 
 

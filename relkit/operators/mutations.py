@@ -75,13 +75,8 @@ def insert_ignore(
     """
     key = [key] if isinstance(key, str) else list(key)
     rows = batch if valid is None else batch.where(_true(valid))
-    rest = [c for c in batch.columns if c not in key]
-    first = (
-        rows.groupBy(*key)
-        .agg(F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order_by)).alias("_r"))
-        .select(*key, "_r.*")
-        .select(*batch.columns)
-    )
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(order_by))
+    first = rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
     if target is None:
         return first
     return target.unionByName(first.join(target.select(*key), key, "left_anti"))
@@ -103,23 +98,33 @@ def number_rows(
     start: Column | int,
     out_col: str = "id",
     block: Column | None = None,
-    block_size: int = 1 << 20,
+    target_blocks: int = 256,
+    max_block_size: int = 1 << 20,
 ) -> DataFrame:
     """Number rows consecutively from ``start`` in ``order_by`` order, deterministically.
 
     ``order_by`` must be unique per row. Rows are cut into blocks that
-    follow the order (by default ``first order column div block_size``, for
-    an integer column); block sizes are counted with one small aggregate,
-    turned into running offsets over the block list, and rows are numbered
-    within their block. No step sees more than one block's rows, and the
-    numbers depend only on the data, not on how it is split into files or
+    follow the order; block sizes are counted with one small aggregate,
+    turned into running offsets over the (short) block list, and rows are
+    numbered within their block, so no task sees more than one block. By
+    default the first order column (an integer) is cut into ranges of
+    equal width, about ``target_blocks`` of them and none wider than
+    ``max_block_size`` values; the width comes from the data's own range, so the numbers
+    depend only on the data, never on how it is split into files or
     partitions. A ``block`` expression that does not follow the order still
-    gives each row a distinct number from 1..n (plus ``start - 1``), just
-    not in ``order_by`` order.
+    gives each row a distinct number in ``start .. start + n - 1``, just not
+    in ``order_by`` order.
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     if block is None:
-        block = F.expr(f"`{order_by[0]}` div {block_size}")
+        first = F.col(order_by[0])
+        width = df.agg(
+            F.least(
+                F.greatest(F.ceil((F.max(first) - F.min(first) + 1) / F.lit(target_blocks)), F.lit(1)),
+                F.lit(max_block_size),
+            ).cast("long")
+        ).scalar()
+        block = F.floor(first / width)
     start = start if isinstance(start, Column) else F.lit(start)
     blocked = df.withColumn("_blk", block.cast("long"))
     sizes = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))

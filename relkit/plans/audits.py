@@ -67,7 +67,7 @@ def orphan_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
         parent_df = read_table(spark, base_dir, parent)
         rows = check_foreign_key(spj.select("load_seq", fk), fk, parent_df, pk)
         parts.append(rows.select("load_seq", F.lit(fk).alias("fk"), F.col(fk).alias("value")))
-    return _union(parts).dropDuplicates(["load_seq", "fk"])
+    return _union(parts).distinct()
 
 
 ORPHAN_SHIPMENTS_SQL = " UNION ".join(
@@ -144,7 +144,7 @@ def student_class_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Student rows whose class number matches no class row."""
     students = read_table(spark, base_dir, "student").select("load_seq", "sno", "classno")
     classes = read_table(spark, base_dir, "school_class")
-    return check_foreign_key(students, "classno", classes, "classno").dropDuplicates(["load_seq"])
+    return check_foreign_key(students, "classno", classes, "classno").distinct()
 
 
 STUDENT_CLASS_ORPHANS_SQL = (

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relkit.functions.rows import distinct_rows
 from relkit.operators.mutations import (
     delete_where,
     delete_with_dependents,
@@ -20,7 +19,7 @@ from relkit.operators.mutations import (
     update_where,
 )
 from relkit.plans.common import BLUE, NAMED_PROJECT, RED, first_of, shipment_rows
-from relkit.plans.loading import accept_shipments, check_shipments, kept_rows, loaded_shipments
+from relkit.plans.loading import load_supply
 from relkit.sources.reader import read_table
 from relkit.sources.snapshots import SnapshotStore
 
@@ -177,30 +176,23 @@ def apply_changes(spark: SparkSession, base_dir: str, store: SnapshotStore) -> t
     1. red parts become blue;
     2. shipments (S4, P6, J1) move to S3 if S3 is a kept supplier;
     3. S2's shipments are deleted, then S2 itself;
-    4. (S2, P4, J2, 200) is inserted with the next id if its three keys are
-       kept at that point, else reported as rejected.
-    """
-    kept = {t: kept_rows(spark, base_dir, t) for t in ("table_s", "table_p", "table_j")}
-    suppliers = store.write(kept["table_s"], "suppliers_loaded")
-    parts = store.write(kept["table_p"], "parts_loaded")
-    projects = store.write(kept["table_j"], "projects_loaded")
-    accepted, _ = accept_shipments(
-        check_shipments(spark, base_dir, {"table_s": suppliers, "table_p": parts, "table_j": projects})
-    )
-    loaded = store.write(
-        loaded_shipments(accepted).select("id", "sno", "pno", "jno", "qty"), "shipments_loaded"
-    )
+    4. (S2, P4, J2, 200) is inserted with the next id (above every id
+       issued so far) if its three keys are kept at that point, else it is
+       reported as rejected.
 
-    store.write(recolor(parts), "parts")
+    Steps 2-4 on the shipments are one plan over the loaded snapshot, written
+    once as ``shipments`` before the ``suppliers`` snapshot without S2.
+    """
+    load = load_supply(spark, base_dir, store)
+    suppliers, parts, projects = load.suppliers, load.parts, load.projects
+    store.write(recolor(parts).select("pno", "pname", "color", "weight"), "parts_recolored")
 
-    rows = loaded
+    rows = load.shipments.select("id", "sno", "pno", "jno", "qty")
     if supplier_exists(suppliers, "S3"):
         rows = repoint(rows, "S3", (F.col("sno") == "S4") & (F.col("pno") == "P6") & (F.col("jno") == "J1"))
-    rows = store.write(rows, "shipments_repointed")
-
-    suppliers_next, (rows_next,) = delete_with_dependents(suppliers, "sno", [(rows, "sno")], F.col("sno") == "S2")
-    rows = store.write(rows_next, "shipments_without_s2")
-    suppliers = store.write(suppliers_next, "suppliers")
+    suppliers_next, (rows,) = delete_with_dependents(
+        suppliers.select("sno", "sname", "status", "city"), "sno", [(rows, "sno")], F.col("sno") == "S2"
+    )
 
     sno, pno, jno, qty = LATE_INSERT
     batch = spark.createDataFrame([(sno, pno, jno, qty)], "sno string, pno string, jno string, qty bigint")
@@ -210,15 +202,18 @@ def apply_changes(spark: SparkSession, base_dir: str, store: SnapshotStore) -> t
         .when(F.col("_j").isNull(), F.lit("unknown_jno"))
     )
     checked = (
-        batch.join(suppliers.select("sno", F.lit(1).alias("_s")), "sno", "left")
+        batch.join(suppliers_next.select("sno", F.lit(1).alias("_s")), "sno", "left")
         .join(parts.select("pno", F.lit(1).alias("_p")), "pno", "left")
         .join(projects.select("jno", F.lit(1).alias("_j")), "jno", "left")
         .withColumn("reason", reason)
     )
-    next_id = rows.agg(F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).scalar()
+    next_id = load.shipments.agg(F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).scalar()
     inserted = checked.where(F.col("reason").isNull()).select(next_id.alias("id"), "sno", "pno", "jno", "qty")
-    rejected = store.write(checked.where(F.col("reason").isNotNull()).select("sno", "pno", "jno", "qty", "reason"), "rejected_inserts")
-    final = store.write(rows.unionByName(inserted), "shipments")
+    final = store.write(rows.unionByName(inserted), "shipments_changed")
+    store.write(suppliers_next, "suppliers_changed")
+    rejected = store.write(
+        checked.where(F.col("reason").isNotNull()).select("sno", "pno", "jno", "qty", "reason"), "rejected_inserts"
+    )
     return final, rejected
 
 

@@ -110,69 +110,95 @@ def check_shipments(
     return ShipmentCheck(rows.withColumn("reason", reason).drop("_has_sno", "_has_pno", "_has_jno"))
 
 
-def accept_shipments(check: ShipmentCheck) -> tuple[DataFrame, DataFrame]:
-    """Split passing shipments into accepted rows and rows repeating a supplied id.
+@dataclass
+class Accepted:
+    """Passing shipments split by how their id is settled."""
+
+    keep_id: DataFrame  # rows keeping their supplied id (its smallest load_seq)
+    need_id: DataFrame  # rows that arrived without an id
+    repeated: DataFrame  # rows repeating an id already kept, with reason
+    start: object  # scalar column: the first id to generate
+
+
+def accept_shipments(check: ShipmentCheck) -> Accepted:
+    """Settle the ids of passing shipments.
 
     A supplied id stays on its smallest load_seq. Only rows that carry an id
     are grouped by id, so the many rows asking for a generated id never
-    gather in one partition.
+    gather in one partition. Generated ids start one above the largest
+    supplied id of an accepted row, which is the largest supplied id of any
+    passing row, since rows repeating an id repeat its value.
     """
     passing = check.passing
     with_id = passing.where(F.col("id").isNotNull())
-    first = F.min("load_seq").over(Window.partitionBy("id"))
-    with_id = with_id.withColumn("_first", first)
-    accepted = with_id.where(F.col("load_seq") == F.col("_first")).drop("_first").unionByName(
-        passing.where(F.col("id").isNull())
-    )
+    with_id = with_id.withColumn("_first", F.min("load_seq").over(Window.partitionBy("id")))
+    keep = with_id.where(F.col("load_seq") == F.col("_first")).drop("_first")
     repeated = (
         with_id.where(F.col("load_seq") != F.col("_first"))
         .drop("_first")
         .withColumn("reason", F.lit("duplicate_id"))
     )
-    return accepted, repeated
+    start = passing.agg(F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).scalar()
+    return Accepted(keep, passing.where(F.col("id").isNull()), repeated, start)
+
 
+def generated_ids(accepted: Accepted) -> DataFrame:
+    """Accepted rows that arrived without an id, numbered consecutively in load_seq order.
 
-def generated_ids(accepted: DataFrame) -> DataFrame:
-    """(load_seq, id) for accepted rows without an id: consecutive from max supplied id + 1."""
-    start = accepted.agg(F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).scalar()
-    return number_rows(accepted.where(F.col("id").isNull()).select("load_seq"), "load_seq", start, "id")
+    The start is a scalar subquery, so the numbering plan never collects
+    anything to the driver.
+    """
+    return number_rows(accepted.need_id.drop("id"), "load_seq", accepted.start, "id")
 
 
 def shipment_id_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Generated ids of accepted shipments that arrived without one."""
-    accepted, _ = accept_shipments(check_shipments(spark, base_dir))
+    accepted = accept_shipments(check_shipments(spark, base_dir))
     return generated_ids(accepted).select("load_seq", "id")
 
 
-def loaded_shipments(accepted: DataFrame) -> DataFrame:
+def loaded_shipments(accepted: Accepted) -> DataFrame:
     """Accepted shipments with every id filled (supplied or generated)."""
-    ids = generated_ids(accepted).withColumnRenamed("id", "_gen")
-    return (
-        accepted.join(ids, "load_seq", "left")
-        .withColumn("id", F.coalesce(F.col("id"), F.col("_gen")))
-        .drop("_gen")
-    )
+    cols = accepted.keep_id.columns
+    return accepted.keep_id.unionByName(generated_ids(accepted).select(*cols))
 
 
-def load_supply_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the supply feeds into keyed tables and return the loaded shipments.
+@dataclass
+class SupplyLoad:
+    """Snapshots written by one validated load of the supply feeds."""
+
+    suppliers: DataFrame
+    parts: DataFrame
+    projects: DataFrame
+    shipments: DataFrame
+    rejected: DataFrame
+
+
+def load_supply(spark: SparkSession, base_dir: str, store: SnapshotStore) -> SupplyLoad:
+    """Load the supply feeds into keyed tables, writing every table as a snapshot.
 
-    Writes ``suppliers``, ``parts``, ``projects``, ``shipments`` and
-    ``rejected`` (table, load_seq, reason) snapshots. Dimension tables are
-    written first and read back, so the shipment checks build on the stored
-    keys rather than re-running the dimension plans. The same input always
-    gives the same tables.
+    Writes ``suppliers``, ``parts``, ``projects`` (kept rows), the
+    ``checked_shipments`` (every shipment once, with its reason or null),
+    ``shipments`` (accepted rows with every id filled) and ``rejected``
+    (table, load_seq, reason). The feed is read and checked once; the
+    accepted rows, ids and rejects are all derived from the stored check,
+    and the same input always gives the same tables.
     """
-    store = SnapshotStore(spark, "load_supply_tables", out_dir)
     names = {"table_s": "suppliers", "table_p": "parts", "table_j": "projects"}
-    kept = {}
-    rejected = []
-    for table, key in DIMENSION_KEYS.items():
-        kept[table] = store.write(kept_rows(spark, base_dir, table), names[table])
-        raw = read_table(spark, base_dir, table)
+    kept = {t: store.write(kept_rows(spark, base_dir, t), names[t]) for t in DIMENSION_KEYS}
+    checked = ShipmentCheck(store.write(check_shipments(spark, base_dir, kept).rows, "checked_shipments"))
+    accepted = accept_shipments(checked)
+    loaded = store.write(
+        loaded_shipments(accepted).select("load_seq", "id", "sno", "pno", "jno", "qty", "recorded_at"),
+        "shipments",
+    )
+    rejects = [
+        checked.failing.unionByName(accepted.repeated).select(F.lit("table_spj").alias("tbl"), "load_seq", "reason")
+    ]
+    for table in DIMENSION_KEYS:
         spec = SUPPLY_SPECS[table]
-        rejected.append(
-            raw.dropDuplicates(["load_seq"])
+        rejects.append(
+            distinct_rows(read_table(spark, base_dir, table))
             .join(kept[table].select("load_seq"), "load_seq", "left_anti")
             .select(
                 F.lit(table).alias("tbl"),
@@ -180,16 +206,14 @@ def load_supply_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
                 F.when(spec.valid(), F.lit("key_conflict")).otherwise(F.lit("invalid")).alias("reason"),
             )
         )
-    check = check_shipments(spark, base_dir, kept)
-    accepted, repeated = accept_shipments(check)
-    accepted = store.write(accepted, "accepted_shipments")
-    loaded = store.write(
-        loaded_shipments(accepted).select("load_seq", "id", "sno", "pno", "jno", "qty", "recorded_at"),
-        "shipments",
-    )
-    bad = check.failing.unionByName(repeated).select(F.lit("table_spj").alias("tbl"), "load_seq", "reason")
-    store.write(bad.unionByName(_union(rejected)), "rejected")
-    return loaded.select("id", "sno", "pno", "jno", "qty")
+    rejected = store.write(_union(rejects), "rejected")
+    return SupplyLoad(kept["table_s"], kept["table_p"], kept["table_j"], loaded, rejected)
+
+
+def load_supply_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the supply feeds into validated keyed tables and return the loaded shipments."""
+    load = load_supply(spark, base_dir, SnapshotStore(spark, "load_supply_tables", out_dir))
+    return load.shipments.select("id", "sno", "pno", "jno", "qty")
 
 
 def _union(dfs: list[DataFrame]) -> DataFrame:
@@ -283,9 +307,9 @@ def load_school_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
         .when(F.col("_known").isNull(), F.lit("unknown_classno"))
         .otherwise(F.lit("key_conflict"))
     )
-    class_raw = read_table(spark, base_dir, "school_class").dropDuplicates(["load_seq"])
+    class_raw = distinct_rows(read_table(spark, base_dir, "school_class"))
     rejected = (
-        students.dropDuplicates(["load_seq"])
+        students.distinct()
         .join(kept.select("load_seq"), "load_seq", "left_anti")
         .select(F.lit("student").alias("tbl"), "load_seq", reason.alias("reason"))
         .unionByName(

@@ -324,7 +324,7 @@ def named_project_view(spark: SparkSession, base_dir: str, name: str = NAMED_PRO
     """The view of shipments (sno, pno, qty; one per load_seq) to projects with that name."""
     rows = shipments(spark, base_dir).select("load_seq", "sno", "pno", "jno", "qty")
     rows = semi_join(rows, named_projects(spark, base_dir, name), "jno")
-    return rows.dropDuplicates(["load_seq"]).select("sno", "pno", "qty")
+    return rows.distinct().select("sno", "pno", "qty")
 
 
 def named_project_quantity_by_part(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -117,8 +117,8 @@ class TestMutations:
 
     def test_number_rows_ignores_partitioning(self, spark):
         df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("load_seq"))
-        a = number_rows(df.repartition(1), "load_seq", 101, block_size=64)
-        b = number_rows(df.repartition(13), "load_seq", 101, block_size=1000)
+        a = number_rows(df.repartition(1), "load_seq", 101, target_blocks=3)
+        b = number_rows(df.repartition(13), "load_seq", 101, max_block_size=64)
         rows_a = sorted(map(tuple, a.collect()))
         assert rows_a == sorted(map(tuple, b.collect()))
         assert [r[1] for r in rows_a] == list(range(101, 5101))
