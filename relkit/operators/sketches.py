@@ -1,8 +1,15 @@
 """Approximate aggregates for very large shipment tables.
 
-These use Spark's built-in mergeable sketches (HyperLogLog++ for distinct
-counts, the Greenwald-Khanna summary for quantiles), which combine partially
-on each map task, so a group's rows are never gathered in one place.
+These use Spark's built-in mergeable sketches, which combine partially on
+each map task, so a group's rows are never gathered in one place:
+
+- distinct counts use the Apache DataSketches HLL sketch
+  (``hll_sketch_agg``). It keeps an exact list of hashes while a group is
+  small and switches to registers as it grows, so small groups are counted
+  exactly and large ones within about ``1.04 / sqrt(2^lg_k)``. (Spark's older
+  ``approx_count_distinct`` has no exact small-set mode and errs by several
+  percent on groups of a few dozen values.)
+- quantiles use the Greenwald-Khanna summary of ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -14,23 +21,27 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_per_group(
-    df: DataFrame, group: str, value: str, out_col: str, rsd: float = 0.01
+    df: DataFrame, group: str, value: str, out_col: str, lg_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct non-null ``value`` per non-null ``group``."""
+    """Estimated distinct non-null ``value`` per non-null ``group`` (relative error about 0.8% at lg_k 14)."""
     return (
         df.where(F.col(group).isNotNull())
         .groupBy(group)
-        .agg(F.approx_count_distinct(value, rsd).cast("double").alias(out_col))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias(out_col))
     )
 
 
-def approx_distinct_tuples(df: DataFrame, cols: Sequence[str], out_col: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct tuples of ``cols`` with every column non-null, as one row."""
+def approx_distinct_tuples(df: DataFrame, cols: Sequence[str], out_col: str, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct tuples of ``cols`` with every column non-null, as one row.
+
+    Each tuple is first reduced to a 64-bit hash; at 2^64 values, collisions
+    are far below the sketch's own error (about 0.4% at lg_k 16).
+    """
     filled = F.lit(True)
     for c in cols:
         filled = filled & F.col(c).isNotNull()
     return df.where(filled).agg(
-        F.approx_count_distinct(F.struct(*cols), rsd).cast("double").alias(out_col)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*cols), lg_k)).cast("double").alias(out_col)
     )
 
 

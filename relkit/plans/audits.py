@@ -58,16 +58,21 @@ DUPLICATE_KEYS_SQL = " UNION ALL ".join(
 def orphan_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shipment rows whose supplier, part or project key has no parent row at all.
 
-    Orphans are found among the distinct key values, then matched back to
-    the rows; only orphan rows are de-duplicated by load_seq.
+    The three foreign keys are unpivoted to (load_seq, fk, value) rows in one
+    scan. Orphan values are found among the distinct (fk, value) pairs, so a
+    hot supplier folds map-side, and the (usually small) orphan set is then
+    matched back to the rows.
     """
     spj = read_table(spark, base_dir, "table_spj")
-    parts = []
-    for fk, parent, pk in SHIPMENT_FKS:
-        parent_df = read_table(spark, base_dir, parent)
-        rows = check_foreign_key(spj.select("load_seq", fk), fk, parent_df, pk)
-        parts.append(rows.select("load_seq", F.lit(fk).alias("fk"), F.col(fk).alias("value")))
-    return _union(parts).distinct()
+    refs = spj.select(
+        "load_seq",
+        F.explode(F.array(*[F.struct(F.lit(fk).alias("fk"), F.col(fk).alias("value")) for fk, _, _ in SHIPMENT_FKS])).alias("r"),
+    ).select("load_seq", "r.fk", "r.value").where(F.col("value").isNotNull())
+    parents = _union(
+        [read_table(spark, base_dir, parent).select(F.lit(fk).alias("fk"), F.col(pk).alias("value")) for fk, parent, pk in SHIPMENT_FKS]
+    ).distinct()
+    orphans = refs.select("fk", "value").distinct().join(parents, ["fk", "value"], "left_anti")
+    return refs.join(orphans, ["fk", "value"], "left_semi").select("load_seq", "fk", "value").distinct()
 
 
 ORPHAN_SHIPMENTS_SQL = " UNION ".join(

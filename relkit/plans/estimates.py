@@ -19,13 +19,13 @@ from relkit.plans.common import shipment_rows, shipments
 
 
 def approx_distinct_suppliers_per_project(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct suppliers per project (HyperLogLog++, 1% standard error)."""
-    return approx_distinct_per_group(shipments(spark, base_dir), "jno", "sno", "est_suppliers", rsd=0.01)
+    """Estimated distinct suppliers per project (HLL sketch: exact for small projects, ~0.8% error for large)."""
+    return approx_distinct_per_group(shipments(spark, base_dir), "jno", "sno", "est_suppliers")
 
 
 def approx_part_project_pair_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct (part, project) pairs, as one row."""
-    return approx_distinct_tuples(shipments(spark, base_dir), ["pno", "jno"], "est_pairs", rsd=0.005)
+    return approx_distinct_tuples(shipments(spark, base_dir), ["pno", "jno"], "est_pairs")
 
 
 def approx_qty_quantiles_per_part(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from relkit.plans import estimates, supply
 from relkit.sources.reader import read_table
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
 def base(request, data_dir):
     path = os.path.join(data_dir, request.param)
     if not os.path.isdir(path):
