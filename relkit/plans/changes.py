@@ -254,3 +254,25 @@ NAMED_PROJECT_QUANTITY_AFTER_CHANGES_SQL = (
     "(SELECT jno FROM table_j WHERE jname = '东岭建工' QUALIFY row_number() OVER "
     "(PARTITION BY jno ORDER BY load_seq) = 1) GROUP BY pno"
 )
+
+
+def division_counters(spark: SparkSession, base_dir: str, sno: str = "S1") -> DataFrame:
+    """The division routine's counter table after its loop: (id, cnt, jno).
+
+    Starts from the zero counters of ``project_counters`` and adds one for
+    every distinct (part, project) pair whose part the supplier ships, as
+    one batched increment instead of a row-at-a-time cursor loop. ``cnt``
+    then equals the project's match count, and a project covers the
+    supplier's parts exactly when ``cnt`` equals the number of part kinds.
+    """
+    from relkit.operators.mutations import increment_by_key
+
+    spj = read_table(spark, base_dir, "table_spj")
+    divisor = spj.where(F.col("sno") == sno).select("pno").where(F.col("pno").isNotNull()).distinct()
+    hits = (
+        spj.select("pno", "jno")
+        .where(F.col("pno").isNotNull() & F.col("jno").isNotNull())
+        .distinct()
+        .join(divisor, "pno", "left_semi")
+    )
+    return increment_by_key(project_counters(spark, base_dir), hits.select("jno"), "jno", "cnt")
