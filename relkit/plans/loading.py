@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from relkit.functions.columns import char_trimmed, in_uint32
 from relkit.functions.rows import distinct_rows, first_rows
 from relkit.operators.constraints import TableSpec
-from relkit.operators.mutations import number_rows
+from relkit.operators.mutations import insert_ignore, number_rows
 from relkit.sources.reader import read_table
 from relkit.sources.snapshots import SnapshotStore
 
@@ -61,10 +61,14 @@ DIMENSION_KEYS = {"table_s": "sno", "table_p": "pno", "table_j": "jno"}
 
 
 def kept_rows(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """Per key, the valid row with the smallest load_seq (``load_seq`` kept)."""
+    """Per key, the valid row with the smallest load_seq (``load_seq`` kept).
+
+    This is an insert-ignore of the whole raw load into an empty keyed
+    table, rows tried in load_seq order.
+    """
     spec = SUPPLY_SPECS.get(table) or SCHOOL_SPECS[table]
     raw = read_table(spark, base_dir, table)
-    return first_rows(raw.where(spec.valid()), list(spec.key))
+    return insert_ignore(None, raw, list(spec.key), "load_seq", spec.valid())
 
 
 def accepted_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
