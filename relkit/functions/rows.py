@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,10 +23,13 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def first_rows(df: DataFrame, key: Sequence[str] | str, order: str = "load_seq") -> DataFrame:
     """Keep, per key, the row with the smallest ``order`` value (rows with a null key form one group).
 
-    A ranking window partitioned by key: one shuffle on the key and a sort
-    within each partition, which spills to disk when a partition is large.
-    Ties on ``order`` are exact copies, so which one is kept does not matter.
+    A grouped ``min_by`` rather than a ranking window: the aggregate keeps
+    one candidate row per key on each map task before the shuffle, so even
+    a key holding a third of all rows sends at most one row per task to its
+    reducer. Ties on ``order`` are exact copies, so which one is kept does
+    not matter.
     """
     key = [key] if isinstance(key, str) else list(key)
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(order))
-    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    rest = [c for c in df.columns if c not in key]
+    picked = F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_first")
+    return df.groupBy(*key).agg(picked).select(*key, "_first.*").select(*df.columns)

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relkit.functions.rows import first_rows
+
 
 def _true(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
@@ -75,8 +77,7 @@ def insert_ignore(
     """
     key = [key] if isinstance(key, str) else list(key)
     rows = batch if valid is None else batch.where(_true(valid))
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(order_by))
-    first = rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    first = first_rows(rows, key, order_by)
     if target is None:
         return first
     return target.unionByName(first.join(target.select(*key), key, "left_anti"))

@@ -145,17 +145,26 @@ def delete_supplier_restricted(
     return store.write(delete_where(suppliers, F.col("sno") == sno), "suppliers")
 
 
+# Target number of projects per numbering block.
+BLOCK_ROWS = 1 << 20
+
+
 def project_counters(spark: SparkSession, base_dir: str, blocks: int | None = None) -> DataFrame:
     """Each project of the shipments with a zero counter and an id from 1 to n.
 
-    Projects are spread over hash blocks and numbered within each block after
-    a running offset, so no task sees every project.
+    Projects are spread over hash blocks of about ``BLOCK_ROWS`` projects
+    each (the block count follows the number of projects) and numbered
+    within each block after a running offset, so no task sees every project.
     """
-    blocks = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     projects = (
         read_table(spark, base_dir, "table_spj").select("jno").where(F.col("jno").isNotNull()).distinct()
     )
-    block = F.pmod(F.xxhash64("jno"), F.lit(blocks))
+    n_blocks = (
+        F.lit(blocks)
+        if blocks
+        else projects.agg(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)), F.lit(1))).scalar()
+    )
+    block = F.pmod(F.xxhash64("jno"), n_blocks)
     numbered = number_rows(projects, "jno", 1, "id", block=block)
     return numbered.select("id", F.lit(0).cast("long").alias("cnt"), "jno")
 

@@ -129,13 +129,16 @@ def accept_shipments(check: ShipmentCheck) -> Accepted:
 
     A supplied id stays on its smallest load_seq. Only rows that carry an id
     are grouped by id, so the many rows asking for a generated id never
-    gather in one partition. Generated ids start one above the largest
+    gather in one partition; the first load_seq per id is a partial
+    aggregate, and an id repeated on many rows is split by the adaptive
+    skew join when the rows are matched back. Generated ids start one above the largest
     supplied id of an accepted row, which is the largest supplied id of any
     passing row, since rows repeating an id repeat its value.
     """
     passing = check.passing
     with_id = passing.where(F.col("id").isNotNull())
-    with_id = with_id.withColumn("_first", F.min("load_seq").over(Window.partitionBy("id")))
+    firsts = with_id.groupBy("id").agg(F.min("load_seq").alias("_first"))
+    with_id = with_id.join(firsts, "id")
     keep = with_id.where(F.col("load_seq") == F.col("_first")).drop("_first")
     repeated = (
         with_id.where(F.col("load_seq") != F.col("_first"))

@@ -471,19 +471,29 @@ def department_salary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Grouped by key and name, so same-named departments stay apart; the
     average is the exact decimal sum over the count, returned as a double.
+    Salaries are aggregated per department number before the join, so a
+    department with a large share of the staff costs one row in the join,
+    and each same-numbered (dno, name) row receives the same figures.
     """
     emp = read_table(spark, base_dir, "employee").distinct().select("dno", "salary")
     dept = read_table(spark, base_dir, "department").select("dno", "name").distinct()
-    return (
+    per_dno = (
         emp.where(F.col("dno").isNotNull())
-        .join(dept, "dno")
-        .groupBy("dno", "name")
+        .groupBy("dno")
         .agg(
-            (F.sum("salary").cast("double") / F.count("salary")).alias("avg_salary"),
+            F.sum("salary").alias("_sum"),
+            F.count("salary").alias("_n"),
             F.max("salary").alias("max_salary"),
             F.min("salary").alias("min_salary"),
         )
     )
+    return per_dno.join(dept, "dno").select(
+        "dno",
+        "name",
+        (F.col("_sum").cast("double") / F.col("_n")).alias("avg_salary"),
+        "max_salary",
+        "min_salary",
+    )
 
 
 DEPARTMENT_SALARY_STATS_SQL = (

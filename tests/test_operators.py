@@ -207,10 +207,11 @@ class TestGrants:
             ("r1", "r1", 2), ("r2", "r2", 2), ("u1", "r2", 2), ("r1", "r3", 2), ("u1", "r3", 3),
         ])
 
-    def test_unmatched_revokes(self, spark):
+    @pytest.mark.parametrize("block", [1, 2, 1 << 16])
+    def test_unmatched_revokes(self, spark, block):
         lg = log(spark, [(1, "REVOKE", "u1", "t", "SELECT", None, None), (2, "GRANT", "u1", "t", "SELECT", None, False),
                          (3, "REVOKE", "u1", "t", "ALL", None, None), (4, "REVOKE", "u1", "t", "SELECT", None, None)])
-        got = bag((r.entry_id, r.priv) for r in G.unmatched_revokes(lg).collect())
+        got = bag((r.entry_id, r.priv) for r in G.unmatched_revokes(lg, block).collect())
         assert got == bag([(0, "SELECT"), (2, "INSERT"), (2, "UPDATE"), (2, "DELETE"), (2, "ALTER"), (3, "SELECT")])
 
 
