@@ -141,10 +141,12 @@ def parts_by_color_collated(spark: SparkSession, base_dir: str, color: str = "re
 # ---------------------------------------------------------------- joins
 
 
-def red_part_suppliers_of_project(spark: SparkSession, base_dir: str, jno: str = PROJECT) -> DataFrame:
+def red_part_suppliers_of_project(
+    spark: SparkSession, base_dir: str, jno: str = PROJECT, color: str = RED
+) -> DataFrame:
     """Distinct suppliers shipping a red part to one project (``IN`` as a semi join)."""
     rows = shipments(spark, base_dir).where(F.col("jno") == jno).select("sno", "pno")
-    return _distinct_nonnull(semi_join(rows, colored_parts(spark, base_dir), "pno"), "sno")
+    return _distinct_nonnull(semi_join(rows, colored_parts(spark, base_dir, color), "pno"), "sno")
 
 
 RED_PART_SUPPLIERS_OF_PROJECT_SQL = (
@@ -153,14 +155,14 @@ RED_PART_SUPPLIERS_OF_PROJECT_SQL = (
 )
 
 
-def projects_with_city_supplier(spark: SparkSession, base_dir: str) -> DataFrame:
+def projects_with_city_supplier(spark: SparkSession, base_dir: str, city: str = CITY) -> DataFrame:
     """Distinct projects receiving a shipment from a supplier in the city.
 
     Shipments are first reduced to distinct (sno, jno) pairs, which folds a
     hot supplier's rows map-side before the semi join.
     """
     pairs = shipments(spark, base_dir).select("sno", "jno").where(F.col("jno").isNotNull()).distinct()
-    return semi_join(pairs, city_suppliers(spark, base_dir), "sno").select("jno").distinct()
+    return semi_join(pairs, city_suppliers(spark, base_dir, city), "sno").select("jno").distinct()
 
 
 PROJECTS_WITH_CITY_SUPPLIER_SQL = (
@@ -168,16 +170,18 @@ PROJECTS_WITH_CITY_SUPPLIER_SQL = (
 )
 
 
-def projects_with_city_red_part(spark: SparkSession, base_dir: str) -> DataFrame:
+def projects_with_city_red_part(
+    spark: SparkSession, base_dir: str, city: str = CITY, color: str = RED
+) -> DataFrame:
     """Distinct projects receiving a red part from a supplier in the city (a star join)."""
-    return _city_red_projects(spark, base_dir).where(F.col("jno").isNotNull()).distinct()
+    return _city_red_projects(spark, base_dir, city, color).where(F.col("jno").isNotNull()).distinct()
 
 
-def _city_red_projects(spark: SparkSession, base_dir: str) -> DataFrame:
+def _city_red_projects(spark: SparkSession, base_dir: str, city: str = CITY, color: str = RED) -> DataFrame:
     """jno of shipments whose supplier is in the city and whose part is red (null kept)."""
     rows = shipments(spark, base_dir).select("sno", "pno", "jno").distinct()
-    rows = semi_join(rows, city_suppliers(spark, base_dir), "sno")
-    rows = semi_join(rows, colored_parts(spark, base_dir), "pno")
+    rows = semi_join(rows, city_suppliers(spark, base_dir, city), "sno")
+    rows = semi_join(rows, colored_parts(spark, base_dir, color), "pno")
     return rows.select("jno")
 
 
@@ -187,22 +191,24 @@ PROJECTS_WITH_CITY_RED_PART_SQL = (
 )
 
 
-def city_supplier_red_part_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+def city_supplier_red_part_pairs(
+    spark: SparkSession, base_dir: str, city: str = CITY, color: str = RED
+) -> DataFrame:
     """Every (supplier in the city, red part) pair, shipped or not.
 
     The result is by definition the product of the two key sets, so its
     size is the product of theirs; both sides are de-duplicated first.
     """
-    return city_suppliers(spark, base_dir).crossJoin(colored_parts(spark, base_dir))
+    return city_suppliers(spark, base_dir, city).crossJoin(colored_parts(spark, base_dir, color))
 
 
 CITY_SUPPLIER_RED_PART_PAIRS_SQL = f"SELECT s.sno, p.pno FROM {_CITY_S} s, {_RED_P} p"
 
 
-def parts_from_city_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
+def parts_from_city_suppliers(spark: SparkSession, base_dir: str, city: str = CITY) -> DataFrame:
     """Distinct parts shipped by suppliers in the city."""
     pairs = shipments(spark, base_dir).select("sno", "pno").where(F.col("pno").isNotNull()).distinct()
-    return semi_join(pairs, city_suppliers(spark, base_dir), "sno").select("pno").distinct()
+    return semi_join(pairs, city_suppliers(spark, base_dir, city), "sno").select("pno").distinct()
 
 
 PARTS_FROM_CITY_SUPPLIERS_SQL = (
@@ -210,13 +216,13 @@ PARTS_FROM_CITY_SUPPLIERS_SQL = (
 )
 
 
-def project_names_with_city_supplier(spark: SparkSession, base_dir: str) -> DataFrame:
+def project_names_with_city_supplier(spark: SparkSession, base_dir: str, city: str = CITY) -> DataFrame:
     """Projects (number and first-row name) that use parts of a supplier in the city.
 
     A chain of ``IN`` subqueries: projects IN (shipments whose sno IN city suppliers).
     """
     projects = first_of(spark, base_dir, "table_j", "jno", ["jname"])
-    return semi_join(projects, projects_with_city_supplier(spark, base_dir), "jno")
+    return semi_join(projects, projects_with_city_supplier(spark, base_dir, city), "jno")
 
 
 PROJECT_NAMES_WITH_CITY_SUPPLIER_SQL = (
@@ -225,14 +231,16 @@ PROJECT_NAMES_WITH_CITY_SUPPLIER_SQL = (
 )
 
 
-def projects_without_city_red_part(spark: SparkSession, base_dir: str) -> DataFrame:
+def projects_without_city_red_part(
+    spark: SparkSession, base_dir: str, city: str = CITY, color: str = RED
+) -> DataFrame:
     """Projects in the shipments that use no red part from the city, by ``NOT IN``.
 
     Candidates include a null project; SQL ``NOT IN`` rules decide what a
     null on either side does.
     """
     candidates = shipments(spark, base_dir).select("jno").distinct()
-    return not_in(candidates, "jno", _city_red_projects(spark, base_dir), "jno")
+    return not_in(candidates, "jno", _city_red_projects(spark, base_dir, city, color), "jno")
 
 
 PROJECTS_WITHOUT_CITY_RED_PART_SQL = (
@@ -241,10 +249,10 @@ PROJECTS_WITHOUT_CITY_RED_PART_SQL = (
 )
 
 
-def projects_without_city_supplier(spark: SparkSession, base_dir: str) -> DataFrame:
+def projects_without_city_supplier(spark: SparkSession, base_dir: str, city: str = CITY) -> DataFrame:
     """Projects in the shipments that receive nothing from the city, by ``NOT EXISTS``."""
     candidates = shipments(spark, base_dir).select("jno").distinct()
-    return not_exists(candidates, projects_with_city_supplier(spark, base_dir), "jno")
+    return not_exists(candidates, projects_with_city_supplier(spark, base_dir, city), "jno")
 
 
 PROJECTS_WITHOUT_CITY_SUPPLIER_SQL = (
@@ -327,9 +335,9 @@ def named_project_view(spark: SparkSession, base_dir: str, name: str = NAMED_PRO
     return rows.distinct().select("sno", "pno", "qty")
 
 
-def named_project_quantity_by_part(spark: SparkSession, base_dir: str) -> DataFrame:
+def named_project_quantity_by_part(spark: SparkSession, base_dir: str, name: str = NAMED_PROJECT) -> DataFrame:
     """Through the named-project view: total quantity per part."""
-    return named_project_view(spark, base_dir).groupBy("pno").agg(F.sum("qty").alias("qty_sum"))
+    return named_project_view(spark, base_dir, name).groupBy("pno").agg(F.sum("qty").alias("qty_sum"))
 
 
 NAMED_PROJECT_QUANTITY_BY_PART_SQL = (
@@ -337,9 +345,11 @@ NAMED_PROJECT_QUANTITY_BY_PART_SQL = (
 )
 
 
-def named_project_rows_of_supplier(spark: SparkSession, base_dir: str, sno: str = SUPPLIER) -> DataFrame:
+def named_project_rows_of_supplier(
+    spark: SparkSession, base_dir: str, sno: str = SUPPLIER, name: str = NAMED_PROJECT
+) -> DataFrame:
     """Through the named-project view: part and quantity of one supplier's rows."""
-    return named_project_view(spark, base_dir).where(F.col("sno") == sno).select("pno", "qty")
+    return named_project_view(spark, base_dir, name).where(F.col("sno") == sno).select("pno", "qty")
 
 
 NAMED_PROJECT_ROWS_OF_SUPPLIER_SQL = (
