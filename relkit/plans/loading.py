@@ -121,7 +121,7 @@ class Accepted:
     keep_id: DataFrame  # rows keeping their supplied id (its smallest load_seq)
     need_id: DataFrame  # rows that arrived without an id
     repeated: DataFrame  # rows repeating an id already kept, with reason
-    start: object  # scalar column: the first id to generate
+    start: Column  # scalar subquery: the first id to generate
 
 
 def accept_shipments(check: ShipmentCheck) -> Accepted:

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 from relkit.operators.grants import QUAD, normalize_grant_log
 from relkit.sources.reader import read_stream
-from relkit.streaming.runner import append_updates, latest_per_key, run_available
-from relkit.streaming.shipments import _store
+from relkit.streaming.runner import append_updates, job_store, latest_per_key, run_available
 
 
 def stream_current_grants(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Currently held privileges, maintained while the privilege log streams in."""
-    store = _store(spark, "stream_current_grants", out_dir)
+    store = job_store(spark, "stream_current_grants", out_dir)
     norm = normalize_grant_log(read_stream(spark, base_dir, "grant_log", max_files))
     is_grant = F.col("act") == "GRANT"
     state = norm.groupBy(*QUAD).agg(

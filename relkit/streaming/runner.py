@@ -15,9 +15,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relkit.sources.snapshots import SnapshotStore
+
 BATCH = "_batch"
 
 
+def job_store(spark: SparkSession, job: str, out_dir: str | None) -> SnapshotStore:
+    """The job's folder: a fresh run folder, or ``out_dir`` itself to resume a stopped run."""
+    store = SnapshotStore(spark, job, out_dir)
+    if out_dir:
+        store.path = out_dir.rstrip("/")
+    return store
+
+
 def run_available(
     df: DataFrame,
     checkpoint: str,

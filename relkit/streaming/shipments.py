@@ -17,7 +17,7 @@ from relkit.functions.columns import in_uint32
 from relkit.plans.loading import DIMENSION_KEYS, kept_rows
 from relkit.sources.reader import read_stream
 from relkit.sources.snapshots import SnapshotStore
-from relkit.streaming.runner import append_updates, latest_per_key, run_available
+from relkit.streaming.runner import append_updates, job_store, latest_per_key, run_available
 
 OUT_COLS = ["load_seq", "sno", "pno", "jno", "qty", "recorded_at"]
 
@@ -65,7 +65,7 @@ def stream_shipment_ingest(
     checkpoints; rerunning with the same ``out_dir`` resumes where the last
     run stopped. Returns the accepted rows.
     """
-    store = _store(spark, "stream_shipment_ingest", out_dir)
+    store = job_store(spark, "stream_shipment_ingest", out_dir)
     keys = kept_keys(spark, base_dir, store)
     checked = checked_stream(spark, base_dir, keys, max_files)
     accepted = checked.where(F.col("reason").isNull()).drop("reason")
@@ -79,7 +79,7 @@ def stream_project_quantity_totals(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Shipment count and total quantity per project over the accepted stream."""
-    store = _store(spark, "stream_project_quantity_totals", out_dir)
+    store = job_store(spark, "stream_project_quantity_totals", out_dir)
     accepted = _accepted(spark, base_dir, store, max_files)
     totals = accepted.groupBy("jno").agg(
         F.count(F.lit(1)).alias("shipments"), F.sum("qty").alias("qty_sum")
@@ -99,7 +99,7 @@ def stream_daily_shipped_quantity(
     Late rows still land in their own day: every day stays open, and a
     micro-batch rewrites only the days and projects it touched.
     """
-    store = _store(spark, "stream_daily_shipped_quantity", out_dir)
+    store = job_store(spark, "stream_daily_shipped_quantity", out_dir)
     accepted = _accepted(spark, base_dir, store, max_files)
     daily = accepted.groupBy(F.to_date("recorded_at").alias("day"), "jno").agg(
         F.count(F.lit(1)).alias("shipments"), F.sum("qty").alias("qty_sum")
@@ -127,7 +127,7 @@ def stream_project_match_counts(
     """
     from relkit.operators.quantifiers import divisor_stats, match_counts
 
-    store = _store(spark, "stream_project_match_counts", out_dir)
+    store = job_store(spark, "stream_project_match_counts", out_dir)
     raw = read_stream(spark, base_dir, "table_spj", max_files)
     facts = raw.select(
         "jno", "pno", F.coalesce(F.col("sno") == sno, F.lit(False)).alias("from_supplier")
@@ -144,11 +144,3 @@ def stream_project_match_counts(
 def _accepted(spark: SparkSession, base_dir: str, store: SnapshotStore, max_files) -> DataFrame:
     keys = kept_keys(spark, base_dir, store)
     return checked_stream(spark, base_dir, keys, max_files).where(F.col("reason").isNull()).drop("reason")
-
-
-def _store(spark: SparkSession, job: str, out_dir: str | None) -> SnapshotStore:
-    """The job's folder: a fresh run folder, or ``out_dir`` itself to resume a stopped run."""
-    store = SnapshotStore(spark, job, out_dir)
-    if out_dir:
-        store.path = out_dir.rstrip("/")
-    return store
