@@ -233,13 +233,16 @@ def _union(dfs: list[DataFrame]) -> DataFrame:
 def insert_statements(spark: SparkSession, base_dir: str, rows_per_stmt: int = 10) -> DataFrame:
     """Shipment rows with their statement number and whether the whole statement applies.
 
-    A statement is the rows with equal ``load_seq div rows_per_stmt``; it
+    A statement is the rows with equal ``floor(load_seq / rows_per_stmt)``
+    (exact for negative numbers too); it
     applies only when all its rows pass. The window is partitioned by
     statement, so each window partition holds at most ``rows_per_stmt`` rows.
     """
     rows = check_shipments(spark, base_dir).rows
     stmt = Window.partitionBy("stmt")
-    return rows.withColumn("stmt", F.expr(f"load_seq div {rows_per_stmt}")).withColumn(
+    n = F.lit(rows_per_stmt)
+    stmt_no = ((F.col("load_seq") - F.pmod(F.col("load_seq"), n)) / n).cast("long")
+    return rows.withColumn("stmt", stmt_no).withColumn(
         "applied", F.count("reason").over(stmt) == 0
     )
 
@@ -361,8 +364,9 @@ ACCEPTED_SUPPLIERS_SQL = (
 
 INSERT_SHIPMENT_BATCHES_STRICT_SQL = (
     f"WITH {_KEPT_KEYS_SQL}, t AS (SELECT DISTINCT * FROM table_spj) "
-    "SELECT load_seq, load_seq // 10 AS stmt, sno, pno, jno, qty FROM t WHERE load_seq // 10 NOT IN "
-    "(SELECT load_seq // 10 FROM t WHERE load_seq NOT IN (SELECT load_seq FROM pass))"
+    "SELECT load_seq, CAST(floor(load_seq / 10) AS BIGINT) AS stmt, sno, pno, jno, qty FROM t "
+    "WHERE floor(load_seq / 10) NOT IN (SELECT floor(load_seq / 10) FROM t "
+    "WHERE load_seq NOT IN (SELECT load_seq FROM pass))"
 )
 
 LOAD_SCHOOL_TABLES_SQL = (

@@ -224,3 +224,22 @@ def test_collated_colour_match(spark, tmp_path):
     base = write_tables(spark, str(tmp_path), {"table_p": rows})
     got = col_set(parts_by_color_collated(spark, base), "color")
     assert got == sorted(["Red", "RED ", "ｒｅｄ", "réd", "red"], key=repr)
+
+
+def test_insert_statements_floor_negative_sequence_numbers(spark, tmp_path):
+    from relkit.plans.loading import insert_statements
+    from tests.helpers import write_tables
+
+    base = write_tables(spark, str(tmp_path), {
+        "table_s": [(1, "S1", "a", 1, "c")],
+        "table_p": [(1, "P1", "a", "red", 1)],
+        "table_j": [(1, "J1", "a", "c")],
+        # Made-up feed: statement -1 holds -10..-1, statement 0 holds 0..9; row 5 has a bad quantity.
+        "table_spj": [
+            (-11, None, "S1", "P1", "J1", 1, None), (-1, None, "S1", "P1", "J1", 1, None),
+            (-10, None, "S1", "P1", "J1", 1, None), (0, None, "S1", "P1", "J1", 1, None),
+            (5, None, "S1", "P1", "J1", -1, None),
+        ],
+    })
+    got = {(r.load_seq, r.stmt, r.applied) for r in insert_statements(spark, base).collect()}
+    assert got == {(-11, -2, True), (-10, -1, True), (-1, -1, True), (0, 0, False), (5, 0, False)}
