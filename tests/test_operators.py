@@ -243,3 +243,14 @@ def test_insert_statements_floor_negative_sequence_numbers(spark, tmp_path):
     })
     got = {(r.load_seq, r.stmt, r.applied) for r in insert_statements(spark, base).collect()}
     assert got == {(-11, -2, True), (-10, -1, True), (-1, -1, True), (0, 0, False), (5, 0, False)}
+
+
+def test_admin_option_follows_the_latest_revoke(spark):
+    schema = "entry_id long, stmt_seq long, issued_at timestamp_ntz, act string, rol string, member string, admin boolean"
+    rg = spark.createDataFrame(
+        [(0, 1, None, "GRANT", "r1", "u1", True), (1, 2, None, "REVOKE", "r1", "u1", None),
+         (2, 3, None, " grant", "r1", "u1", False), (3, 4, None, "GRANT", "r2", "u1", True),
+         (4, 5, None, "Revoke ", "r3", "u2", None)],
+        schema,
+    )
+    assert bag(G.held_memberships(rg, with_admin=True).collect()) == bag([("r1", "u1", False), ("r2", "u1", True)])
