@@ -124,6 +124,11 @@ def stream_project_match_counts(
     are appended exactly once to a fact table; the counters are a grouped
     count over it, so a part the supplier first ships late still counts for
     projects that received it earlier.
+
+    A streaming join of pairs to divisor parts would instead keep, in one
+    state partition, every project that ever received a widely shipped
+    part; counting over the fact table joins to the (small, broadcastable)
+    divisor and never gathers a part's projects in one task.
     """
     from relkit.operators.quantifiers import divisor_stats, match_counts
 
