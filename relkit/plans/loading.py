@@ -91,27 +91,55 @@ class ShipmentCheck:
         return self.rows.where(F.col("reason").isNotNull())
 
 
+def unknown_keys(feed: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
+    """Distinct (fk, value) pairs of the feed's non-null foreign keys that no kept key matches.
+
+    The three foreign keys are unpivoted in one scan and reduced to distinct
+    pairs (a hot supplier folds map-side), then anti-joined to the kept keys,
+    so only distinct values, never the feed's rows, are shuffled against the
+    dimensions.
+    """
+    refs = feed.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("fk"), F.col(k).alias("value")) for k in DIMENSION_KEYS.values()])
+        ).alias("r")
+    ).select("r.fk", "r.value").where(F.col("value").isNotNull()).distinct()
+    keys = None
+    for table, key in DIMENSION_KEYS.items():
+        part = kept[table].select(F.lit(key).alias("fk"), F.col(key).alias("value"))
+        keys = part if keys is None else keys.unionByName(part)
+    return refs.join(keys, ["fk", "value"], "left_anti")
+
+
 def check_shipments(
     spark: SparkSession, base_dir: str, kept: dict[str, DataFrame] | None = None
 ) -> ShipmentCheck:
     """Check each shipment (one per load_seq) against the quantity range and the kept keys.
 
-    Each foreign key is looked up with a left join to that dimension's kept
-    keys, which adaptive execution broadcasts when small, so the feed is not
-    shuffled by a hot supplier key.
+    Rows are flagged by a left join to the (usually small) set of unknown key
+    values, which adaptive execution broadcasts when it is small; the feed
+    is never shuffled against a dimension table, however large.
     """
     kept = kept or {t: kept_rows(spark, base_dir, t) for t in DIMENSION_KEYS}
-    rows = distinct_rows(read_table(spark, base_dir, "table_spj"))
-    for table, key in DIMENSION_KEYS.items():
-        keys = kept[table].select(F.col(key).alias(f"_{key}"), F.lit(True).alias(f"_has_{key}"))
-        rows = rows.join(keys, rows[key] == keys[f"_{key}"], "left").drop(f"_{key}")
+    feed = read_table(spark, base_dir, "table_spj")
+    rows = distinct_rows(feed)
+    # Checkpointed (to the shared checkpoint folder) so the three lookups
+    # below read one stored set instead of each re-scanning the feed.
+    unknown = unknown_keys(feed, kept).checkpoint()
+    for key in DIMENSION_KEYS.values():
+        bad = unknown.where(F.col("fk") == key).select(F.col("value").alias(f"_{key}"), F.lit(True).alias(f"_bad_{key}"))
+        rows = rows.join(bad, rows[key] == bad[f"_{key}"], "left").drop(f"_{key}")
+
+    def missing(key: str):
+        return F.col(key).isNull() | F.col(f"_bad_{key}").isNotNull()
+
     reason = (
         F.when(~F.coalesce(in_uint32("qty"), F.lit(False)), F.lit("qty_out_of_range"))
-        .when(F.col("_has_sno").isNull(), F.lit("unknown_sno"))
-        .when(F.col("_has_pno").isNull(), F.lit("unknown_pno"))
-        .when(F.col("_has_jno").isNull(), F.lit("unknown_jno"))
+        .when(missing("sno"), F.lit("unknown_sno"))
+        .when(missing("pno"), F.lit("unknown_pno"))
+        .when(missing("jno"), F.lit("unknown_jno"))
     )
-    return ShipmentCheck(rows.withColumn("reason", reason).drop("_has_sno", "_has_pno", "_has_jno"))
+    return ShipmentCheck(rows.withColumn("reason", reason).drop("_bad_sno", "_bad_pno", "_bad_jno"))
 
 
 @dataclass
