@@ -158,11 +158,12 @@ RED_PART_SUPPLIERS_OF_PROJECT_SQL = (
 def projects_with_city_supplier(spark: SparkSession, base_dir: str, city: str = CITY) -> DataFrame:
     """Distinct projects receiving a shipment from a supplier in the city.
 
-    Shipments are first reduced to distinct (sno, jno) pairs, which folds a
-    hot supplier's rows map-side before the semi join.
+    The semi join comes first: when the city's supplier set is small,
+    adaptive execution broadcasts it and the join is a map-side filter, so
+    only the surviving project keys are shuffled (partially aggregated).
     """
-    pairs = shipments(spark, base_dir).select("sno", "jno").where(F.col("jno").isNotNull()).distinct()
-    return semi_join(pairs, city_suppliers(spark, base_dir, city), "sno").select("jno").distinct()
+    rows = shipments(spark, base_dir).select("sno", "jno").where(F.col("jno").isNotNull())
+    return semi_join(rows, city_suppliers(spark, base_dir, city), "sno").select("jno").distinct()
 
 
 PROJECTS_WITH_CITY_SUPPLIER_SQL = (
@@ -179,7 +180,7 @@ def projects_with_city_red_part(
 
 def _city_red_projects(spark: SparkSession, base_dir: str, city: str = CITY, color: str = RED) -> DataFrame:
     """jno of shipments whose supplier is in the city and whose part is red (null kept)."""
-    rows = shipments(spark, base_dir).select("sno", "pno", "jno").distinct()
+    rows = shipments(spark, base_dir).select("sno", "pno", "jno")
     rows = semi_join(rows, city_suppliers(spark, base_dir, city), "sno")
     rows = semi_join(rows, colored_parts(spark, base_dir, color), "pno")
     return rows.select("jno")
@@ -207,8 +208,8 @@ CITY_SUPPLIER_RED_PART_PAIRS_SQL = f"SELECT s.sno, p.pno FROM {_CITY_S} s, {_RED
 
 def parts_from_city_suppliers(spark: SparkSession, base_dir: str, city: str = CITY) -> DataFrame:
     """Distinct parts shipped by suppliers in the city."""
-    pairs = shipments(spark, base_dir).select("sno", "pno").where(F.col("pno").isNotNull()).distinct()
-    return semi_join(pairs, city_suppliers(spark, base_dir, city), "sno").select("pno").distinct()
+    rows = shipments(spark, base_dir).select("sno", "pno").where(F.col("pno").isNotNull())
+    return semi_join(rows, city_suppliers(spark, base_dir, city), "sno").select("pno").distinct()
 
 
 PARTS_FROM_CITY_SUPPLIERS_SQL = (
