@@ -157,11 +157,11 @@ def accept_shipments(check: ShipmentCheck) -> Accepted:
 
     A supplied id stays on its smallest load_seq. Only rows that carry an id
     are grouped by id, so the many rows asking for a generated id never
-    gather in one partition; the first load_seq per id is a partial
-    aggregate, and an id repeated on many rows is split by the adaptive
-    skew join when the rows are matched back. Generated ids start one above the largest
-    supplied id of an accepted row, which is the largest supplied id of any
-    passing row, since rows repeating an id repeat its value.
+    gather in one partition. The first load_seq per id is a partial
+    aggregate, and an id repeated on many rows is split by the adaptive skew
+    join when the rows are matched back. Generated ids start one above the
+    largest supplied id of an accepted row, which is the largest supplied id
+    of any passing row, since rows repeating an id repeat its value.
     """
     passing = check.passing
     with_id = passing.where(F.col("id").isNotNull())
@@ -215,8 +215,8 @@ def load_supply(spark: SparkSession, base_dir: str, store: SnapshotStore) -> Sup
     Writes ``suppliers``, ``parts``, ``projects`` (kept rows), the
     ``checked_shipments`` (every shipment once, with its reason or null),
     ``shipments`` (accepted rows with every id filled) and ``rejected``
-    (table, load_seq, reason). The feed is read and checked once; the
-    accepted rows, ids and rejects are all derived from the stored check,
+    (table, load_seq, reason). The feed is checked once; the accepted
+    rows, ids and rejects are all derived from the stored check,
     and the same input always gives the same tables.
     """
     names = {"table_s": "suppliers", "table_p": "parts", "table_j": "projects"}
