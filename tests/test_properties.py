@@ -82,3 +82,31 @@ def test_restricted_delete_refuses_while_referenced(spark, tmp_path, rows):
     else:
         left = delete_supplier_restricted(spark, base, str(tmp_path / "out"))
         assert sorted(r.sno for r in left.collect()) == ["S1"]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]), st.integers(0, 30), st.sampled_from(["x", "y", None])),
+                     max_size=15, unique_by=lambda r: r[1]))
+def test_first_valid_row_per_key(spark, rows):
+    from pyspark.sql import functions as F
+
+    from relkit.operators.mutations import insert_ignore
+
+    df = frame(spark, rows, "k string, seq long, v string")
+    got = sorted(map(tuple, insert_ignore(None, df, ["k"], "seq", F.col("v").isNotNull()).collect()))
+    best = {}
+    for k, seq, v in rows:
+        if v is not None and (k not in best or seq < best[k][1]):
+            best[k] = (k, seq, v)
+    assert got == sorted(best.values())
+
+
+def test_command_line_lists_and_runs(spark, data_dir, tmp_path):
+    import os
+
+    from relkit.__main__ import jobs, main
+
+    assert {"projects_using_all_supplier_parts", "load_supply_tables", "stream_current_grants"} <= set(jobs())
+    out = str(tmp_path / "out")
+    main(["suppliers_of_project", os.path.join(data_dir, "sf0.001"), out])
+    assert spark.read.parquet(out).columns == ["sno"]
