@@ -35,7 +35,7 @@ def stream_current_grants(
         state, store.location("_checkpoints/grants"), output_mode="update",
         batch_fn=append_updates(store.location("grant_state_log")),
     )
-    current = latest_per_key(spark, store.location("grant_state_log"), QUAD)
+    current = latest_per_key(spark, store.location("grant_state_log"), QUAD, state.schema)
     g, r, go = F.col("last_grant"), F.col("last_revoke"), F.col("last_grantable")
     held = g.isNotNull() & (r.isNull() | (g > r))
     return current.where(held).select(

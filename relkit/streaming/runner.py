@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from relkit.sources.snapshots import SnapshotStore
 
@@ -62,9 +63,24 @@ def append_updates(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, key: Sequence[str], schema=None) -> DataFrame:
-    """The current table of an update log: per key, the row of the highest batch id."""
-    log = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a stream's output folder; a stream that has not written yet reads as empty."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema
+        return df
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def latest_per_key(spark: SparkSession, path: str, key: Sequence[str], schema: StructType) -> DataFrame:
+    """The current table of an update log: per key, the row of the highest batch id.
+
+    ``schema`` is the schema of the rows the stream emits (without the batch id).
+    """
+    log = read_output(spark, path, StructType([*schema.fields, StructField(BATCH, LongType())]))
     rest = [c for c in log.columns if c not in key and c != BATCH]
     return (
         log.groupBy(*key)

@@ -17,7 +17,7 @@ from relkit.functions.columns import in_uint32
 from relkit.plans.loading import DIMENSION_KEYS, kept_rows
 from relkit.sources.reader import read_stream
 from relkit.sources.snapshots import SnapshotStore
-from relkit.streaming.runner import append_updates, job_store, latest_per_key, run_available
+from relkit.streaming.runner import append_updates, job_store, latest_per_key, read_output, run_available
 
 OUT_COLS = ["load_seq", "sno", "pno", "jno", "qty", "recorded_at"]
 
@@ -72,7 +72,7 @@ def stream_shipment_ingest(
     run_available(accepted, store.location("_checkpoints/shipments"), path=store.location("shipments"))
     quarantined = checked.where(F.col("reason").isNotNull())
     run_available(quarantined, store.location("_checkpoints/quarantine"), path=store.location("quarantine"))
-    return spark.read.schema(accepted.schema).parquet(store.location("shipments"))
+    return read_output(spark, store.location("shipments"), accepted.schema)
 
 
 def stream_project_quantity_totals(
@@ -88,7 +88,9 @@ def stream_project_quantity_totals(
         totals, store.location("_checkpoints/totals"), output_mode="update",
         batch_fn=append_updates(store.location("totals_log")),
     )
-    return latest_per_key(spark, store.location("totals_log"), ["jno"]).select("jno", "shipments", "qty_sum")
+    return latest_per_key(spark, store.location("totals_log"), ["jno"], totals.schema).select(
+        "jno", "shipments", "qty_sum"
+    )
 
 
 def stream_daily_shipped_quantity(
@@ -108,7 +110,7 @@ def stream_daily_shipped_quantity(
         daily, store.location("_checkpoints/daily"), output_mode="update",
         batch_fn=append_updates(store.location("daily_log")),
     )
-    return latest_per_key(spark, store.location("daily_log"), ["day", "jno"]).select(
+    return latest_per_key(spark, store.location("daily_log"), ["day", "jno"], daily.schema).select(
         "day", "jno", "shipments", "qty_sum"
     )
 
@@ -138,7 +140,7 @@ def stream_project_match_counts(
         "jno", "pno", F.coalesce(F.col("sno") == sno, F.lit(False)).alias("from_supplier")
     ).dropDuplicates(["jno", "pno", "from_supplier"])
     run_available(facts, store.location("_checkpoints/facts"), path=store.location("facts"))
-    stored = spark.read.schema(facts.schema).parquet(store.location("facts"))
+    stored = read_output(spark, store.location("facts"), facts.schema)
     divisor = stored.where(F.col("from_supplier")).select("pno")
     counts = match_counts(stored.select("jno", "pno"), divisor, "jno", "pno")
     stats = divisor_stats(divisor, "pno")

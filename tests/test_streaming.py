@@ -92,3 +92,18 @@ def test_resume_after_stop_loses_and_repeats_nothing(spark, base, accepted, tmp_
     want = accepted.groupBy("jno").agg(F.count(F.lit(1)), F.sum("qty"))
     assert bag(totals.collect()) == bag(want.collect())
     assert bag(grants.collect()) == bag(access.current_grants(spark, base).collect())
+
+
+def test_streams_over_an_empty_feed(spark, tmp_path):
+    from tests.helpers import write_tables
+
+    base = write_tables(spark, str(tmp_path / "t"), {
+        "table_s": [(1, "S1", "a", 1, "c")], "table_p": [(1, "P1", "a", "red", 1)], "table_j": [(1, "J1", "a", "c")],
+    })
+    os.makedirs(f"{base}/table_spj.parquet")
+    os.makedirs(f"{base}/grant_log.parquet")
+    assert S.stream_shipment_ingest(spark, base).count() == 0
+    assert S.stream_project_quantity_totals(spark, base).count() == 0
+    assert S.stream_daily_shipped_quantity(spark, base).count() == 0
+    assert S.stream_project_match_counts(spark, base).count() == 0
+    assert GS.stream_current_grants(spark, base).count() == 0
