@@ -18,7 +18,7 @@ from relkit.functions.rows import distinct_rows, first_rows
 from relkit.operators.constraints import TableSpec
 from relkit.operators.mutations import insert_ignore, number_rows
 from relkit.sources.reader import read_table
-from relkit.sources.snapshots import SnapshotStore
+from relkit.sources.snapshots import SnapshotStore, checkpointed
 
 # Declared rules of the supply tables: keys, NOT NULL columns, string limits
 # in characters, unsigned quantity.
@@ -125,7 +125,7 @@ def check_shipments(
     rows = distinct_rows(feed)
     # Checkpointed (to the shared checkpoint folder) so the three lookups
     # below read one stored set instead of each re-scanning the feed.
-    unknown = unknown_keys(feed, kept).checkpoint()
+    unknown = checkpointed(unknown_keys(feed, kept))
     for key in DIMENSION_KEYS.values():
         bad = unknown.where(F.col("fk") == key).select(F.col("value").alias(f"_{key}"), F.lit(True).alias(f"_bad_{key}"))
         rows = rows.join(bad, rows[key] == bad[f"_{key}"], "left").drop(f"_{key}")

@@ -28,6 +28,20 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's shared checkpoint folder.
+
+    When the session names ``spark.checkpoint.dir`` but its context has no
+    checkpoint folder yet (the setting was made after start-up), the
+    context is pointed at that folder first.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint()
+
+
 class SnapshotStore:
     """Writes and reads the table snapshots of one job run.
 
