@@ -57,8 +57,11 @@ def having_all(df: DataFrame, key: str, item: str, values: Sequence) -> DataFram
     """Distinct non-null keys that occur with every one of a fixed list of items.
 
     One self semi join per extra value; each side is reduced to distinct keys
-    first, so the joins move keys rather than rows.
+    first, so the joins move keys rather than rows. An empty list holds for
+    every key.
     """
+    if not values:
+        return df.where(F.col(key).isNotNull()).select(key).distinct()
     def keys_with(v) -> DataFrame:
         return df.where(F.col(item) == F.lit(v)).where(F.col(key).isNotNull()).select(key).distinct()
 
@@ -117,12 +120,13 @@ def divide(pairs: DataFrame, divisor: DataFrame, key: str, item: str) -> DataFra
 
 
 def divide_per_group(
-    pairs: DataFrame, group_items: DataFrame, key: str, group: str, item: str
+    pairs: DataFrame, group_items: DataFrame, key: str, group: str, item: str, size_col: str = "n_parts"
 ) -> DataFrame:
     """Division for every group at once: (group, key) where key covers the group's items.
 
     ``group_items`` holds (group, item) rows, each group's divisor;
-    ``pairs`` holds (key, item) rows. Returns (group, key, n_items).
+    ``pairs`` holds (key, item) rows. Returns (group, key, size_col), the
+    last being the size of the group's divisor.
 
     A key can only cover a group if it has the group's rarest item (the item
     held by the fewest keys), so candidates come from joining each group's
@@ -143,15 +147,15 @@ def divide_per_group(
         .groupBy(group)
         .agg(
             F.min_by(F.col(item), F.struct(F.coalesce(F.col("_keys"), F.lit(0)), F.col(item))).alias(item),
-            F.count(F.lit(1)).alias("n_parts"),
+            F.count(F.lit(1)).alias(size_col),
         )
     )
-    candidates = rarest.join(ki, item).select(group, key, "n_parts")
+    candidates = rarest.join(ki, item).select(group, key, size_col)
     return (
         candidates.join(gi, group)
         .join(ki, [key, item], "left_semi")
-        .groupBy(group, key, "n_parts")
+        .groupBy(group, key, size_col)
         .agg(F.count(F.lit(1)).alias("_matched"))
-        .where(F.col("_matched") == F.col("n_parts"))
-        .select(group, key, "n_parts")
+        .where(F.col("_matched") == F.col(size_col))
+        .select(group, key, size_col)
     )

@@ -254,3 +254,8 @@ def test_admin_option_follows_the_latest_revoke(spark):
         schema,
     )
     assert bag(G.held_memberships(rg, with_admin=True).collect()) == bag([("r1", "u1", False), ("r2", "u1", True)])
+
+
+def test_having_all_with_no_items_holds_for_every_key(spark):
+    p = spark.createDataFrame([("J1", "P1"), (None, "P2"), ("J2", None)], "jno string, pno string")
+    assert sorted(r.jno for r in having_all(p, "jno", "pno", []).collect()) == ["J1", "J2"]
