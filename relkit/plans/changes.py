@@ -175,19 +175,31 @@ def materialize_project_counters(spark: SparkSession, base_dir: str, out_dir: st
     return store.write(project_counters(spark, base_dir), "cnt_table")
 
 
+# The shipments the change script moves: (from sno, to sno, pno, jno).
+MOVE = ("S4", "S3", "P6", "J1")
+# The supplier whose shipments and row the change script deletes.
+DELETED_SUPPLIER = "S2"
 # The row the change script tries to insert last: (sno, pno, jno, qty).
 LATE_INSERT = ("S2", "P4", "J2", 200)
 
 
-def apply_changes(spark: SparkSession, base_dir: str, store: SnapshotStore) -> tuple[DataFrame, DataFrame]:
+def apply_changes(
+    spark: SparkSession,
+    base_dir: str,
+    store: SnapshotStore,
+    move: tuple[str, str, str, str] = MOVE,
+    deleted: str = DELETED_SUPPLIER,
+    late_insert: tuple[str, str, str, int] = LATE_INSERT,
+) -> tuple[DataFrame, DataFrame]:
     """Run the change script on freshly loaded tables; return (shipments, rejected inserts).
 
     1. red parts become blue;
-    2. shipments (S4, P6, J1) move to S3 if S3 is a kept supplier;
-    3. S2's shipments are deleted, then S2 itself;
-    4. (S2, P4, J2, 200) is inserted with the next id (above every id
-       issued so far) if its three keys are kept at that point, else it is
-       reported as rejected.
+    2. shipments (from sno, pno, jno) of ``move`` go to its target supplier
+       if that supplier is kept (by default S4's (P6, J1) shipments go to S3);
+    3. the ``deleted`` supplier's shipments are deleted, then the supplier;
+    4. ``late_insert`` is inserted with the next id (above every id issued
+       so far) if its three keys are kept at that point, else it is reported
+       as rejected (by default (S2, P4, J2, 200), refused since S2 is gone).
 
     Steps 2-4 on the shipments are one plan over the loaded snapshot, written
     once as ``shipments`` before the ``suppliers`` snapshot without S2.
@@ -197,13 +209,15 @@ def apply_changes(spark: SparkSession, base_dir: str, store: SnapshotStore) -> t
     store.write(recolor(parts).select("pno", "pname", "color", "weight"), "parts_recolored")
 
     rows = load.shipments.select("id", "sno", "pno", "jno", "qty")
-    if supplier_exists(suppliers, "S3"):
-        rows = repoint(rows, "S3", (F.col("sno") == "S4") & (F.col("pno") == "P6") & (F.col("jno") == "J1"))
+    old, new, move_pno, move_jno = move
+    if supplier_exists(suppliers, new):
+        cond = (F.col("sno") == old) & (F.col("pno") == move_pno) & (F.col("jno") == move_jno)
+        rows = repoint(rows, new, cond)
     suppliers_next, (rows,) = delete_with_dependents(
-        suppliers.select("sno", "sname", "status", "city"), "sno", [(rows, "sno")], F.col("sno") == "S2"
+        suppliers.select("sno", "sname", "status", "city"), "sno", [(rows, "sno")], F.col("sno") == deleted
     )
 
-    sno, pno, jno, qty = LATE_INSERT
+    sno, pno, jno, qty = late_insert
     batch = spark.createDataFrame([(sno, pno, jno, qty)], "sno string, pno string, jno string, qty bigint")
     reason = (
         F.when(F.col("_s").isNull(), F.lit("unknown_sno"))

@@ -114,3 +114,21 @@ def test_changes(spark, seed):
     assert left.count() == 13 and left.agg(F.sum("qty")).collect()[0][0] == 3100
     assert changes.supplier_delete_blockers(spark, seed).count() == 6
     assert values(changes.delete_supplier_cascade(spark, seed), "sno") == ["S1", "S3", "S4", "S5"]
+
+
+def test_textbook_change_script(spark, seed):
+    from relkit.sources.snapshots import SnapshotStore
+
+    store = SnapshotStore(spark, "textbook_changes")
+    final, rejected = changes.apply_changes(
+        spark, seed, store, move=("S4", "S3", "P6", "J4"), deleted="S2", late_insert=("S2", "P4", "J6", 200)
+    )
+    rows = {r.id: (r.sno, r.pno, r.jno, r.qty) for r in final.collect()}
+    assert len(rows) == 13 and sum(r[3] for r in rows.values()) == 3100
+    assert rows[15] == ("S3", "P6", "J4", 200)
+    assert [(r.sno, r.reason) for r in rejected.collect()] == [("S2", "unknown_sno")]
+    sanjian = final.where(F.col("jno") == "J1")
+    assert sanjian.count() == 5
+    assert {r.pno: r.q for r in sanjian.groupBy("pno").agg(F.sum("qty").alias("q")).collect()} == {
+        "P1": 400, "P3": 400, "P5": 100,
+    }
