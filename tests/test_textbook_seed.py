@@ -132,3 +132,30 @@ def test_textbook_change_script(spark, seed):
     assert {r.pno: r.q for r in sanjian.groupBy("pno").agg(F.sum("qty").alias("q")).collect()} == {
         "P1": 400, "P3": 400, "P5": 100,
     }
+
+
+def test_same_named_parts_merge(spark, tmp_path):
+    tables = seed_tables()
+    tables["table_spj"].append((99, None, "S1", "P4", "J2", 50, None))
+    base = write_tables(spark, str(tmp_path), tables)
+    by_name = {r.pname: r.qty_sum for r in supply.project_quantity_by_part_name(spark, base, "J2").collect()}
+    assert by_name["螺丝刀"] == 250 and len(by_name) == 4
+
+
+def test_same_named_departments_stay_apart(spark, tmp_path):
+    from decimal import Decimal
+
+    # Made-up staff: departments 1 and 2 share a name, department 3 has no staff,
+    # one employee row is stored twice and one has an unknown department.
+    base = write_tables(spark, str(tmp_path), {
+        "department": [(1, "Sales", None, None, None), (2, "Sales", None, None, None), (3, "Idle", None, None, None),
+                       (1, "Sales", None, None, None)],
+        "employee": [(1, "a", 30, "x", Decimal("100.00"), 1), (1, "a", 30, "x", Decimal("100.00"), 1),
+                     (2, "b", 31, "x", Decimal("300.00"), 1), (3, "c", 32, "x", Decimal("-50.00"), 2),
+                     (4, "d", 33, "x", None, 2), (5, "e", 34, "x", Decimal("70.00"), 9)],
+    })
+    got = {(r.dno, r.name): (r.avg_salary, r.max_salary, r.min_salary) for r in supply.department_salary_stats(spark, base).collect()}
+    assert got == {
+        (1, "Sales"): (200.0, Decimal("300.00"), Decimal("100.00")),
+        (2, "Sales"): (-50.0, Decimal("-50.00"), Decimal("-50.00")),
+    }
