@@ -71,6 +71,17 @@ def kept_rows(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return insert_ignore(None, raw, list(spec.key), "load_seq", spec.valid())
 
 
+def kept_keys(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """The keys a validated load keeps: every key with at least one valid row.
+
+    Cheaper than ``kept_rows`` when only the keys matter (a hash
+    de-duplication of one column instead of picking each key's first row).
+    """
+    spec = SUPPLY_SPECS.get(table) or SCHOOL_SPECS[table]
+    key = list(spec.key)
+    return read_table(spark, base_dir, table).where(spec.valid()).select(*key).distinct()
+
+
 def accepted_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert-ignore of the supplier load into an empty keyed table."""
     return kept_rows(spark, base_dir, "table_s").select("sno", "sname", "status", "city")
@@ -120,7 +131,7 @@ def check_shipments(
     values, which adaptive execution broadcasts when it is small; the feed
     is never shuffled against a dimension table, however large.
     """
-    kept = kept or {t: kept_rows(spark, base_dir, t) for t in DIMENSION_KEYS}
+    kept = kept or {t: kept_keys(spark, base_dir, t) for t in DIMENSION_KEYS}
     feed = read_table(spark, base_dir, "table_spj")
     rows = distinct_rows(feed)
     # Checkpointed (to the shared checkpoint folder) so the three lookups

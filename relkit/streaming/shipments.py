@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relkit.functions.columns import in_uint32
-from relkit.plans.loading import DIMENSION_KEYS, kept_rows
+from relkit.plans.loading import DIMENSION_KEYS, kept_keys
 from relkit.sources.reader import read_stream
 from relkit.sources.snapshots import SnapshotStore
 from relkit.streaming.runner import append_updates, job_store, latest_per_key, read_output, run_available
@@ -22,7 +22,7 @@ from relkit.streaming.runner import append_updates, job_store, latest_per_key, r
 OUT_COLS = ["load_seq", "sno", "pno", "jno", "qty", "recorded_at"]
 
 
-def kept_keys(spark: SparkSession, base_dir: str, store: SnapshotStore) -> dict[str, DataFrame]:
+def stored_keys(spark: SparkSession, base_dir: str, store: SnapshotStore) -> dict[str, DataFrame]:
     """The kept dimension keys as static tables, written once per job folder.
 
     A resumed run reads the keys its first run wrote, so every micro-batch
@@ -36,7 +36,7 @@ def kept_keys(spark: SparkSession, base_dir: str, store: SnapshotStore) -> dict[
             keys[table] = spark.read.parquet(store.location(f"kept_{key}"))
             keys[table].schema
         except AnalysisException:
-            keys[table] = store.write(kept_rows(spark, base_dir, table).select(key), f"kept_{key}")
+            keys[table] = store.write(kept_keys(spark, base_dir, table), f"kept_{key}")
     return keys
 
 
@@ -66,7 +66,7 @@ def stream_shipment_ingest(
     run stopped. Returns the accepted rows.
     """
     store = job_store(spark, "stream_shipment_ingest", out_dir)
-    keys = kept_keys(spark, base_dir, store)
+    keys = stored_keys(spark, base_dir, store)
     checked = checked_stream(spark, base_dir, keys, max_files)
     accepted = checked.where(F.col("reason").isNull()).drop("reason")
     run_available(accepted, store.location("_checkpoints/shipments"), path=store.location("shipments"))
@@ -149,5 +149,5 @@ def stream_project_match_counts(
 
 
 def _accepted(spark: SparkSession, base_dir: str, store: SnapshotStore, max_files) -> DataFrame:
-    keys = kept_keys(spark, base_dir, store)
+    keys = stored_keys(spark, base_dir, store)
     return checked_stream(spark, base_dir, keys, max_files).where(F.col("reason").isNull()).drop("reason")
