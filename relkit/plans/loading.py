@@ -198,8 +198,13 @@ def generated_ids(accepted: Accepted) -> DataFrame:
 
 
 def shipment_id_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generated ids of accepted shipments that arrived without one."""
-    accepted = accept_shipments(check_shipments(spark, base_dir))
+    """Generated ids of accepted shipments that arrived without one.
+
+    The checked feed is checkpointed once: the id start, the block width and
+    the numbering all read it, and would otherwise each re-check the feed.
+    """
+    checked = ShipmentCheck(checkpointed(check_shipments(spark, base_dir).rows))
+    accepted = accept_shipments(checked)
     return generated_ids(accepted).select("load_seq", "id")
 
 
