@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from relkit.llm.decontamination import contamination, find_passages
 from relkit.llm.exact_dedup import exact_duplicates
 from relkit.llm.license_scan import scan_licenses
+from relkit.llm.piece_lattice import decode_ids, encode_texts
 from relkit.llm.quality_model import score_quality
 from relkit.llm.repeated_text import remove_repeats
 from relkit.llm.sketch_join import near_duplicate_groups
+from relkit.llm.surrogates import replace_personal_data
 from relkit.llm.token_counts import count_tokens
 from relkit.llm.token_store import read_token_store, write_token_store
 
@@ -86,3 +88,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced.
+
+    The key comes from the session's ``spark.relkit.surrogate.key``.
+    """
+    key = spark.conf.get("spark.relkit.surrogate.key", "relkit")
+    return replace_personal_data(read(spark, tables_dir, "documents"), key)
+
+
+def pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and the text that they decode to."""
+    model = tokenizer("piece_bpe_32k.model")
+    return decode_ids(encode_texts(read(spark, tables_dir, "documents"), model), model)
