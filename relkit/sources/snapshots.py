@@ -9,6 +9,8 @@ intermediate data, so snapshots survive the loss of any executor.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local fallback would not be
-    visible to other executors.
+    If the session names none, a session with a ``local`` master gets a new temporary
+    folder, since all its tasks run on this machine. On a cluster that folder would not be
+    visible to other executors, so the function raises.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="relkit-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder, or pass an explicit output folder"
