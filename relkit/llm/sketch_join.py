@@ -19,10 +19,10 @@ share. No linked pair is lost, whatever the sizes.
 Groups that share a word are not expanded into all pairs:
 
 1. Equal sets count as one node; copies cost one row per task.
-2. Every member of a group is compared with the group's smallest member only, and
-   exact comparison of the shingle sets decides. Linked nodes form components.
-3. Pairs of a group that are still in different components are compared by a dense
-   parity sketch of the whole set; exact comparison decides on those that pass.
+2. Every member of a group is compared with the group's smallest member only,
+   first by a dense parity sketch of the whole set; exact comparison of the shingle sets
+   decides on those that pass. Linked nodes form components.
+3. Pairs of a group that are still in different components are compared in the same way.
 
 After step 3 every pair that shares a word is linked, refuted, or joined already.
 
@@ -96,7 +96,7 @@ def dense_sketch(items: np.ndarray) -> bytes:
 
 
 def _sets(size: int):
-    """(id, n_shingles, node) of each text."""
+    """(id, n_shingles, node, dense sketch) of each text."""
 
     def run(batches):
         for batch in batches:
@@ -104,8 +104,9 @@ def _sets(size: int):
                 sets = shingle_sets(part, size)
                 node = pa.array([node_of(s) for s in sets], pa.int64(), mask=np.array([not len(s) for s in sets]))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), node],
-                    names=["doc_id", "n_shingles", "node"],
+                    [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), node,
+                     pa.array([dense_sketch(s) if len(s) else None for s in sets], pa.binary())],
+                    names=["doc_id", "n_shingles", "node", "dense"],
                 )
 
     return run
@@ -158,19 +159,35 @@ def _members(table: pa.Table) -> pa.Table:
 
 
 def _wanted_sets(size: int, bitmap):
-    """(node, n, dense, items) of the sets whose node the bitmap holds."""
+    """(node, items) of the sets whose node the bitmap holds."""
 
     def run(batches):
         for batch in batches:
             for part in slices(batch):
                 named = {node_of(s): s for s in shingle_sets(part, size) if len(s)}
                 wanted = may_hold(bitmap.value, np.array([*named], np.int64))
-                rows = {node: (len(s), dense_sketch(s), s.tobytes()) for (node, s), w in zip(named.items(), wanted, strict=True) if w}
-                n, dense, items = zip(*rows.values(), strict=True) if rows else ((), (), ())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([*rows], pa.int64()), pa.array(n, pa.int64()), pa.array(dense, pa.binary()), pa.array(items, pa.binary())],
-                    names=["node", "n", "dense", "items"],
-                )
+                rows = [(node, s.tobytes()) for (node, s), w in zip(named.items(), wanted, strict=True) if w]
+                node, items = zip(*rows, strict=True) if rows else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(items, pa.binary())], names=["node", "items"])
+
+    return run
+
+
+def _possible(similarity: int):
+    """Keep the pairs whose sizes and dense sketches allow a link."""
+
+    def run(batches):
+        for batch in batches:
+            n, m = batch["n"].to_numpy(), batch["m"].to_numpy()
+            keep = 100 * np.minimum(n, m) >= similarity * np.maximum(n, m)
+            for i in np.flatnonzero(keep):
+                x, y = (np.frombuffer(batch[c][i].as_buffer(), np.uint64) for c in "xy")
+                if len(x) != len(y):  # the longer sketch folds onto the shorter one
+                    x, y = sorted((x, y), key=len)
+                    y = y[: len(x)] ^ y[len(x) :]
+                apart = int(np.bitwise_count(x ^ y).sum())
+                keep[i] = (100 + similarity) * apart <= (100 - similarity) * (n[i] + m[i])
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
 
@@ -190,8 +207,14 @@ def _exact(similarity: int):
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes that pass the exact comparison."""
+def _links(docs: DataFrame, pairs: DataFrame, size: int, similarity: int) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes that pass the exact comparison.
+
+    Reads the texts again for the sets of these nodes, so that no other set is ever moved.
+    """
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(nodes))
+    sets = docs.mapInArrow(_wanted_sets(size, bitmap), "node long, items binary").groupBy("node").agg(F.first("items").alias("items"))
     x = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_exact(similarity), "a long, b long")
@@ -241,7 +264,8 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     store = SnapshotStore(spark, "near_duplicates", out_dir)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    named = store.write(docs.mapInArrow(_sets(size), "doc_id long, n_shingles long, node long"), "sets")
+    named = store.write(docs.mapInArrow(_sets(size), "doc_id long, n_shingles long, node long, dense binary"), "sets")
+    sketches = named.dropna(subset=["node"]).groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("dense").alias("dense"))
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
     groups = int(total * 16 * 0.6 / GROUP_BYTES) + 1
     keyed = docs.mapInArrow(_keyed(size, similarity, groups), "part int, entries binary")
@@ -249,15 +273,14 @@ def near_duplicate_groups(
         keyed.groupBy("part").applyInArrow(_members, "members long, center long, node long"), "members"
     )
 
-    bitmap = spark.sparkContext.broadcast(bitmap_of(members.select("node")))
-    wanted = docs.mapInArrow(_wanted_sets(size, bitmap), "node long, n long, dense binary, items binary")
-    sets = store.write(
-        wanted.groupBy("node").agg(F.first("n").alias("n"), F.first("dense").alias("dense"), F.first("items").alias("items")),
-        "wanted",
-    )
-
     stars = members.where("center != node").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()
-    links = store.write(_links(stars, sets, similarity), "links")
+    near = (
+        stars.join(sketches.select(F.col("node").alias("a"), "n", F.col("dense").alias("x")), "a")
+        .join(sketches.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("dense").alias("y")), "b")
+        .select("a", "b", "n", "m", "x", "y").mapInArrow(_possible(similarity), "a long, b long")
+    )
+    near = store.write(near, "near")
+    links = store.write(_links(docs, near, size, similarity), "links")
     labels = connected_components(links)
 
     placed = members.join(labels, "node", "left").select(
@@ -267,10 +290,11 @@ def near_duplicate_groups(
         F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("c")
     ).where("x != y and c > 2").select("members")
     rest = (
-        placed.join(open_groups, "members").join(sets.select("node", "n", "dense"), "node")
+        placed.join(open_groups, "members").join(sketches, "node")
         .groupBy("members").applyInArrow(_unsettled(similarity), "a long, b long").distinct()
     )
-    more = store.write(_links(rest, sets, similarity), "more_links")
+    rest = store.write(rest, "rest")
+    more = store.write(_links(docs, rest, size, similarity), "more_links")
     links = links.union(more).distinct()
     labels = connected_components(links)
 
