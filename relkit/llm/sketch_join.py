@@ -19,7 +19,7 @@ share. No linked pair is lost, whatever the sizes.
 Groups that share a word are not expanded into all pairs:
 
 1. Equal sets count as one node; copies cost one row per task.
-2. Every member of a group is compared with the group's smallest member only,
+2. Every node is compared with one other, the smallest that shares a word with it,
    first by a dense parity sketch of the whole set; exact comparison of the shingle sets
    decides on those that pass. Linked nodes form components.
 3. Pairs of a group that are still in different components are compared in the same way.
@@ -273,7 +273,7 @@ def near_duplicate_groups(
         keyed.groupBy("part").applyInArrow(_members, "members long, center long, node long"), "members"
     )
 
-    stars = members.where("center != node").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()
+    stars = members.where("center != node").groupBy(F.col("node").alias("b")).agg(F.min("center").alias("a")).select("a", "b")
     near = (
         stars.join(sketches.select(F.col("node").alias("a"), "n", F.col("dense").alias("x")), "a")
         .join(sketches.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("dense").alias("y")), "b")
@@ -287,8 +287,8 @@ def near_duplicate_groups(
         "members", "node", F.coalesce("component", "node").alias("component")
     ).distinct()
     open_groups = placed.groupBy("members").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("c")
-    ).where("x != y and c > 2").select("members")
+        F.min("component").alias("x"), F.max("component").alias("y")
+    ).where("x != y").select("members")
     rest = (
         placed.join(open_groups, "members").join(sketches, "node")
         .groupBy("members").applyInArrow(_unsettled(similarity), "a long, b long").distinct()
