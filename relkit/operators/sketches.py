@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 def approx_distinct_per_group(
     df: DataFrame, group: str, value: str, out_col: str, lg_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct non-null ``value`` per non-null ``group`` (relative error about 0.8% at lg_k 14)."""
+    """Estimated distinct non-null ``value`` per non-null ``group`` (relative error about 0.8% at lg_k 14).
+
+    The sketch gets hashes, since it would skip empty strings.
+    """
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
     return (
         df.where(F.col(group).isNotNull())
         .groupBy(group)
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias(out_col))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).cast("double").alias(out_col))
     )
 
 

@@ -209,9 +209,3 @@ SUPPLY_QUALITY_REPORT_SQL = (
         f"SELECT '{t}' AS tbl, count(DISTINCT load_seq) AS rows_in FROM {t}" for t in SUPPLY_TABLES
     ) + ") SELECT c.tbl, c.rule, c.n, r.rows_in FROM c JOIN r ON c.tbl = r.tbl WHERE c.n > 0"
 )
-
-
-def orphan_values_of(spark: SparkSession, base_dir: str, fk: str) -> DataFrame:
-    """Distinct orphan values of one shipment foreign key."""
-    parent, pk = {f: (p, k) for f, p, k in SHIPMENT_FKS}[fk]
-    return orphan_values(read_table(spark, base_dir, "table_spj"), fk, read_table(spark, base_dir, parent), pk)

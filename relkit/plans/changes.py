@@ -104,15 +104,14 @@ DELETE_SUPPLIER_SHIPMENTS_SQL = (
 def delete_supplier_cascade(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, sno: str = "S2"
 ) -> DataFrame:
-    """Delete a supplier and its shipments, children first; return the remaining suppliers."""
+    """Delete a supplier and its shipments, children first; return the remaining suppliers.
+
+    The supplier's shipments go even if the supplier itself is not in the table.
+    """
     suppliers = first_of(spark, base_dir, "table_s", "sno", ["sname", "status", "city"])
-    rows = shipment_rows(spark, base_dir)
-    new_suppliers, (new_rows,) = delete_with_dependents(
-        suppliers, "sno", [(rows, "sno")], F.col("sno") == sno
-    )
     store = SnapshotStore(spark, "delete_supplier_cascade", out_dir)
-    store.write(new_rows, "shipments")
-    return store.write(new_suppliers.select("sno", "sname", "status", "city"), "suppliers")
+    store.write(delete_where(shipment_rows(spark, base_dir), F.col("sno") == sno), "shipments")
+    return store.write(delete_where(suppliers, F.col("sno") == sno).select("sno", "sname", "status", "city"), "suppliers")
 
 
 DELETE_SUPPLIER_CASCADE_SQL = (
@@ -145,26 +144,20 @@ def delete_supplier_restricted(
     return store.write(delete_where(suppliers, F.col("sno") == sno), "suppliers")
 
 
-# Target number of projects per numbering block.
-BLOCK_ROWS = 1 << 20
+# Blocks that projects are numbered in.
+BLOCKS = 4096
 
 
-def project_counters(spark: SparkSession, base_dir: str, blocks: int | None = None) -> DataFrame:
+def project_counters(spark: SparkSession, base_dir: str, blocks: int = BLOCKS) -> DataFrame:
     """Each project of the shipments with a zero counter and an id from 1 to n.
 
-    Projects are spread over hash blocks of about ``BLOCK_ROWS`` projects
-    each (the block count follows the number of projects) and numbered
-    within each block after a running offset, so no task sees every project.
+    Projects are spread over hash blocks and numbered within each block after
+    a running offset, so no task sees every project.
     """
     projects = (
         read_table(spark, base_dir, "table_spj").select("jno").where(F.col("jno").isNotNull()).distinct()
     )
-    n_blocks = (
-        F.lit(blocks)
-        if blocks
-        else projects.agg(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)), F.lit(1))).scalar()
-    )
-    block = F.pmod(F.xxhash64("jno"), n_blocks)
+    block = F.pmod(F.xxhash64("jno"), F.lit(blocks))
     numbered = number_rows(projects, "jno", 1, "id", block=block)
     return numbered.select("id", F.lit(0).cast("long").alias("cnt"), "jno")
 

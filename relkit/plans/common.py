@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from relkit.functions.rows import distinct_rows, first_rows
 from relkit.sources.reader import read_table
+from relkit.sources.snapshots import SnapshotStore
 
 # Query parameters of the supply exercises: the city and colours they ask
 # about, and the supplier, part and project keys they name.
@@ -43,16 +44,26 @@ def first_of(spark: SparkSession, base_dir: str, table: str, key: str, cols: lis
     return first_rows(df, key).drop("load_seq")
 
 
+def stored(keys: DataFrame) -> DataFrame:
+    """A filtered key set, written and read back.
+
+    Planning then knows its real size instead of estimating it from the whole
+    dimension, so a small set becomes a map-side filter and a fact table with
+    hot keys is not shuffled on them.
+    """
+    return SnapshotStore(keys.sparkSession, "key_sets").write(keys, "keys")
+
+
 def city_suppliers(spark: SparkSession, base_dir: str, city: str = CITY) -> DataFrame:
     """Suppliers whose first row names ``city`` exactly: column ``sno``."""
-    return first_of(spark, base_dir, "table_s", "sno", ["city"]).where(F.col("city") == city).select("sno")
+    return stored(first_of(spark, base_dir, "table_s", "sno", ["city"]).where(F.col("city") == city).select("sno"))
 
 
 def colored_parts(spark: SparkSession, base_dir: str, color: str = RED) -> DataFrame:
     """Parts whose first row has exactly ``color``: column ``pno``."""
-    return first_of(spark, base_dir, "table_p", "pno", ["color"]).where(F.col("color") == color).select("pno")
+    return stored(first_of(spark, base_dir, "table_p", "pno", ["color"]).where(F.col("color") == color).select("pno"))
 
 
 def named_projects(spark: SparkSession, base_dir: str, name: str = NAMED_PROJECT) -> DataFrame:
     """Projects whose first row has exactly ``jname = name``: column ``jno``."""
-    return first_of(spark, base_dir, "table_j", "jno", ["jname"]).where(F.col("jname") == name).select("jno")
+    return stored(first_of(spark, base_dir, "table_j", "jno", ["jname"]).where(F.col("jname") == name).select("jno"))

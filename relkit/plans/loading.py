@@ -284,8 +284,8 @@ def insert_statements(spark: SparkSession, base_dir: str, rows_per_stmt: int = 1
     """
     rows = check_shipments(spark, base_dir).rows
     stmt = Window.partitionBy("stmt")
-    n = F.lit(rows_per_stmt)
-    stmt_no = ((F.col("load_seq") - F.pmod(F.col("load_seq"), n)) / n).cast("long")
+    n = int(rows_per_stmt)
+    stmt_no = F.expr(f"(load_seq - pmod(load_seq, {n})) div {n}")
     return rows.withColumn("stmt", stmt_no).withColumn(
         "applied", F.count("reason").over(stmt) == 0
     )

@@ -212,6 +212,38 @@ def parts_from_city_suppliers(spark: SparkSession, base_dir: str, city: str = CI
     return semi_join(rows, city_suppliers(spark, base_dir, city), "sno").select("pno").distinct()
 
 
+def project_parts_not_from_city(spark: SparkSession, base_dir: str, city: str = CITY) -> DataFrame:
+    """(jno, pno) pairs that no supplier in the city ships (an anti join on two columns).
+
+    Shipments of unknown suppliers count as coming from outside. Both sides are
+    distinct pairs, so a hot project or part is folded on the map tasks first.
+    """
+    rows = shipments(spark, base_dir).select("jno", "pno", "sno").dropna(subset=["jno", "pno"])
+    inside = semi_join(rows, city_suppliers(spark, base_dir, city), "sno").select("jno", "pno").distinct()
+    return not_exists(rows.select("jno", "pno").distinct(), inside, ["jno", "pno"])
+
+
+PROJECT_PARTS_NOT_FROM_CITY_SQL = (
+    "SELECT DISTINCT jno, pno FROM table_spj WHERE jno IS NOT NULL AND pno IS NOT NULL EXCEPT "
+    f"SELECT jno, pno FROM table_spj WHERE sno IN {_CITY_S}"
+)
+
+
+def supplier_city_suppliers_of_part(
+    spark: SparkSession, base_dir: str, city: str = CITY, pno: str = "P1"
+) -> DataFrame:
+    """Suppliers in the city that ship one part to any project, with their names."""
+    suppliers = first_of(spark, base_dir, "table_s", "sno", ["sname", "city"]).where(F.col("city") == city)
+    shippers = _distinct_nonnull(shipments(spark, base_dir).where(F.col("pno") == pno), "sno")
+    return semi_join(suppliers, shippers, "sno").select("sno", "sname")
+
+
+SUPPLIER_CITY_SUPPLIERS_OF_PART_SQL = (
+    f"SELECT sno, sname FROM {_first('table_s', 'sno')} WHERE city = '{CITY}' "
+    "AND sno IN (SELECT sno FROM table_spj WHERE pno = 'P1')"
+)
+
+
 PARTS_FROM_CITY_SUPPLIERS_SQL = (
     f"SELECT DISTINCT pno FROM table_spj WHERE pno IS NOT NULL AND sno IN {_CITY_S}"
 )

@@ -7,7 +7,7 @@ filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,8 +36,8 @@ def read_stream(
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
-            os.path.dirname(path)
-        )
+    # asked through Hadoop, since the table may be on storage that only Spark reaches
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isFile():
+        return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
     return reader.parquet(path)

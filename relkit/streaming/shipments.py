@@ -10,6 +10,9 @@ as a static table.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,19 +28,24 @@ OUT_COLS = ["load_seq", "sno", "pno", "jno", "qty", "recorded_at"]
 def stored_keys(spark: SparkSession, base_dir: str, store: SnapshotStore) -> dict[str, DataFrame]:
     """The kept dimension keys as static tables, written once per job folder.
 
-    A resumed run reads the keys its first run wrote, so every micro-batch
-    of one job checks against the same keys.
+    Each attempt writes its keys to a fresh folder and records that folder in
+    the manifest last, so a run stopped in between leaves nothing that a later
+    run would trust. A resumed run reads the keys of the first recorded
+    folder, so every micro-batch of one job checks against the same keys.
     """
-    from pyspark.errors import AnalysisException
-
-    keys = {}
-    for table, key in DIMENSION_KEYS.items():
-        try:
-            keys[table] = spark.read.parquet(store.location(f"kept_{key}"))
-            keys[table].schema
-        except AnalysisException:
-            keys[table] = store.write(kept_keys(spark, base_dir, table), f"kept_{key}")
-    return keys
+    manifest = store.location("kept_keys")
+    schema = "written_at timestamp, folder string"
+    try:
+        first = spark.read.schema(schema).parquet(manifest).orderBy("written_at", "folder").first()
+    except AnalysisException:
+        first = None
+    folder = first["folder"] if first else f"keys_{uuid.uuid4().hex}"
+    if first is None:
+        for table, key in DIMENSION_KEYS.items():
+            store.write(kept_keys(spark, base_dir, table), f"{folder}/{key}")
+        row = spark.range(1).select(F.current_timestamp().alias("written_at"), F.lit(folder).alias("folder"))
+        row.write.mode("append").parquet(manifest)
+    return {table: spark.read.parquet(store.location(f"{folder}/{key}")) for table, key in DIMENSION_KEYS.items()}
 
 
 def checked_stream(spark: SparkSession, base_dir: str, keys: dict[str, DataFrame], max_files=None) -> DataFrame:
