@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from relkit.llm.textwords import BYTES, hash_runs, text_bytes
 
-#: Distinct pieces that a worker remembers before it starts afresh (about 40 bytes each).
-REMEMBERED = 3_000_000
+#: Distinct pieces that a worker remembers before it starts afresh (some 200 bytes each).
+REMEMBERED = 750_000
 
 VISIBLE = (BYTES > 0x20) & (BYTES < 0x7F)
 #: First bytes of the characters that hold all white space beyond ASCII.
