@@ -33,7 +33,7 @@ DICTIONARY_BYTES = 65_536
 #: Documents whose arrays the dictionary is trained on, at most.
 DICTIONARY_SAMPLE = 2_000
 #: Bytes of text per shard, about.
-SHARD_BYTES = 64_000_000
+SHARD_BYTES = 32_000_000
 BLOCK_BYTES = 1_000_000
 
 BLOCKS = "shard int, start long, dictionary string, index binary, frames binary"
@@ -113,7 +113,8 @@ def write_token_store(
             yield block()
 
     frames = docs.mapInArrow(compress, "shard int, doc_id long, n_ids long, frame binary")
-    ordered = frames.repartition(len(edges) + 1, "shard").sortWithinPartitions("shard", "doc_id")
+    # with spare partitions, few shards meet in one task, whose file is later read at once
+    ordered = frames.repartition(4 * (len(edges) + 1), "shard").sortWithinPartitions("shard", "doc_id")
     store.write(ordered.mapInArrow(pack, BLOCKS), "blocks")
     return store.path
 
