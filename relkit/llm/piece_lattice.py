@@ -175,7 +175,8 @@ def distinct_words(docs: DataFrame, joined: np.ndarray) -> DataFrame:
                 words = [raw[a:b].decode().replace(" ", SPACE) for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(words, pa.string()), pa.array(n)], names=["hash", "word", "n"])
 
-    return docs.mapInArrow(run, "hash long, word string, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
+    # dealt by hash alone, the words stay where their edges are grouped later
+    return docs.mapInArrow(run, "hash long, word string, n long").repartition("hash").groupBy("hash", "word").agg(F.sum("n").alias("n"))
 
 
 class Dictionary:
