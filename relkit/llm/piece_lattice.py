@@ -22,6 +22,8 @@ and null ids get results like others.
 
 from __future__ import annotations
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,6 +40,8 @@ BROADCAST_WORDS = 3_000_000
 LONGEST_WORD = 61
 #: Texts that are decoded or completed at a time, to bound a task's memory.
 ROWS = 500
+#: Slices of text whose words are summed before they are shuffled.
+SUMMED = 4
 SPACE = "▁"
 MISSING = -1
 
@@ -166,14 +170,18 @@ def _words(texts: pa.Array, joined: np.ndarray):
 def distinct_words(docs: DataFrame, joined: np.ndarray) -> DataFrame:
     """``hash``, ``word`` (with the model's space sign) and the number of occurrences."""
 
+    def count(part):
+        hashes, starts, ends, _, data = _words(part["text"], joined)
+        hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
+        raw = data.tobytes()
+        words = [raw[a:b].decode().replace(" ", SPACE) for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        return pa.table({"hash": hashes, "word": pa.array(words, pa.string()), "n": n})
+
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
-                hashes, starts, ends, _, data = _words(part["text"], joined)
-                hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                raw = data.tobytes()
-                words = [raw[a:b].decode().replace(" ", SPACE) for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(words, pa.string()), pa.array(n)], names=["hash", "word", "n"])
+            for parts in batched(slices(batch), SUMMED):
+                counts = pa.concat_tables(map(count, parts)).group_by(["hash", "word"]).aggregate([("n", "sum")])
+                yield from counts.select(["hash", "word", "n_sum"]).rename_columns(["hash", "word", "n"]).to_batches()
 
     # dealt by hash alone, the words stay where their edges are grouped later
     return docs.mapInArrow(run, "hash long, word string, n long").repartition("hash").groupBy("hash", "word").agg(F.sum("n").alias("n"))
