@@ -19,12 +19,13 @@ share. No linked pair is lost, whatever the sizes.
 Groups that share a word are not expanded into all pairs:
 
 1. Equal sets count as one node; copies cost one row per task.
-2. Every node is compared with one other, the smallest that shares a word with it,
-   first by a dense parity sketch of the whole set; exact comparison of the shingle sets
-   decides on those that pass. Linked nodes form components.
-3. Pairs of a group that are still in different components are compared in the same way.
+2. Within a group, dense parity sketches of the whole sets leave the pairs that may link. Of
+   these, only the closest ones that connect all others (a minimum spanning forest) are
+   compared exactly. Linked nodes form components.
+3. Where such a comparison fails and leaves its two sets in different components, the group's
+   other pairs between components are compared too.
 
-After step 3 every pair that shares a word is linked, refuted, or joined already.
+Every pair that may link is then compared, or its two sets are connected already.
 
 Defined cases: null or wordless texts have an empty set and link with nothing, a text
 shorter than a shingle is one shingle, repeated rows link, and rows with a null id take
@@ -49,6 +50,8 @@ SLACK = 1.1
 GROUP_BYTES = 24_000_000
 #: Rows of a block when the members of one group are compared with each other.
 BLOCK = 1024
+#: Pairs that are collected before they are reduced to a spanning forest.
+PENDING = 2_000_000
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int):
@@ -153,7 +156,6 @@ def _members(table: pa.Table) -> pa.Table:
     at = np.repeat(starts[shared] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
     return pa.table({
         "members": np.repeat(names[shared] >> np.uint64(1), sizes).astype(np.int64),
-        "center": np.repeat(entries[starts[shared], 1], sizes).astype(np.int64),
         "node": entries[at, 1].astype(np.int64),
     })
 
@@ -173,25 +175,6 @@ def _wanted_sets(size: int, bitmap):
     return run
 
 
-def _possible(similarity: int):
-    """Keep the pairs whose sizes and dense sketches allow a link."""
-
-    def run(batches):
-        for batch in batches:
-            n, m = batch["n"].to_numpy(), batch["m"].to_numpy()
-            keep = 100 * np.minimum(n, m) >= similarity * np.maximum(n, m)
-            for i in np.flatnonzero(keep):
-                x, y = (np.frombuffer(batch[c][i].as_buffer(), np.uint64) for c in "xy")
-                if len(x) != len(y):  # the longer sketch folds onto the shorter one
-                    x, y = sorted((x, y), key=len)
-                    y = y[: len(x)] ^ y[len(x) :]
-                apart = int(np.bitwise_count(x ^ y).sum())
-                keep[i] = (100 + similarity) * apart <= (100 - similarity) * (n[i] + m[i])
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    return run
-
-
 def _exact(similarity: int):
     """Keep the pairs whose shingle sets are similar enough."""
 
@@ -220,14 +203,48 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, similarity: int) -> Dat
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_exact(similarity), "a long, b long")
 
 
-def _unsettled(similarity: int):
-    """Pairs of one group in different components whose dense sketches allow a link."""
+def spanning_forest(n: int, pairs: np.ndarray) -> np.ndarray:
+    """Which of the pairs of ``n`` nodes, best first, connect all that the pairs connect (Boruvka's method)."""
+    label, left, kept = np.arange(n), np.arange(len(pairs)), [np.empty(0, np.int64)]
+    while True:
+        x, y = label[pairs[left, 0]], label[pairs[left, 1]]
+        left, x, y = left[x != y], x[x != y], y[x != y]
+        if not len(left):
+            return np.sort(np.concatenate(kept))
+        best = np.full(n, len(left))
+        np.minimum.at(best, x, np.arange(len(left)))
+        np.minimum.at(best, y, np.arange(len(left)))
+        tree = np.flatnonzero(best < len(left))
+        chosen = best[tree]
+        kept.append(left[np.unique(chosen)])
+        parent = np.arange(n)
+        parent[tree] = x[chosen] + y[chosen] - tree
+        roots = (parent[parent] == np.arange(n)) & (np.arange(n) < parent)  # two trees that chose the same pair
+        parent[roots] = np.flatnonzero(roots)
+        while np.any(parent[parent] != parent):
+            parent = parent[parent]
+        label = parent[label]
+
+
+def _candidates(similarity: int, closest: bool):
+    """Pairs of one group in different components whose dense sketches allow a link.
+
+    With ``closest``, only those of a minimum spanning forest.
+    """
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
         node, n, component = (table[c].to_numpy() for c in ("node", "n", "component"))
         dense = [np.frombuffer(x, np.uint8) for x in table["dense"].to_pylist()]
         length = np.array([len(x) for x in dense])
-        found = [np.empty((0, 2), np.int64)]
+        found, distance, pending = [np.empty((0, 2), np.int64)], [np.empty(0)], 0
+
+        def reduced():
+            pairs, far = np.concatenate(found), np.concatenate(distance)
+            order = np.lexsort((pairs[:, 1], pairs[:, 0], far))
+            order = order[spanning_forest(len(node), pairs[order])]
+            return [pairs[order]], [far[order]]
+
         for bits in np.unique(length):
             # sketches of twice the length fold onto the shorter ones
             own, other = np.flatnonzero(length == bits), np.flatnonzero((length == bits) | (length == 2 * bits))
@@ -236,17 +253,22 @@ def _unsettled(similarity: int):
             for a in range(0, len(own), BLOCK):
                 for b in range(0, len(other), BLOCK):
                     i, j = own[a : a + BLOCK, None], other[None, b : b + BLOCK]
-                    total, low, high = n[i] + n[j], np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
-                    ok = (component[i] != component[j]) & (100 * low >= similarity * high)
+                    low, high = np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
+                    ok = (component[i] != component[j]) & (100 * low >= similarity * high) & ((i < j) | (length[j] > bits))
                     r, c = np.nonzero(ok)
                     for s in range(0, len(r), 1 << 16):
-                        rs, cs = r[s : s + (1 << 16)], c[s : s + (1 << 16)]
-                        apart = np.bitwise_count(mine[a + rs] ^ fold[b + cs]).sum(axis=1, dtype=np.int64)
-                        near = (100 + similarity) * apart <= (100 - similarity) * total[rs, cs]
-                        ends = np.stack([node[own[a + rs[near]]], node[other[b + cs[near]]]], axis=1)
-                        found.append(np.sort(ends, axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+                        x, y = a + r[s : s + (1 << 16)], b + c[s : s + (1 << 16)]
+                        apart = np.bitwise_count(mine[x] ^ fold[y]).sum(axis=1, dtype=np.int64)
+                        total = n[own[x]] + n[other[y]]
+                        near = (100 + similarity) * apart <= (100 - similarity) * total
+                        found.append(np.sort(np.stack([own[x[near]], other[y[near]]], axis=1), axis=1))
+                        distance.append(apart[near] / total[near])
+                        pending += int(near.sum())
+                        if closest and pending > PENDING:
+                            found, distance = reduced()
+                            pending = 0
+        pairs = np.concatenate(reduced()[0] if closest else found)
+        return pa.table({"members": np.repeat(table["members"].to_numpy()[:1], len(pairs)), "a": node[pairs[:, 0]], "b": node[pairs[:, 1]]})
 
     return run
 
@@ -270,29 +292,24 @@ def near_duplicate_groups(
     groups = int(total * 16 * 0.6 / GROUP_BYTES) + 1
     keyed = docs.mapInArrow(_keyed(size, similarity, groups), "part int, entries binary")
     members = store.write(
-        keyed.groupBy("part").applyInArrow(_members, "members long, center long, node long"), "members"
+        keyed.groupBy("part").applyInArrow(_members, "members long, node long"), "members"
     )
 
-    stars = members.where("center != node").groupBy(F.col("node").alias("b")).agg(F.min("center").alias("a")).select("a", "b")
-    near = (
-        stars.join(sketches.select(F.col("node").alias("a"), "n", F.col("dense").alias("x")), "a")
-        .join(sketches.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("dense").alias("y")), "b")
-        .select("a", "b", "n", "m", "x", "y").mapInArrow(_possible(similarity), "a long, b long")
-    )
-    near = store.write(near, "near")
-    links = store.write(_links(docs, near, size, similarity), "links")
+    def candidates(placed, closest):
+        return placed.join(sketches, "node").groupBy("members").applyInArrow(_candidates(similarity, closest), "members long, a long, b long")
+
+    closest = store.write(candidates(members.withColumn("component", F.col("node")), True), "closest")
+    pairs = closest.select("a", "b").distinct()
+    links = store.write(_links(docs, pairs, size, similarity), "links")
     labels = connected_components(links)
 
-    placed = members.join(labels, "node", "left").select(
+    x, y = (labels.select(F.col("node").alias(end), F.col("component").alias(name)) for end, name in (("a", "x"), ("b", "y")))
+    refuted = pairs.join(x, "a", "left").join(y, "b", "left").where("coalesce(x, a) != coalesce(y, b)")
+    open_groups = closest.join(refuted, ["a", "b"], "left_semi").select("members").distinct()
+    placed = members.join(open_groups, "members", "left_semi").join(labels, "node", "left").select(
         "members", "node", F.coalesce("component", "node").alias("component")
-    ).distinct()
-    open_groups = placed.groupBy("members").agg(
-        F.min("component").alias("x"), F.max("component").alias("y")
-    ).where("x != y").select("members")
-    rest = (
-        placed.join(open_groups, "members").join(sketches, "node")
-        .groupBy("members").applyInArrow(_unsettled(similarity), "a long, b long").distinct()
     )
+    rest = candidates(placed, False).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
     rest = store.write(rest, "rest")
     more = store.write(_links(docs, rest, size, similarity), "more_links")
     links = links.union(more).distinct()
