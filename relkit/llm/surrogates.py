@@ -6,10 +6,12 @@ entity's kind and its canonical value (case and separators aside) only:
 
 * **Coreference**: one entity gets one surrogate in every document and every spelling;
   the surrogate takes on the spelling's separators and case.
-* **Type**: digits stay digits and letters letters of their script; a card number passes its
-  check digit, addresses are valid, names follow the title's gender, e-mail goes to a reserved domain.
+* **Type**: digits stay digits and letters letters of their script (Latin ones for scripts not
+  listed here); a card number passes its check digit, addresses are valid, names follow the
+  title's gender, e-mail goes to a reserved domain. Values of symbols alone become letters.
 * **Distinctness**: the surrogates of all entities are compared with each other and with all
   originals. One that collides is derived anew with a higher attempt number, until none does.
+  Names, e-mail addresses, secrets and phone numbers grow with that number, so they never run out.
 
 Only DataFrame operations are used. A text is split at its entities, so nothing else in it
 changes and no surrogate is replaced again. Texts without entities are never shuffled; texts
@@ -46,6 +48,15 @@ SYLLABLES = {
     "cyrillic": ("бвгдклмнпрст", "аеиоу", {"m": "ан ей ин ор ил".split(), "f": "а ина ора ия ея".split(), "last": "енко ов ский ук".split()}),
 }
 
+#: Letters that stand in for those of a script; the last entry serves all others.
+ALPHABETS = {
+    r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшщэюя", r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"\p{IsArabic}": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"\p{IsHan}": "天地人山水火木金土日月石田竹花草春夏秋冬東西南北", r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにぬねの",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニヌネノ", r"\p{IsHangul}": "가나다라마바사아자차카타파하고노도로모보소오조초",
+    r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
+}
+
 
 def _pick(options, number: Column) -> Column:
     """One of the options by number."""
@@ -88,14 +99,18 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
 
     def letter(c, i):
         n = number(i)
-        return (
-            F.when(c.rlike(r"^\d$"), (n % 10).cast("string"))
+        new = (
+            F.when(c.rlike(r"^\p{Nd}$"), (n % 10).cast("string"))
             .when(c.rlike("^[a-z]$"), F.when(hexadecimal, _pick("abcdef", n)).otherwise(_pick("abcdefghijklmnopqrstuvwxyz", n)))
-            .when(c.rlike("^[A-Z]$"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", n)).otherwise(c)
+            .when(c.rlike("^[A-Z]$"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", n)).when(~c.rlike(r"^\p{L}$"), c)
         )
+        for script, letters in ALPHABETS.items():
+            new = new.when(c.rlike(f"^{script}$"), F.when(c.rlike(r"^\p{Lu}$"), _pick(letters.upper(), n)).otherwise(_pick(letters, n)))
+        return new
 
     def mapped(text):
-        return F.array_join(F.transform(F.split(text, ""), letter), "")
+        readable = F.when(text.rlike(r"[\p{L}\p{Nd}]"), text).otherwise(F.repeat(F.lit("x"), F.length(text)))
+        return F.array_join(F.transform(F.split(readable, ""), letter), "")
 
     fixed = F.when(value.startswith("AKIA"), F.lit(4)).when(kind.isin("card", "phone"), F.lit(1)).otherwise(F.lit(0))
     plain = F.concat(F.substr(value, F.lit(1), fixed), F.substr(mapped(value), fixed + 1))
@@ -106,7 +121,9 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     )
     check = F.pmod(-F.aggregate(doubled, F.lit(0), lambda s, x: s + x), F.lit(10))
     card = F.concat(F.substr(plain, F.lit(1), n - 1), check.cast("string"))
-    more = F.when(attempt > 0, F.substr(digest, F.lit(1), F.lit(6))).otherwise(F.lit(""))
+    more = F.substr(digest, F.lit(1), attempt * 6)
+    # a format of few digits is left only when several attempts within it have failed
+    phone = F.concat(plain, F.substr(F.translate(digest, "abcdef", "012345"), F.lit(1), F.greatest(attempt - 4, F.lit(0))))
     email = F.concat(mapped(F.split_part(value, F.lit("@"), F.lit(1))), more, F.lit("@example."), _pick(["com", "org", "net"], number(40)))
     ip = F.concat_ws(".", *[(number(i) % 254 + 1).cast("string") for i in range(4)])
 
@@ -115,13 +132,15 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         ending = F.lit("")
         for k, options in endings.items():
             ending = F.when(kind == k, _pick(options, number(5))).otherwise(ending)
+        syllables = F.transform(F.sequence(F.lit(1), attempt), lambda k: F.concat(_pick(vowels, number(4 + 2 * k)), _pick(consonants, number(5 + 2 * k))))
         return F.concat(_pick(consonants, number(1)), _pick(vowels, number(2)), _pick(consonants, number(3)),
-                        F.when(attempt > 0, F.concat(_pick(vowels, number(6)), _pick(consonants, number(7)))).otherwise(F.lit("")), ending)
+                        F.when(attempt > 0, F.array_join(syllables, "")).otherwise(F.lit("")), ending)
 
     person = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
     return (
         F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
-        .when(kind.isin("m", "f", "last"), person).otherwise(plain)
+        .when(kind.isin("m", "f", "last"), person).when(kind == "phone", phone)
+        .when(kind == "secret", F.concat(plain, more)).otherwise(plain)
     )
 
 
@@ -133,7 +152,8 @@ def in_format(kind: Column, value: Column, new: Column) -> Column:
         ).otherwise(c)), "")
     shouted = (value == F.upper(value)) & (value != F.lower(value))
     cased = F.when(kind == "secret", new).when(shouted, F.upper(new)).when(kind.isin("m", "f", "last"), F.initcap(new)).otherwise(new)
-    return F.when(kind.isin("phone", "card", "ssn"), digits).otherwise(cased)
+    longer = F.substr(new, F.length(F.regexp_replace(value, r"[^\d]", "")) + 1)
+    return F.when(kind.isin("phone", "card", "ssn"), F.concat(digits, longer)).otherwise(cased)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
