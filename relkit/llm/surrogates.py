@@ -32,7 +32,7 @@ TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"],
 }
 TITLE = r"(?<!\p{L})(?:" + "|".join(sorted(sum(TITLES.values(), []), key=len, reverse=True)) + r")\.? "
-ASSIGNMENT = r"(?<!\p{L})(?:password|passwd|secret|token|api_key) ?[=:] ?[\"']?"
+ASSIGNMENT = r"(?<!\p{L})(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?"
 EMAIL = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -183,8 +183,8 @@ def replace_personal_data(docs: DataFrame, key: str, out_dir: str | None = None)
     store = SnapshotStore(docs.sparkSession, "surrogates", out_dir)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     pattern = F.lit(ENTITY)
-    # most texts lack every character or title that an entity needs, which is cheap to see
-    may_have = F.col("text").rlike("[0-9@=:]")
+    # most texts lack every character, title or key that an entity needs, which is cheap to see
+    may_have = F.col("text").rlike("[0-9@=:]|AKIA|[a-f]{32}")
     for title in sum(TITLES.values(), []):
         may_have = may_have | F.contains("text", F.lit(title))
     has_any = F.coalesce(may_have & F.col("text").rlike(ENTITY), F.lit(False))
