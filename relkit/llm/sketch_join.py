@@ -16,16 +16,13 @@ and is not joined on. A set with so many empty words that the guarantee could fa
 also emits the shingles of its prefix (in hash order), which two such sets must
 share. No linked pair is lost, whatever the sizes.
 
-Groups that share a word are not expanded into all pairs:
+Groups that share a word are not joined with the texts pair by pair:
 
 1. Equal sets count as one node; copies cost one row per task.
-2. Within a group, dense parity sketches of the whole sets leave the pairs that may link. Of
-   these, only the closest ones that connect all others (a minimum spanning forest) are
-   compared exactly. Linked nodes form components.
-3. Where such a comparison fails and leaves its two sets in different components, the group's
-   other pairs between components are compared too.
-
-Every pair that may link is then compared, or its two sets are connected already.
+2. Within a group, dense parity sketches of the whole sets leave the pairs that may link.
+3. Each of these pairs is compared exactly, once. Pairs that hang together are dealt to tasks in
+   blocks, so that a set is moved once for a block and not once for a pair. Linked nodes form
+   components.
 
 Defined cases: null or wordless texts have an empty set and link with nothing, a text
 shorter than a shingle is one shingle, repeated rows link, and rows with a null id take
@@ -34,6 +31,8 @@ part but are nobody's representative while another id is in the group.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,8 +49,8 @@ SLACK = 1.1
 GROUP_BYTES = 24_000_000
 #: Rows of a block when the members of one group are compared with each other.
 BLOCK = 1024
-#: Pairs that are collected before they are reduced to a spanning forest.
-PENDING = 2_000_000
+#: Shingles of the sets on either side of a block of exact comparisons, about.
+SIDE_SHINGLES = 1_000_000
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int):
@@ -176,75 +175,58 @@ def _wanted_sets(size: int, bitmap):
 
 
 def _exact(similarity: int):
-    """Keep the pairs whose shingle sets are similar enough."""
+    """Of each set's pairs with ``others``, those whose shingle sets are similar enough."""
 
-    def run(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= similarity * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def run(table: pa.Table) -> pa.Table:
+        node = table["node"].to_numpy()
+        sets = dict(zip(node.tolist(), (np.frombuffer(x.as_buffer(), np.uint64) for x in table["items"]), strict=True))
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for one, others in zip(node.tolist(), table["others"], strict=True):
+            others = others.values.to_numpy()
+            if not len(others):
+                continue
+            items, found = sets[one], [sets[x] for x in others.tolist()]
+            sizes, every = np.array([len(x) for x in found]), np.concatenate(found)
+            at = np.minimum(np.searchsorted(items, every), len(items) - 1)
+            both = np.add.reduceat(items[at] == every, np.cumsum(sizes) - sizes, dtype=np.int64)
+            linked = others[100 * both >= similarity * (len(items) + sizes - both)]
+            a.append(np.full(len(linked), one))
+            b.append(linked)
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return run
 
 
-def _links(docs: DataFrame, pairs: DataFrame, size: int, similarity: int) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, size: int, similarity: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes that pass the exact comparison.
 
     Reads the texts again for the sets of these nodes, so that no other set is ever moved.
     """
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(nodes))
+    labels = connected_components(pairs).join(sketches.select("node", "n"), "node")
+    sides = labels.groupBy("component").agg(F.sum("n").alias("n")).select(
+        "component", "n", F.floor(F.col("n") / SIDE_SHINGLES + 1).alias("sides")
+    )
+    parts = int((sides.agg(F.sum(F.col("n") * F.col("sides"))).first()[0] or 0) / SIDE_SHINGLES) + 1
+    placed = labels.join(sides.drop("n"), "component").select(F.col("node").alias("a"), "component", "sides")
+    x, y = F.pmod("a", "sides"), F.pmod("b", "sides")
+    part = F.pmod(F.xxhash64("component", F.least(x, y), F.greatest(x, y)), F.lit(parts))
+    dealt = pairs.join(placed, "a").select(part.alias("part"), "a", "b")
+    ends = dealt.select("part", F.col("a").alias("node"), F.col("b").alias("other")).union(
+        dealt.select("part", "b", F.lit(None).cast("long"))
+    ).groupBy("part", "node").agg(F.collect_list("other").alias("others"))
+    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(labels.select("node")))
     sets = docs.mapInArrow(_wanted_sets(size, bitmap), "node long, items binary").groupBy("node").agg(F.first("items").alias("items"))
-    x = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
-    y = sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_exact(similarity), "a long, b long")
-
-
-def spanning_forest(n: int, pairs: np.ndarray) -> np.ndarray:
-    """Which of the pairs of ``n`` nodes, best first, connect all that the pairs connect (Boruvka's method)."""
-    label, left, kept = np.arange(n), np.arange(len(pairs)), [np.empty(0, np.int64)]
-    while True:
-        x, y = label[pairs[left, 0]], label[pairs[left, 1]]
-        left, x, y = left[x != y], x[x != y], y[x != y]
-        if not len(left):
-            return np.sort(np.concatenate(kept))
-        best = np.full(n, len(left))
-        np.minimum.at(best, x, np.arange(len(left)))
-        np.minimum.at(best, y, np.arange(len(left)))
-        tree = np.flatnonzero(best < len(left))
-        chosen = best[tree]
-        kept.append(left[np.unique(chosen)])
-        parent = np.arange(n)
-        parent[tree] = x[chosen] + y[chosen] - tree
-        roots = (parent[parent] == np.arange(n)) & (np.arange(n) < parent)  # two trees that chose the same pair
-        parent[roots] = np.flatnonzero(roots)
-        while np.any(parent[parent] != parent):
-            parent = parent[parent]
-        label = parent[label]
-
-
-def _candidates(similarity: int, closest: bool):
-    """Pairs of one group in different components whose dense sketches allow a link.
-
-    With ``closest``, only those of a minimum spanning forest.
-    """
+    return ends.join(sets, "node").groupBy("part").applyInArrow(_exact(similarity), "a long, b long")
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("node")
-        node, n, component = (table[c].to_numpy() for c in ("node", "n", "component"))
-        dense = [np.frombuffer(x, np.uint8) for x in table["dense"].to_pylist()]
-        length = np.array([len(x) for x in dense])
-        found, distance, pending = [np.empty((0, 2), np.int64)], [np.empty(0)], 0
 
-        def reduced():
-            pairs, far = np.concatenate(found), np.concatenate(distance)
-            order = np.lexsort((pairs[:, 1], pairs[:, 0], far))
-            order = order[spanning_forest(len(node), pairs[order])]
-            return [pairs[order]], [far[order]]
+def _candidates(similarity: int):
+    """Pairs of one group whose dense sketches allow a link."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).sort_by("node")
+        node, n = table["node"].to_numpy(), table["n"].to_numpy()
+        dense = [np.frombuffer(x, np.uint8) for x in table["dense"].to_pylist()]
+        length = np.array([len(x) for x in dense])
         for bits in np.unique(length):
             # sketches of twice the length fold onto the shorter ones
             own, other = np.flatnonzero(length == bits), np.flatnonzero((length == bits) | (length == 2 * bits))
@@ -254,21 +236,13 @@ def _candidates(similarity: int, closest: bool):
                 for b in range(0, len(other), BLOCK):
                     i, j = own[a : a + BLOCK, None], other[None, b : b + BLOCK]
                     low, high = np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
-                    ok = (component[i] != component[j]) & (100 * low >= similarity * high) & ((i < j) | (length[j] > bits))
-                    r, c = np.nonzero(ok)
+                    r, c = np.nonzero((100 * low >= similarity * high) & ((i < j) | (length[j] > bits)))
                     for s in range(0, len(r), 1 << 16):
                         x, y = a + r[s : s + (1 << 16)], b + c[s : s + (1 << 16)]
                         apart = np.bitwise_count(mine[x] ^ fold[y]).sum(axis=1, dtype=np.int64)
-                        total = n[own[x]] + n[other[y]]
-                        near = (100 + similarity) * apart <= (100 - similarity) * total
-                        found.append(np.sort(np.stack([own[x[near]], other[y[near]]], axis=1), axis=1))
-                        distance.append(apart[near] / total[near])
-                        pending += int(near.sum())
-                        if closest and pending > PENDING:
-                            found, distance = reduced()
-                            pending = 0
-        pairs = np.concatenate(reduced()[0] if closest else found)
-        return pa.table({"members": np.repeat(table["members"].to_numpy()[:1], len(pairs)), "a": node[pairs[:, 0]], "b": node[pairs[:, 1]]})
+                        near = (100 + similarity) * apart <= (100 - similarity) * (n[own[x]] + n[other[y]])
+                        ends = np.sort(np.stack([own[x[near]], other[y[near]]]), axis=0)
+                        yield pa.RecordBatch.from_arrays([pa.array(node[ends[0]]), pa.array(node[ends[1]])], names=["a", "b"])
 
     return run
 
@@ -280,7 +254,7 @@ def near_duplicate_groups(
 
     ``docs`` has ``doc_id`` (a number) and ``text``. Returns one row per input row:
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the group) and
-    ``n_links`` (compared and linked neighbours of the text's set; copies not counted).
+    ``n_links`` (the other rows that the text itself is similar enough to, copies included).
     Intermediate tables go to ``out_dir``, or to the shared checkpoint folder.
     """
     spark = docs.sparkSession
@@ -295,33 +269,20 @@ def near_duplicate_groups(
         keyed.groupBy("part").applyInArrow(_members, "members long, node long"), "members"
     )
 
-    def candidates(placed, closest):
-        return placed.join(sketches, "node").groupBy("members").applyInArrow(_candidates(similarity, closest), "members long, a long, b long")
-
-    closest = store.write(candidates(members.withColumn("component", F.col("node")), True), "closest")
-    pairs = closest.select("a", "b").distinct()
-    links = store.write(_links(docs, pairs, size, similarity), "links")
-    labels = connected_components(links)
-
-    x, y = (labels.select(F.col("node").alias(end), F.col("component").alias(name)) for end, name in (("a", "x"), ("b", "y")))
-    refuted = pairs.join(x, "a", "left").join(y, "b", "left").where("coalesce(x, a) != coalesce(y, b)")
-    open_groups = closest.join(refuted, ["a", "b"], "left_semi").select("members").distinct()
-    placed = members.join(open_groups, "members", "left_semi").join(labels, "node", "left").select(
-        "members", "node", F.coalesce("component", "node").alias("component")
-    )
-    rest = candidates(placed, False).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    rest = store.write(rest, "rest")
-    more = store.write(_links(docs, rest, size, similarity), "more_links")
-    links = links.union(more).distinct()
+    candidates = members.join(sketches, "node").groupBy("members").applyInArrow(_candidates(similarity), "a long, b long")
+    pairs = store.write(candidates.distinct(), "pairs")
+    links = store.write(_links(docs, pairs, sketches, size, similarity), "links")
     labels = connected_components(links)
 
-    nodes = named.dropna(subset=["node"]).groupBy("node").agg(F.min("doc_id").alias("smallest"))
+    nodes = named.dropna(subset=["node"]).groupBy("node").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("copies"))
     joined = nodes.join(labels, "node")
     heads = joined.groupBy("component").agg(F.min("smallest").alias("head"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    ends = links.union(links.select("b", "a")).toDF("node", "other")
+    copies = nodes.select(F.col("node").alias("other"), F.col("copies").alias("linked"))
+    degree = ends.join(copies, "other").groupBy("node").agg(F.sum("linked").alias("linked"))
     placed = (
         nodes.join(labels, "node", "left").join(heads, "component", "left").join(degree, "node", "left")
-        .select("node", F.coalesce("head", "smallest").alias("component_id"), "n_links")
+        .select("node", F.coalesce("head", "smallest").alias("component_id"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
     )
     return named.join(placed, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -43,11 +43,12 @@ def near_copies(seed):
     return [(i, t) for i, t in enumerate(texts)] + [(900, None), (901, ""), (902, " \t"), (903, "One"), (904, "one"), (905, "x" * 50_000)]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_near_duplicates_equal_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed, side", [(1, 1_000_000), (2, 100)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, seed, side):
+    monkeypatch.setattr("relkit.llm.sketch_join.SIDE_SHINGLES", side)
     rows = near_copies(seed)
     sets = {i: shingles(t) for i, t in rows}
-    head = {i: i for i in sets}
+    head, links = {i: i for i in sets}, Counter()
 
     def find(i):
         while head[i] != i:
@@ -60,8 +61,9 @@ def test_near_duplicates_equal_all_pairs(spark, seed):
             if i < j and both and 100 * both >= 75 * (len(sets[i]) + len(sets[j]) - both):
                 a, b = sorted((find(i), find(j)))
                 head[b] = a
+                links.update((i, j))
     got = near_duplicate_groups(spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), find(i)) for i, s in sets.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == {i: (len(s), find(i), links[i]) for i, s in sets.items()}
 
 
 def test_near_duplicates_of_nothing(spark):
