@@ -10,10 +10,12 @@ A document's suffix can only match if its first words all occur in the benchmark
 array leaves out the others. This changes no result and keeps the arrays small.
 
 Documents are never shuffled. The benchmark goes to the tasks in blocks of bounded size;
-with several blocks the corpus is read once for each.
+with several blocks the corpus is read once for each, from a copy with stored row numbers by
+which the blocks' matches come together.
 
 Defined cases: null and wordless texts have no words and match nothing; repeated items
-with one id count once; an empty benchmark leaves every document clean.
+with one id count once; items without an id count as one that no digest names; rows with null
+or repeated ids get their own result; an empty benchmark leaves every document clean.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relkit.llm.textwords import ALNUM, slices, split_words
+from relkit.sources.snapshots import SnapshotStore
 
 #: Bytes of benchmark text that one pass over the corpus searches for, about.
 BLOCK_BYTES = 16_000_000
@@ -105,7 +108,7 @@ class Block:
 
 def _blocks(items: DataFrame, window: int):
     held, size = [], 0
-    for name, text in items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna().distinct().toLocalIterator():
+    for name, text in items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset=["text"]).distinct().toLocalIterator():
         held.append((name, text))
         size += len(text)
         if size >= BLOCK_BYTES:
@@ -114,7 +117,7 @@ def _blocks(items: DataFrame, window: int):
     yield Block(held, window)
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, out_dir: str | None = None) -> DataFrame:
     """Verbatim passages of ``items(item_id, text)`` in ``docs(doc_id, text)``.
 
     Returns per document ``doc_id``, ``n_words`` and ``matches``: each maximal match with the
@@ -122,6 +125,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     """
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    blocks = [context.broadcast(block) for block in _blocks(items, window)]
+    if len(blocks) > 1:
+        store = SnapshotStore(docs.sparkSession, "passages", out_dir)
+        docs = store.write(docs.withColumn("row", F.monotonically_increasing_id()), "documents")
+    else:
+        docs = docs.withColumn("row", F.lit(0).cast("long"))
 
     def search(block):
         def run(batches):
@@ -137,18 +146,18 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
                         fields=list(MATCH_TYPE.value_type),
                     )
                     yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"], pa.array(words.counts), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), values)],
-                        names=["doc_id", "n_words", "matches"],
+                        [part["row"], part["doc_id"], pa.array(words.counts), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), values)],
+                        names=["row", "doc_id", "n_words", "matches"],
                     )
 
-        return docs.mapInArrow(run, f"doc_id long, n_words long, matches {MATCHES}")
+        return docs.mapInArrow(run, f"row long, doc_id long, n_words long, matches {MATCHES}")
 
-    found = [search(context.broadcast(block)) for block in _blocks(items, window)]
+    found = [search(block) for block in blocks]
     if len(found) == 1:
-        return found[0]
-    return reduce(DataFrame.union, found).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")
-    )
+        return found[0].drop("row")
+    return reduce(DataFrame.union, found).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")
+    ).drop("row")
 
 
 def contamination(found: DataFrame, share: int = 20) -> DataFrame:
@@ -168,8 +177,9 @@ def contamination(found: DataFrame, share: int = 20) -> DataFrame:
                     stop = m["doc_word"] + m["n_words"]
                     hit += max(0, stop - max(end, m["doc_word"]))
                     end = max(end, stop)
-                items = sorted({m["item_id"] for m in matches})
-                rows.append((hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest()))
+                items = {m["item_id"] for m in matches}
+                named = ",".join(sorted(items - {None}))
+                rows.append((hit, len(items), hashlib.sha256(named.encode()).hexdigest()))
             hit, n_items, digest = zip(*rows, strict=True) if rows else ((), (), ())
             hit = np.array(hit, np.int64)
             yield pa.RecordBatch.from_arrays(

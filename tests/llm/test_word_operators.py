@@ -78,7 +78,7 @@ def contaminated(docs, items, window=13):
         words = alnum_words(text)
         size = min(window, len(words))
         for i in range(len(words) - size + 1 if words else 0):
-            windows[tuple(words[i : i + size])].add(str(name))
+            windows[tuple(words[i : i + size])].add(name)
     out = Counter()
     for i, text in docs:
         words, hit, names = alnum_words(text), set(), set()
@@ -87,7 +87,7 @@ def contaminated(docs, items, window=13):
                 if found := windows.get(tuple(words[a : a + size])):
                     names |= found
                     hit |= set(range(a, a + size))
-        digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
+        digest = hashlib.sha256(",".join(sorted(str(n) for n in names if n is not None)).encode()).hexdigest()
         out[i, len(words), len(hit), len(names), digest, bool(hit) and 20 * len(hit) >= len(words)] += 1
     return out
 
@@ -97,8 +97,9 @@ def test_passages_equal_window_search(spark, monkeypatch, block):
     monkeypatch.setattr("relkit.llm.decontamination.BLOCK_BYTES", block)
     rnd = random.Random(3)
     make = lambda n: " ".join(rnd.choice("a b c d Efg é".split()) for _ in range(n))
-    items = [(i, make(rnd.choice([2, 5, 13, 14, 30]))) for i in range(12)] + [(20, None), (21, "..."), (1, "a b c")]
+    items = [(i, make(rnd.choice([2, 5, 13, 14, 30]))) for i in range(12)] + [(20, None), (21, "..."), (1, "a b c"), (None, "no id here")]
     docs = [(i, make(20) + ", " + rnd.choice(items[:12])[1] + " " + make(200)) for i in range(40)] + [(90, None), (91, ""), (92, "A b")]
+    docs += [(None, "no id here"), (None, "clean"), (0, "x no id here a b c"), (0, "clean")]
     got = contamination(find_passages(
         spark.createDataFrame([(*d, "clash") for d in docs], SCHEMA), spark.createDataFrame(items, "item_id int, text string")
     )).collect()
