@@ -3,8 +3,10 @@
 ``run(spark, tables_dir)`` reads ``documents`` (and ``labels`` and ``benchmark``) from
 ``tables_dir``. Each stage is a function of ``(spark, docs, tables_dir)``; its result is written
 as Parquet and read again as the next stage's ``docs``, so a lost executor never costs more than
-the current stage. All stages but the last return the columns of ``docs``, whatever they are;
-they decide by ``doc_id`` and ``text`` alone. Rows that repeat an id share one decision.
+the current stage. All stages but the last return the columns of ``docs``, whatever they are.
+
+Each of these stages first stores its rows with a number and drops rows by it. So rows with null
+or repeated ids get their own decision, and exactly one row of each group of duplicates stays.
 """
 
 from __future__ import annotations
@@ -18,35 +20,61 @@ from relkit.llm.exact_dedup import exact_duplicates
 from relkit.llm.piece_lattice import decode_ids, encode_texts
 from relkit.llm.quality_model import score_quality
 from relkit.llm.sketch_join import near_duplicate_groups
-from relkit.sources.snapshots import SnapshotStore
+from relkit.sources.snapshots import SnapshotStore, checkpointed
+
+#: The column of row numbers within a stage.
+ROW = "relkit_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with row numbers, stored so that every later read finds the same ones."""
+    store = SnapshotStore(docs.sparkSession, "numbered_rows")
+    return store.write(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The texts with row numbers as their ids."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is in ``dropped`` (null matches null)."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(ids, docs["doc_id"].cast("long").eqNullSafe(F.col("_dropped")), "left_anti")
+    """``docs`` less the rows whose numbers are the single column of ``dropped``."""
+    rows = dropped.toDF("_dropped")
+    return docs.join(rows, docs[ROW] == rows["_dropped"], "left_anti").drop(ROW)
+
+
+def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group in ``groups(row, group)``, the row with the smallest id (null last)."""
+    ids = docs.select(F.col(ROW).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    members = checkpointed(groups.toDF("row", "group").join(ids, "row"))
+    first = members.groupBy("group").agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("first"))
+    return without(docs, members.select("row").join(first.select("first.row"), "row", "left_anti"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model rejects go."""
-    scores = score_quality(docs, jobs.read(spark, tables_dir, "labels"))
-    return without(docs, scores.where("predicted = 0"))
+    docs = numbered(docs)
+    scores = score_quality(docs, jobs.read(spark, tables_dir, "labels"), row=ROW)
+    return without(docs, scores.where("predicted = 0").select(ROW))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of texts that differ in white space at most, the smallest id stays."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    docs = numbered(docs)
+    return one_of_each(docs, exact_duplicates(by_row(docs)).select("doc_id", "keep_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of texts linked by 75% of their five-word shingles, the smallest id stays."""
-    return without(docs, near_duplicate_groups(docs).where("doc_id != component_id or doc_id is null and component_id is not null"))
+    docs = numbered(docs)
+    return one_of_each(docs, near_duplicate_groups(by_row(docs)).select("doc_id", "component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with 5% or more of their words in benchmark passages go."""
-    found = find_passages(docs, jobs.read(spark, tables_dir, "benchmark"))
-    return without(docs, contamination(found).where("contaminated"))
+    docs = numbered(docs)
+    found = find_passages(by_row(docs), jobs.read(spark, tables_dir, "benchmark"))
+    return without(docs, contamination(found).where("contaminated").select("doc_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

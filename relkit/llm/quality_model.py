@@ -60,17 +60,18 @@ def text_features(texts: pa.Array) -> np.ndarray:
     ], axis=1)
 
 
-def features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the text's features, for every row of ``docs(doc_id, text)``."""
+def features(docs: DataFrame, row: str | None = None) -> DataFrame:
+    """``doc_id``, the column ``row`` if named, and the text's features, for every row of ``docs``."""
+    keys = ["doc_id", *([row] if row else [])]
 
     def run(batches):
         for batch in batches:
             for part in slices(batch):
                 values = text_features(part["text"])
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, values.T)], names=["doc_id", *FEATURES])
+                yield pa.RecordBatch.from_arrays([*(part[k] for k in keys), *map(pa.array, values.T)], names=[*keys, *FEATURES])
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(run, "doc_id long, " + ", ".join(f"{f} double" for f in FEATURES))
+    docs = docs.select(*(F.col(k).cast("long").alias(k) for k in keys), F.col("text").cast("string").alias("text"))
+    return docs.mapInArrow(run, ", ".join([f"{k} long" for k in keys] + [f"{f} double" for f in FEATURES]))
 
 
 class AdditiveModel:
@@ -163,28 +164,31 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, out_dir: str | None = None
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, out_dir: str | None = None, row: str | None = None
 ) -> DataFrame:
     """Learn ``labels(doc_id, quality)`` and score every row of ``docs(doc_id, text)``.
 
-    Returns ``doc_id``, ``held_out`` (never learned from), ``score`` (0 to 1) and ``predicted``.
+    Returns ``doc_id``, ``held_out`` (never learned from), ``score`` (0 to 1) and ``predicted``,
+    and the column of row numbers that ``row`` names, if any.
     """
     store = SnapshotStore(docs.sparkSession, "quality", out_dir)
-    table = store.write(features(docs), "features")
+    table = store.write(features(docs, row), "features")
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("double").alias("quality")).dropna().distinct()
     learned = table.join(known.where(~is_held_out(F.col("doc_id"))), "doc_id")
     sample = learned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).toPandas()
     model = AdditiveModel().fit(sample[FEATURES].to_numpy(float), sample["quality"].to_numpy(float))
 
+    rows = [row] if row else []
+
     def run(batches):
         for batch in batches:
             x = np.stack([batch[f].to_numpy(zero_copy_only=False) for f in FEATURES], axis=1)
             score = model.score(x)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array(score), pa.array((score >= threshold).astype(np.int32))],
-                names=["doc_id", "held_out", "score", "predicted"],
+                [batch["doc_id"], batch["held_out"], pa.array(score), pa.array((score >= threshold).astype(np.int32)), *(batch[k] for k in rows)],
+                names=["doc_id", "held_out", "score", "predicted", *rows],
             )
 
     return table.withColumn("held_out", is_held_out(F.col("doc_id"))).mapInArrow(
-        run, "doc_id long, held_out boolean, score double, predicted int"
+        run, ", ".join(["doc_id long, held_out boolean, score double, predicted int", *(f"{k} long" for k in rows)])
     )
