@@ -22,6 +22,7 @@ from relkit.llm.sketch_join import near_duplicate_groups
 from relkit.llm.surrogates import replace_personal_data
 from relkit.llm.token_counts import count_tokens
 from relkit.llm.token_store import read_token_store, write_token_store
+from relkit.llm.word_runs import find_runs
 
 
 def tokenizer(name: str) -> str:
@@ -103,3 +104,19 @@ def pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and the text that they decode to."""
     model = tokenizer("piece_bpe_32k.model")
     return decode_ids(encode_texts(read(spark, tables_dir, "documents"), model), model)
+
+
+def periodic_words(docs: DataFrame) -> DataFrame:
+    """Runs of at least 4 periods and 6 words in ``docs(doc_id, text)``: the longest one, and digests of
+    all runs and of the text without its repetitions.
+    """
+    found = find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("back"), (-r.period).alias("short"), r.start, r.period)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
