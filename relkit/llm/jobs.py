@@ -20,6 +20,7 @@ from relkit.llm.quality_model import score_quality
 from relkit.llm.repeated_text import remove_repeats
 from relkit.llm.sketch_join import near_duplicate_groups
 from relkit.llm.surrogates import replace_personal_data
+from relkit.llm.token_alignment import align_tokens
 from relkit.llm.token_counts import count_tokens
 from relkit.llm.token_store import read_token_store, write_token_store
 from relkit.llm.word_runs import find_runs
@@ -120,3 +121,10 @@ def periodic_words(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE tokenizer and a SentencePiece model line up in every document."""
+    found = align_tokens(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
