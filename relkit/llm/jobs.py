@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from relkit.llm.decontamination import contamination, find_passages
 from relkit.llm.exact_dedup import exact_duplicates
 from relkit.llm.license_scan import scan_licenses
+from relkit.llm.neighbour_graph import nearest_neighbours
 from relkit.llm.piece_lattice import decode_ids, encode_texts
 from relkit.llm.quality_model import score_quality
 from relkit.llm.repeated_text import remove_repeats
@@ -128,3 +129,8 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = align_tokens(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest rows of ``embeddings`` for each row whose id is divisible by 20."""
+    return nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
