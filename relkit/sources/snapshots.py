@@ -49,18 +49,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 class SnapshotStore:
-    """Writes and reads the table snapshots of one job run.
+    """Writes, reads and drops the table snapshots of one job run.
 
     Each run takes its own folder ``<root>/<job>/<run id>``, so reruns never
-    collide and a failed run leaves earlier snapshots untouched.
+    collide and a failed run leaves earlier snapshots untouched. Only tables that
+    this object wrote can be dropped.
     """
 
     def __init__(self, spark: SparkSession, job: str, root: str | None = None):
         self.spark = spark
         base = root.rstrip("/") if root else f"{shared_dir(spark)}/relkit"
         self.path = f"{base}/{job}/{uuid.uuid4().hex}"
+        self.written: dict[str, str] = {}
 
     def location(self, table: str) -> str:
+        if not table or any(part in ("", ".", "..") for part in table.split("/")):
+            raise ValueError(f"{table!r} is not a table name inside the run's folder")
         return f"{self.path}/{table}"
 
     def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -74,7 +78,27 @@ class SnapshotStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.written[table] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.location(table))
+
+    def drop(self, table: str) -> bool:
+        """Remove a table's stored data; returns whether there was such a table.
+
+        The caller must no longer read it. A table that this object did not write is left alone, and a
+        name that leads out of the run's folder is an error.
+        """
+        path = self.location(table)
+        if self.written.get(table) != path:
+            return False
+        del self.written[table]
+        # asked through Hadoop, since the folder may be on storage that only Spark reaches
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
+
+    def drop_all(self, keep: tuple[str, ...] = ()) -> None:
+        """Remove all tables that this object wrote but those in ``keep``, the newest first."""
+        for table in reversed([t for t in self.written if t not in keep]):
+            self.drop(table)

@@ -52,3 +52,20 @@ def test_stream_reader_handles_files_and_folders(spark, data_dir, tmp_path, layo
     )
     q.awaitTermination()
     assert spark.read.parquet(out).count() == spark.read.parquet(src).count()
+
+
+def test_drop_removes_only_what_the_store_wrote(spark, tmp_path):
+    store = SnapshotStore(spark, "job", str(tmp_path))
+    other = SnapshotStore(spark, "job", str(tmp_path))
+    for s in (store, other):
+        s.write(spark.range(3), "numbers")
+    store.write(spark.range(2), "more")
+    assert not store.drop("unknown") and not other.drop("more")
+    for name in ("../numbers", "", "/etc", "a/../../b"):
+        with pytest.raises(ValueError):
+            store.drop(name)
+    assert store.drop("numbers") and not store.drop("numbers")
+    assert not os.path.exists(store.location("numbers")) and other.read("numbers").count() == 3
+    store.write(spark.range(5), "numbers")
+    store.drop_all(keep=("numbers",))
+    assert not os.path.exists(store.location("more")) and store.read("numbers").count() == 5
