@@ -126,9 +126,8 @@ def periodic_words(docs: DataFrame) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level BPE tokenizer and a SentencePiece model line up in every document."""
-    found = align_tokens(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.withColumn("groups_sha256", digest).drop("groups")
+    paths = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    return align_tokens(read(spark, tables_dir, "documents"), *paths, digest=True).withColumnRenamed("groups", "groups_sha256")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

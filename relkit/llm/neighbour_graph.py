@@ -250,7 +250,7 @@ def _asked(parts: int):
         for batch in batches:
             entries, row = unpack(batch["near"])
             row, entries = row[entries["new"]], entries[entries["new"]]
-            yield from _by_part(batch["query"].to_numpy(), batch["vector"].to_pylist(), row, entries["node"], parts).to_batches()
+            yield from _by_part(batch["query"].to_numpy(), [None] * batch.num_rows, row, entries["node"], parts).to_batches()
 
     return run
 
@@ -264,7 +264,7 @@ def _by_part(query, vector, row, node, parts: int) -> pa.Table:
 
 
 def _visited(parts: int):
-    """The neighbours of the nodes that each search visits in a part, by their parts."""
+    """The neighbours of the nodes that each search visits in a part, sent to the query's own part."""
 
     def run(asked: pa.Table, graph: pa.Table) -> pa.Table:
         if not len(asked):
@@ -274,8 +274,29 @@ def _visited(parts: int):
         entries, row = unpack(asked["near"])
         lists = [near[place[x]] for x in entries["node"].tolist()]
         row, node = np.repeat(row, [len(x) for x in lists]), np.concatenate(lists)
-        pairs = np.unique(np.stack([row, node], axis=1), axis=0)
-        return _by_part(asked["query"].to_numpy(), asked["vector"].to_pylist(), pairs[:, 0], pairs[:, 1], parts)
+        row, node = np.unique(np.stack([row, node], axis=1), axis=0).T
+        row, near = rows_by(row, pack(node))
+        query = asked["query"].to_numpy()[row]
+        return batch_of(ASKED, query % parts, query, [None] * len(query), near)
+
+    return run
+
+
+def _unseen(parts: int):
+    """Of the neighbours that each search came upon, those that it does not hold yet, by part."""
+
+    def run(table: pa.Table) -> pa.Table:
+        own = table.filter(table["vector"].is_valid())
+        entries, row = unpack(table["near"])
+        query, held = table["query"].to_numpy()[row], table["vector"].is_valid().to_numpy()[row]
+        order = np.lexsort((~held, entries["node"], query))
+        query, node, held = query[order], entries["node"][order], held[order]
+        first = np.ones(len(query), bool)
+        first[1:] = (np.diff(query) != 0) | (np.diff(node) != 0)
+        use = first & ~held
+        place = np.argsort(own["query"].to_numpy())
+        row = place[np.searchsorted(own["query"].to_numpy()[place], query[use])]
+        return _by_part(own["query"].to_numpy(), own["vector"].to_pylist(), row, node[use], parts)
 
     return run
 
@@ -353,8 +374,9 @@ def search_graph(graph: DataFrame, queries: DataFrame, store: SnapshotStore, par
     state = store.write(graph.join(queries, "node", "left_semi").select("part", mine, "vector", "near").mapInArrow(_with_self, ASKED), "search_0")
     for number in range(1, STEPS + 1):
         asked = state.mapInArrow(_asked(parts), ASKED)
-        found = asked.groupBy("part").cogroup(graph.groupBy("part")).applyInArrow(_visited(parts), ASKED)
-        scored = found.groupBy("part").cogroup(graph.groupBy("part")).applyInArrow(_scored, ASKED)
+        visited = asked.groupBy("part").cogroup(graph.groupBy("part")).applyInArrow(_visited(parts), ASKED)
+        unseen = state.union(visited).groupBy("part").applyInArrow(_unseen(parts), ASKED)
+        scored = unseen.groupBy("part").cogroup(graph.groupBy("part")).applyInArrow(_scored, ASKED)
         home = scored.withColumn("part", F.pmod("query", F.lit(parts)).cast("int"))
         state = store.write(state.mapInArrow(_aged, ASKED).union(home).groupBy("part").applyInArrow(_kept, ASKED), f"search_{number}")
         store.drop(f"search_{number - 1}")

@@ -82,12 +82,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of whole rows with about ``SLICE_BYTES`` of text each."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of whole rows with about ``size`` bytes of text each."""
     if not batch.num_rows:
         return
     sizes = np.diff(text_bytes(batch[column])[1]) + 16
-    group = np.cumsum(sizes) // SLICE_BYTES
+    group = np.cumsum(sizes) // size
     cuts = np.flatnonzero(np.diff(group)) + 1
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
         yield batch.slice(int(a), int(b - a))

@@ -5,8 +5,8 @@ two tokens whose bytes overlap are linked. Most groups hold one token of either
 
 1. An identity map gives, for each entry of the first vocabulary, the entry of the second with
    the same bytes. Groups that it explains are counted in one vector per task, as long as the vocabulary.
-2. Only the links of other groups become id pairs. They are summed per slice of texts before they
-   are shuffled, and each slice gets the corpus-wide counts of its own pairs back.
+2. Only the links of other groups become id pairs, one row for each pair in a slice of texts. They
+   are joined with the corpus-wide counts and summed per text.
 3. The counts of identity pairs, and the highest count of each second entry, are vectors that go
    to every task. Their size follows the vocabularies, not the corpus.
 
@@ -35,6 +35,8 @@ from relkit.llm.textwords import hash_runs, slices, text_bytes
 from relkit.sources.snapshots import SnapshotStore
 
 SPACE = "▁"
+#: Bytes of text that are encoded at a time, to bound a task's memory.
+ENCODED_BYTES = 300_000
 
 
 class Entries(NamedTuple):
@@ -126,7 +128,12 @@ class Encoders:
         total = np.concatenate([[0], np.cumsum(n)])
         return ids[np.repeat(first[word] - total[:-1], n) + np.arange(total[-1])], total[np.searchsorted(starts, offsets)]
 
-    def encode(self, texts: pa.Array):
+    def encode(self, rows: pa.RecordBatch):
+        """Ids of both sides, and each side's number of ids per text."""
+        parts = [self.encode_texts(part["text"]) for part in slices(rows, size=ENCODED_BYTES)]
+        return [[np.concatenate(x) for x in zip(*side, strict=True)] for side in zip(*parts, strict=True)]
+
+    def encode_texts(self, texts: pa.Array):
         """Ids of both sides, and each side's number of ids per text. Texts that either side does not spell have none."""
         texts, space, none = pc.fill_null(texts, "").cast(pa.large_string()), *(pa.scalar(x, pa.large_string()) for x in (" ", ""))
         texts = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(space, texts, none))
@@ -186,24 +193,45 @@ def _list(values: np.ndarray, kind) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
 
 
+def _lists(values: np.ndarray, starts: np.ndarray, kind) -> pa.ListArray:
+    """``values`` in lists that begin at ``starts``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values, kind))
+
+
 def _encoded(paths: tuple[str, str]):
-    """Per slice of texts: the ids of both sides, counts of identity pairs, and all other pairs."""
+    """Per slice of texts: the ids of both sides, counts of identity pairs, and all other pairs with their texts.
+
+    Of groups that the identity map explains, only the first side's ids are stored.
+    """
 
     def run(batches):
         both, number = encoders(*paths), TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch):
-                (a, n_a), (b, n_b) = both.encode(part["text"])
+                (a, n_a), (b, n_b) = both.encode(part)
                 links = link(both.a.length[a], both.b.length[b])
-                left, right = a[links.a], b[links.b]
-                exact = links.sole & (both.same[left] == right)
-                same, met = np.unique(left[exact], return_counts=True)
-                pairs, times = np.unique(left[~exact] << 32 | right[~exact], return_counts=True)
-                docs = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part["doc_id"])
+                exact = links.sole & (both.same[a[links.a]] == b[links.b])
+                same, met = np.unique(a[links.a[exact]], return_counts=True)
+                plain_a, plain_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
+                plain_a[links.a[exact]] = plain_b[links.b[exact]] = True
+
+                text = np.repeat(np.arange(len(n_a)), n_a)[links.a[~exact]]
+                pairs = a[links.a[~exact]] << 32 | b[links.b[~exact]]
+                order = np.lexsort((text, pairs))
+                pairs, text = pairs[order], text[order]
+                places = np.flatnonzero((np.diff(pairs, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+                times = np.diff(places, append=len(pairs))
+                firsts = np.flatnonzero(np.diff(pairs[places], prepend=-1))
+                other = pa.StructArray.from_arrays(
+                    [pa.array(pairs[places][firsts]), _lists(text[places], firsts, pa.int32()), _lists(times, firsts, pa.int32())],
+                    names=["pair", "texts", "times"],
+                )
+                docs, others = (pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (part["doc_id"], other))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), docs, _list(n_a, pa.int32()), _list(n_b, pa.int32()), _list(a, pa.int32()), _list(b, pa.int32()),
-                     _list(same, pa.int32()), _list(met, pa.int64()), _list(pairs, pa.int64()), _list(times, pa.int64())],
-                    names=["slice", "doc_id", "n_a", "n_b", "a", "b", "same", "met", "pairs", "times"],
+                    [pa.array([number]), docs, _list(n_a, pa.int32()), _list(n_b, pa.int32()), _list(a, pa.int32()), _list(b[~plain_b], pa.int32()),
+                     pa.array([np.packbits(plain_a).tobytes()]), pa.array([np.packbits(plain_b).tobytes()]),
+                     _list(same, pa.int32()), _list(met, pa.int64()), others],
+                    names=["slice", "doc_id", "n_a", "n_b", "a", "b", "plain_a", "plain_b", "same", "met", "others"],
                 )
                 number += 1
 
@@ -246,7 +274,7 @@ def _per_text(texts: np.ndarray, n: int) -> pa.Array:
 
 
 def _scored(paths: tuple[str, str], identity, best):
-    """Per text: its groups, links and their counts."""
+    """Per text: its groups and links, and the counts of links that the identity map explains."""
 
     def run(batches):
         both = encoders(*paths)
@@ -254,29 +282,28 @@ def _scored(paths: tuple[str, str], identity, best):
         digits = np.array([str(i).encode() for i in range(most)]).view(np.uint8).reshape(most, -1)
         for batch in batches:
             for row in range(batch.num_rows):
-                n_a, n_b, a, b = (batch[c][row].values.to_numpy().astype(np.int64) for c in ("n_a", "n_b", "a", "b"))
+                n_a, n_b, a, other = (batch[c][row].values.to_numpy().astype(np.int64) for c in ("n_a", "n_b", "a", "b"))
+                plain_a, plain_b = (
+                    np.unpackbits(np.frombuffer(batch[c][row].as_buffer(), np.uint8), count=n.sum()).astype(bool)
+                    for c, n in (("plain_a", n_a), ("plain_b", n_b))
+                )
+                b = np.empty(len(plain_b), np.int64)
+                b[plain_b], b[~plain_b] = both.same[a[plain_a]], other
                 links = link(both.a.length[a], both.b.length[b])
-                left, right = a[links.a], b[links.b]
-                exact = links.sole & (both.same[left] == right)
-                count = identity.value[left]
-                known = batch["known"][row].values
-                if known is not None and len(known):
-                    pair, n = (known.field(i).to_numpy() for i in range(2))
-                    order = np.argsort(pair)
-                    at = np.searchsorted(pair[order], left[~exact] << 32 | right[~exact])
-                    count[~exact] = n[order][at]
-                text = np.repeat(np.arange(len(n_a)), n_a)
-                of_link, of_group = text[links.a], np.zeros(int(links.group_a.max(initial=-1)) + 1, np.int64)
+                text, n = np.repeat(np.arange(len(n_a)), n_a), len(n_a)
+                of_group = np.zeros(int(links.group_a.max(initial=-1)) + 1, np.int64)
                 of_group[links.group_a] = text
                 written, size = written_groups(a, b, links, np.diff(of_group, append=-1) != 0, digits)
-                ends = np.concatenate([[0], np.cumsum(np.bincount(of_group, size, len(n_a)).astype(np.int64))])
-                texts = pa.LargeStringArray.from_buffers(len(n_a), pa.py_buffer(ends), pa.py_buffer(written))
-                sums = np.zeros(len(n_a), np.int64)
-                np.add.at(sums, of_link, count)
+                ends = np.concatenate([[0], np.cumsum(np.bincount(of_group, size, n).astype(np.int64))])
+                texts = pa.LargeStringArray.from_buffers(n, pa.py_buffer(ends), pa.py_buffer(written))
+                count, sums = identity.value[a[plain_a]], np.zeros(n, np.int64)
+                np.add.at(sums, text[plain_a], count)
+                top = count == best.value[both.same[a[plain_a]]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][row].values, pa.array(n_a), pa.array(n_b), _per_text(of_group, len(n_a)), _per_text(of_link, len(n_a)),
-                     _per_text(of_link[count == best.value[right]], len(n_a)), pa.array(sums), texts.cast(pa.string())],
-                    names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
+                    [pa.array(np.full(n, batch["slice"][row].as_py())), pa.array(np.arange(n, dtype=np.int32)), batch["doc_id"][row].values,
+                     pa.array(n_a), pa.array(n_b), _per_text(of_group, n), _per_text(text[links.a], n),
+                     _per_text(text[plain_a][top], n), pa.array(sums), texts.cast(pa.string())],
+                    names=["slice", "text", "doc_id", "n_a", "n_b", "n_groups", "n_links", "plain_best", "plain_sum", "groups"],
                 )
 
     return run
@@ -289,13 +316,14 @@ def _vector(rows: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, out_dir: str | None = None) -> DataFrame:
+def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, out_dir: str | None = None, digest: bool = False) -> DataFrame:
     """Align the tokens of a byte-level BPE tokenizer (a) with those of a SentencePiece model (b).
 
     ``docs`` has ``doc_id`` (a number) and ``text``. Both encode a space and the text, and take special
     tokens' strings as plain text. Returns per row ``doc_id``, ``n_a``, ``n_b``, ``n_groups``,
     ``n_links``, ``n_best`` (links whose id pair is, in the whole corpus, the most frequent one of its b id),
-    ``count_sum`` (the corpus-wide counts of the links' pairs) and ``groups`` (``a1,a2|b1;a3|b2,b3``).
+    ``count_sum`` (the corpus-wide counts of the links' pairs) and ``groups`` (``a1,a2|b1;a3|b2,b3``). With
+    ``digest``, that string's SHA-256 takes its place, which keeps the long strings out of the last shuffle.
     Intermediate tables go to ``out_dir``, or to the shared checkpoint folder.
     """
     spark, paths = docs.sparkSession, (bpe_path, piece_path)
@@ -304,25 +332,40 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, out_dir: str |
     encoded = store.write(
         docs.mapInArrow(
             _encoded(paths),
-            "slice long, doc_id array<long>, n_a array<int>, n_b array<int>, a array<int>, b array<int>, "
-            "same array<int>, met array<long>, pairs array<long>, times array<long>",
+            "slice long, doc_id array<long>, n_a array<int>, n_b array<int>, a array<int>, b array<int>, plain_a binary, plain_b binary, "
+            "same array<int>, met array<long>, others array<struct<pair:long,texts:array<int>,times:array<int>>>",
         ),
         "encoded",
     )
     identity = encoded.select("same", "met").mapInArrow(_identity_counts(paths), "pair long, n long")
-    other = encoded.select("slice", F.explode(F.arrays_zip("pairs", "times")).alias("x")).select("slice", F.col("x.pairs").alias("pair"), F.col("x.times").alias("n"))
+    other = encoded.select("slice", F.explode("others").alias("x")).select("slice", "x.*")
+    met = F.aggregate("times", F.lit(0).cast("long"), lambda n, t: n + t)
     counts = store.write(
-        identity.select("pair", "n", F.lit(True).alias("same")).union(other.select("pair", "n", F.lit(False)))
-        .groupBy("pair").agg(F.sum("n").alias("n"), F.max("same").alias("same")),
+        identity.select("pair", "n", F.lit(True).alias("plain")).union(other.select("pair", met.alias("n"), F.lit(False)))
+        .groupBy("pair").agg(F.sum("n").alias("n"), F.max("plain").alias("plain")),
         "counts",
     )
     both = encoders(*paths)
     first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
-    exact = _vector(counts.where("same").select(first, "n"), len(both.a.length))
-    best = _vector(counts.groupBy(second.alias("id")).agg(F.max("n")), len(both.b.length))
-    known = other.select("slice", "pair").join(counts.select("pair", "n"), "pair").groupBy("slice").agg(F.collect_list(F.struct("pair", "n")).alias("known"))
+    best = counts.groupBy(second.alias("b")).agg(F.max("n").alias("most"))
+    exact, highest = _vector(counts.where("plain").select(first, "n"), len(both.a.length)), _vector(best, len(both.b.length))
+
+    # one row for each entry of the second vocabulary, whatever the corpus
+    known = counts.withColumn("b", second).join(F.broadcast(best), "b").select("pair", "n", (F.col("n") == F.col("most")).alias("top"))
+    sums = (
+        other.join(known, "pair").select("slice", "n", "top", F.explode(F.arrays_zip("texts", "times")).alias("x"))
+        .groupBy("slice", F.col("x.texts").alias("text"))
+        .agg(F.sum(F.when(F.col("top"), F.col("x.times")).otherwise(0)).alias("other_best"), F.sum(F.col("n") * F.col("x.times")).alias("other_sum"))
+    )
     broadcast = spark.sparkContext.broadcast
-    return encoded.select("slice", "doc_id", "n_a", "n_b", "a", "b").join(known, "slice", "left").mapInArrow(
-        _scored(paths, broadcast(exact), broadcast(best)),
-        "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string",
+    texts = encoded.select("slice", "doc_id", "n_a", "n_b", "a", "b", "plain_a", "plain_b").mapInArrow(
+        _scored(paths, broadcast(exact), broadcast(highest)),
+        "slice long, text int, doc_id long, n_a long, n_b long, n_groups long, n_links long, plain_best long, plain_sum long, groups string",
+    )
+    if digest:
+        texts = texts.withColumn("groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
+    return texts.join(sums, ["slice", "text"], "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        (F.col("plain_best") + F.coalesce("other_best", F.lit(0))).alias("n_best"),
+        (F.col("plain_sum") + F.coalesce("other_sum", F.lit(0))).alias("count_sum"), "groups",
     )
