@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from relkit.functions.rows import first_rows
 
 
+# Blocks of rows whose running offsets one task computes.
+BLOCKS_AT_ONCE = 1024
+
+
 def _true(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
@@ -106,7 +110,7 @@ def number_rows(
 
     ``order_by`` must be unique per row. Rows are cut into blocks that
     follow the order; block sizes are counted with one small aggregate,
-    turned into running offsets over the (short) block list, and rows are
+    turned into running offsets, and rows are
     numbered within their block, so no task sees more than one block. By
     default the first order column (an integer) is cut into ranges of
     equal width, about ``target_blocks`` of them and none wider than
@@ -129,9 +133,13 @@ def number_rows(
     start = start if isinstance(start, Column) else F.lit(start)
     blocked = df.withColumn("_blk", block.cast("long"))
     sizes = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_blk",
-        (F.sum("_n").over(Window.orderBy("_blk")) - F.col("_n")).alias("_off"),
+    # running offsets in two levels, so that no task sees the whole block list
+    sizes = sizes.withColumn("_top", F.floor(F.col("_blk") / BLOCKS_AT_ONCE))
+    tops = sizes.groupBy("_top").agg(F.sum("_n").alias("_all"))
+    tops = tops.select("_top", (F.sum("_all").over(Window.orderBy("_top")) - F.col("_all")).alias("_before"))
+    running = F.sum("_n").over(Window.partitionBy("_top").orderBy("_blk"))
+    offsets = sizes.withColumn("_run", running).join(tops, "_top").select(
+        "_blk", (F.col("_before") + F.col("_run") - F.col("_n")).alias("_off")
     )
     in_block = Window.partitionBy("_blk").orderBy(*order_by)
     return (

@@ -19,7 +19,7 @@ from relkit.operators.mutations import (
     update_where,
 )
 from relkit.plans.common import BLUE, NAMED_PROJECT, RED, first_of, shipment_rows
-from relkit.plans.loading import load_supply
+from relkit.plans.loading import SupplyLoad, load_supply
 from relkit.sources.reader import read_table
 from relkit.sources.snapshots import SnapshotStore
 
@@ -63,7 +63,7 @@ def repoint_shipments(
     old: str = "S4",
     new: str = "S3",
     pno: str = "P6",
-    jno: str = "J1",
+    jno: str = "J4",
 ) -> DataFrame:
     """Move matching shipments from one supplier to another, only if the new one exists.
 
@@ -81,7 +81,7 @@ def repoint_shipments(
 
 
 REPOINT_SHIPMENTS_SQL = (
-    "SELECT load_seq, id, CASE WHEN sno = 'S4' AND pno = 'P6' AND jno = 'J1' "
+    "SELECT load_seq, id, CASE WHEN sno = 'S4' AND pno = 'P6' AND jno = 'J4' "
     "AND EXISTS (SELECT 1 FROM table_s WHERE sno = 'S3') THEN 'S3' ELSE sno END AS sno, "
     "pno, jno, qty, recorded_at FROM (SELECT DISTINCT * FROM table_spj)"
 )
@@ -169,11 +169,11 @@ def materialize_project_counters(spark: SparkSession, base_dir: str, out_dir: st
 
 
 # The shipments the change script moves: (from sno, to sno, pno, jno).
-MOVE = ("S4", "S3", "P6", "J1")
+MOVE = ("S4", "S3", "P6", "J4")
 # The supplier whose shipments and row the change script deletes.
 DELETED_SUPPLIER = "S2"
 # The row the change script tries to insert last: (sno, pno, jno, qty).
-LATE_INSERT = ("S2", "P4", "J2", 200)
+LATE_INSERT = ("S2", "P4", "J6", 200)
 
 
 def apply_changes(
@@ -183,21 +183,22 @@ def apply_changes(
     move: tuple[str, str, str, str] = MOVE,
     deleted: str = DELETED_SUPPLIER,
     late_insert: tuple[str, str, str, int] = LATE_INSERT,
+    load: SupplyLoad | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Run the change script on freshly loaded tables; return (shipments, rejected inserts).
+    """Run the change script on ``load``, or on freshly loaded tables; return (shipments, rejected inserts).
 
     1. red parts become blue;
     2. shipments (from sno, pno, jno) of ``move`` go to its target supplier
-       if that supplier is kept (by default S4's (P6, J1) shipments go to S3);
+       if that supplier is kept (by default S4's (P6, J4) shipments go to S3);
     3. the ``deleted`` supplier's shipments are deleted, then the supplier;
     4. ``late_insert`` is inserted with the next id (above every id issued
        so far) if its three keys are kept at that point, else it is reported
-       as rejected (by default (S2, P4, J2, 200), refused since S2 is gone).
+       as rejected (by default (S2, P4, J6, 200), refused since S2 is gone).
 
     Steps 2-4 on the shipments are one plan over the loaded snapshot, written
     once as ``shipments`` before the ``suppliers`` snapshot without S2.
     """
-    load = load_supply(spark, base_dir, store)
+    load = load or load_supply(spark, base_dir, store)
     suppliers, parts, projects = load.suppliers, load.parts, load.projects
     store.write(recolor(parts).select("pno", "pname", "color", "weight"), "parts_recolored")
 
@@ -217,10 +218,11 @@ def apply_changes(
         .when(F.col("_p").isNull(), F.lit("unknown_pno"))
         .when(F.col("_j").isNull(), F.lit("unknown_jno"))
     )
+    # each table is read for the one key only
     checked = (
-        batch.join(suppliers_next.select("sno", F.lit(1).alias("_s")), "sno", "left")
-        .join(parts.select("pno", F.lit(1).alias("_p")), "pno", "left")
-        .join(projects.select("jno", F.lit(1).alias("_j")), "jno", "left")
+        batch.join(suppliers_next.where(F.col("sno") == sno).select("sno", F.lit(1).alias("_s")), "sno", "left")
+        .join(parts.where(F.col("pno") == pno).select("pno", F.lit(1).alias("_p")), "pno", "left")
+        .join(projects.where(F.col("jno") == jno).select("jno", F.lit(1).alias("_j")), "jno", "left")
         .withColumn("reason", reason)
     )
     next_id = load.shipments.agg(F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).scalar()
@@ -258,7 +260,7 @@ def _after_changes_sql() -> str:
 
     return (
         f"WITH {_KEPT_KEYS_SQL}, l AS ({SHIPMENTS_WITH_IDS_SQL}) "
-        "SELECT id, CASE WHEN sno = 'S4' AND pno = 'P6' AND jno = 'J1' AND 'S3' IN (SELECT sno FROM s) "
+        "SELECT id, CASE WHEN sno = 'S4' AND pno = 'P6' AND jno = 'J4' AND 'S3' IN (SELECT sno FROM s) "
         "THEN 'S3' ELSE sno END AS sno, pno, jno, qty FROM l WHERE sno <> 'S2'"
     )
 

@@ -58,6 +58,8 @@ SCHOOL_SPECS = {
 }
 
 DIMENSION_KEYS = {"table_s": "sno", "table_p": "pno", "table_j": "jno"}
+# The loaded tables' names; a table comes after those that it refers to.
+TABLE_NAMES = {"table_s": "suppliers", "table_p": "parts", "table_j": "projects", "table_spj": "shipments"}
 
 
 def kept_rows(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -123,7 +125,7 @@ def unknown_keys(feed: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_shipments(
-    spark: SparkSession, base_dir: str, kept: dict[str, DataFrame] | None = None
+    spark: SparkSession, base_dir: str, kept: dict[str, DataFrame] | None = None, store: SnapshotStore | None = None
 ) -> ShipmentCheck:
     """Check each shipment (one per load_seq) against the quantity range and the kept keys.
 
@@ -134,9 +136,10 @@ def check_shipments(
     kept = kept or {t: kept_keys(spark, base_dir, t) for t in DIMENSION_KEYS}
     feed = read_table(spark, base_dir, "table_spj")
     rows = distinct_rows(feed)
-    # Checkpointed (to the shared checkpoint folder) so the three lookups
-    # below read one stored set instead of each re-scanning the feed.
-    unknown = checkpointed(unknown_keys(feed, kept))
+    # Stored (as a table of ``store``, or as a checkpoint) so the three lookups
+    # below read one set instead of each re-scanning the feed.
+    unknown = unknown_keys(feed, kept)
+    unknown = store.write(unknown, "unknown_keys") if store else checkpointed(unknown)
     for key in DIMENSION_KEYS.values():
         bad = unknown.where(F.col("fk") == key).select(F.col("value").alias(f"_{key}"), F.lit(True).alias(f"_bad_{key}"))
         rows = rows.join(bad, rows[key] == bad[f"_{key}"], "left").drop(f"_{key}")
@@ -223,6 +226,11 @@ class SupplyLoad:
     projects: DataFrame
     shipments: DataFrame
     rejected: DataFrame
+    checked: DataFrame  # every shipment once, with the reason it fails or null
+
+    @property
+    def dimensions(self) -> dict[str, DataFrame]:
+        return {"table_s": self.suppliers, "table_p": self.parts, "table_j": self.projects}
 
 
 def load_supply(spark: SparkSession, base_dir: str, store: SnapshotStore) -> SupplyLoad:
@@ -235,9 +243,8 @@ def load_supply(spark: SparkSession, base_dir: str, store: SnapshotStore) -> Sup
     rows, ids and rejects are all derived from the stored check,
     and the same input always gives the same tables.
     """
-    names = {"table_s": "suppliers", "table_p": "parts", "table_j": "projects"}
-    kept = {t: store.write(kept_rows(spark, base_dir, t), names[t]) for t in DIMENSION_KEYS}
-    checked = ShipmentCheck(store.write(check_shipments(spark, base_dir, kept).rows, "checked_shipments"))
+    kept = {t: store.write(kept_rows(spark, base_dir, t), TABLE_NAMES[t]) for t in DIMENSION_KEYS}
+    checked = ShipmentCheck(store.write(check_shipments(spark, base_dir, kept, store).rows, "checked_shipments"))
     accepted = accept_shipments(checked)
     loaded = store.write(
         loaded_shipments(accepted).select("load_seq", "id", "sno", "pno", "jno", "qty", "recorded_at"),
@@ -258,7 +265,7 @@ def load_supply(spark: SparkSession, base_dir: str, store: SnapshotStore) -> Sup
             )
         )
     rejected = store.write(_union(rejects), "rejected")
-    return SupplyLoad(kept["table_s"], kept["table_p"], kept["table_j"], loaded, rejected)
+    return SupplyLoad(kept["table_s"], kept["table_p"], kept["table_j"], loaded, rejected, checked.rows)
 
 
 def load_supply_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -376,6 +383,13 @@ def load_school_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
     return out
 
 
+def valid_sql(table: str) -> str:
+    """A table's validity rules as SQL."""
+    spec = SUPPLY_SPECS[table]
+    rules = [f"{c} IS NOT NULL" for c in spec.not_null] + [f"length({c}) <= {n}" for c, n in spec.max_len.items()]
+    return " AND ".join(rules)
+
+
 _KEPT_KEYS_SQL = (
     "s AS (SELECT DISTINCT sno FROM table_s WHERE sname IS NOT NULL AND status IS NOT NULL "
     "AND city IS NOT NULL AND length(sno) <= 10 AND length(sname) <= 20 AND length(city) <= 20), "

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -61,12 +62,26 @@ class SnapshotStore:
         base = root.rstrip("/") if root else f"{shared_dir(spark)}/relkit"
         self.path = f"{base}/{job}/{uuid.uuid4().hex}"
         self.written: dict[str, str] = {}
+        self.declared: dict[str, StructType] = {}
 
     def location(self, table: str) -> str:
         if not table or any(part in ("", ".", "..") for part in table.split("/")):
             raise ValueError(f"{table!r} is not a table name inside the run's folder")
         return f"{self.path}/{table}"
 
+    def declare(self, table: str, schema: str) -> bool:
+        """Create an empty table with ``schema``, which the next ``write`` fills.
+
+        A table that this object holds already is left as it is; returns whether a new one was created.
+        """
+        path = self.location(table)
+        if table in self.written:
+            return False
+        empty = self.spark.createDataFrame([], schema)
+        empty.write.mode("errorifexists").parquet(path)
+        self.written[table], self.declared[table] = path, empty.schema
+        return True
+
     def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new snapshot and return a DataFrame reading it back.
 
@@ -74,7 +89,10 @@ class SnapshotStore:
         rather than recomputing the plan that produced them.
         """
         path = self.location(table)
-        writer = df.write.mode("errorifexists")
+        declared = self.declared.pop(table, None)
+        if declared and [(f.name, f.dataType) for f in df.schema] != [(f.name, f.dataType) for f in declared]:
+            raise ValueError(f"{table} is declared as {declared.simpleString()}, not {df.schema.simpleString()}")
+        writer = df.write.mode("append" if declared else "errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -94,6 +112,7 @@ class SnapshotStore:
         if self.written.get(table) != path:
             return False
         del self.written[table]
+        self.declared.pop(table, None)
         # asked through Hadoop, since the folder may be on storage that only Spark reaches
         where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
