@@ -19,10 +19,11 @@ share. No linked pair is lost, whatever the sizes.
 Groups that share a word are not joined with the texts pair by pair:
 
 1. Equal sets count as one node; copies cost one row per task.
-2. Within a group, dense parity sketches of the whole sets leave the pairs that may link.
-3. Each of these pairs is compared exactly, once. Pairs that hang together are dealt to tasks in
-   blocks, so that a set is moved once for a block and not once for a pair. Linked nodes form
-   components.
+2. Within a group, dense parity sketches of the whole sets leave the pairs that may link. Of these
+   pairs, only as many leave the task as hold the same nodes together (a spanning forest).
+3. Nodes that hang together are dealt to tasks in blocks, with their sets. There each pair is
+   compared once, by dense sketches and then exactly. A task returns the number of links of each
+   node and a spanning forest of the links, never a row for each pair.
 
 Defined cases: null or wordless texts have an empty set and link with nothing, a text
 shorter than a shingle is one shingle, repeated rows link, and rows with a null id take
@@ -31,7 +32,7 @@ part but are nobody's representative while another id is in the group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,10 @@ GROUP_BYTES = 24_000_000
 BLOCK = 1024
 #: Shingles of the sets on either side of a block of exact comparisons, about.
 SIDE_SHINGLES = 1_000_000
+#: Pairs that are compared at a time.
+PAIRS = 1 << 15
+#: Bytes of the bit sets that a block's exact comparisons may use; without them they take longer.
+BITS_BYTES = 100_000_000
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int):
@@ -174,77 +179,135 @@ def _wanted_sets(size: int, bitmap):
     return run
 
 
-def _exact(similarity: int):
-    """Of each set's pairs with ``others``, those whose shingle sets are similar enough."""
+def near_pairs(n: np.ndarray, dense: list[bytes], similarity: int, side: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of sets whose sizes ``n`` and dense sketches allow a link; with ``side``, those between sides only."""
+    sketches = [np.frombuffer(x, np.uint8) for x in dense]
+    length = np.array([len(x) for x in sketches])
+    for bits in np.unique(length):
+        # sketches of twice the length fold onto the shorter ones
+        own, other = np.flatnonzero(length == bits), np.flatnonzero((length == bits) | (length == 2 * bits))
+        fold = np.stack([sketches[i] if length[i] == bits else sketches[i][:bits] ^ sketches[i][bits:] for i in other]).view(np.uint64)
+        mine = np.stack([sketches[i] for i in own]).view(np.uint64)
+        for a in range(0, len(own), BLOCK):
+            for b in range(0, len(other), BLOCK):
+                i, j = own[a : a + BLOCK, None], other[None, b : b + BLOCK]
+                low, high = np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
+                use = (100 * low >= similarity * high) & ((i < j) | (length[j] > bits))
+                if side is not None:
+                    use &= side[i] != side[j]
+                r, c = np.nonzero(use)
+                for s in range(0, len(r), PAIRS):
+                    x, y = a + r[s : s + PAIRS], b + c[s : s + PAIRS]
+                    apart = np.bitwise_count(mine[x] ^ fold[y]).sum(axis=1, dtype=np.int64)
+                    near = (100 + similarity) * apart <= (100 - similarity) * (n[own[x]] + n[other[y]])
+                    yield own[x[near]], other[y[near]]
+
+
+def spanning_forest(links: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of the links between ``size`` nodes, at most ``size - 1`` that connect the same nodes."""
+    label = np.arange(size)
+    for x, y in links:
+        while True:
+            a, b = label[x], label[y]
+            differ = a != b
+            if not differ.any():
+                break
+            x, y, a, b = x[differ], y[differ], a[differ], b[differ]
+            high, one = np.unique(np.maximum(a, b), return_index=True)
+            yield x[one], y[one]
+            parent = np.arange(size)
+            parent[high] = np.minimum(a, b)[one]
+            while np.any(parent[parent] != parent):
+                parent = parent[parent]
+            label = parent[label]
 
-    def run(table: pa.Table) -> pa.Table:
+
+def _candidates(similarity: int):
+    """Pairs of one group that connect all nodes whose dense sketches allow a link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
         node = table["node"].to_numpy()
-        sets = dict(zip(node.tolist(), (np.frombuffer(x.as_buffer(), np.uint64) for x in table["items"]), strict=True))
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for one, others in zip(node.tolist(), table["others"], strict=True):
-            others = others.values.to_numpy()
-            if not len(others):
-                continue
-            items, found = sets[one], [sets[x] for x in others.tolist()]
-            sizes, every = np.array([len(x) for x in found]), np.concatenate(found)
-            at = np.minimum(np.searchsorted(items, every), len(items) - 1)
-            both = np.add.reduceat(items[at] == every, np.cumsum(sizes) - sizes, dtype=np.int64)
-            linked = others[100 * both >= similarity * (len(items) + sizes - both)]
-            a.append(np.full(len(linked), one))
-            b.append(linked)
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+        pairs = near_pairs(table["n"].to_numpy(), table["dense"].to_pylist(), similarity)
+        for x, y in spanning_forest(pairs, len(node)):
+            yield pa.RecordBatch.from_arrays([pa.array(node[x]), pa.array(node[y])], names=["a", "b"])
 
     return run
 
 
-def _links(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, size: int, similarity: int) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes that pass the exact comparison.
+class Overlaps:
+    """Sizes of the intersections of any pairs of some sets."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sets = sets
+        items, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        number = np.cumsum(times > 1) - 1  # items of a single set are in no intersection
+        words = int(number[-1]) // 64 + 1
+        self.bits = None
+        if len(sets) * words * 8 <= BITS_BYTES:
+            row, shared = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), times[place] > 1
+            row, at = row[shared], number[place[shared]]
+            self.bits = np.zeros((len(sets), words), np.uint64)
+            np.bitwise_or.at(self.bits, (row, at >> 6), np.uint64(1) << (at & 63).astype(np.uint64))
+
+    def of(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        if self.bits is None:
+            return np.array([len(np.intersect1d(self.sets[i], self.sets[j], True)) for i, j in zip(x.tolist(), y.tolist(), strict=True)], np.int64)
+        step = max(1, (1 << 20) // self.bits.shape[1])
+        parts = [np.bitwise_count(self.bits[x[a : a + step]] & self.bits[y[a : a + step]]).sum(axis=1, dtype=np.int64) for a in range(0, len(x), step)]
+        return np.concatenate([np.empty(0, np.int64), *parts])
+
+
+def _linked(similarity: int):
+    """Compare the sets of each block: links per node, and pairs that connect all linked nodes."""
+
+    def compared(block: pa.Table) -> Iterator[pa.Table]:
+        node, copies, side = (block[c].to_numpy() for c in ("node", "copies", "side"))
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["items"]]
+        n, overlaps, linked = np.array([len(s) for s in sets]), Overlaps(sets), np.zeros(len(sets), np.int64)
+
+        def links():
+            for x, y in near_pairs(n, [dense_sketch(s) for s in sets], similarity, side if block["cross"][0].as_py() else None):
+                both = overlaps.of(x, y)
+                use = 100 * both >= similarity * (n[x] + n[y] - both)
+                x, y = x[use], y[use]
+                np.add.at(linked, x, copies[y])
+                np.add.at(linked, y, copies[x])
+                yield x, y
+
+        for x, y in spanning_forest(links(), len(sets)):
+            yield pa.table({"node": node[x], "other": node[y], "linked": np.zeros(len(x), np.int64)})
+        some = linked > 0
+        yield pa.table({"node": node[some], "other": pa.nulls(int(some.sum()), pa.int64()), "linked": linked[some]})
 
-    Reads the texts again for the sets of these nodes, so that no other set is ever moved.
-    """
-    labels = connected_components(pairs).join(sketches.select("node", "n"), "node")
-    sides = labels.groupBy("component").agg(F.sum("n").alias("n")).select(
-        "component", "n", F.floor(F.col("n") / SIDE_SHINGLES + 1).alias("sides")
-    )
-    parts = int((sides.agg(F.sum(F.col("n") * F.col("sides"))).first()[0] or 0) / SIDE_SHINGLES) + 1
-    placed = labels.join(sides.drop("n"), "component").select(F.col("node").alias("a"), "component", "sides")
-    x, y = F.pmod("a", "sides"), F.pmod("b", "sides")
-    part = F.pmod(F.xxhash64("component", F.least(x, y), F.greatest(x, y)), F.lit(parts))
-    dealt = pairs.join(placed, "a").select(part.alias("part"), "a", "b")
-    ends = dealt.select("part", F.col("a").alias("node"), F.col("b").alias("other")).union(
-        dealt.select("part", "b", F.lit(None).cast("long"))
-    ).groupBy("part", "node").agg(F.collect_list("other").alias("others"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(labels.select("node")))
-    sets = docs.mapInArrow(_wanted_sets(size, bitmap), "node long, items binary").groupBy("node").agg(F.first("items").alias("items"))
-    return ends.join(sets, "node").groupBy("part").applyInArrow(_exact(similarity), "a long, b long")
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("component", "ascending"), ("block", "ascending")])
+        component, block = table["component"].to_numpy(), table["block"].to_numpy()
+        cuts = np.flatnonzero((np.diff(component, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0)).tolist()
+        return pa.concat_tables([x for a, b in zip(cuts, [*cuts[1:], len(table)], strict=True) for x in compared(table.slice(a, b - a))])
 
+    return run
 
-def _candidates(similarity: int):
-    """Pairs of one group whose dense sketches allow a link."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by("node")
-        node, n = table["node"].to_numpy(), table["n"].to_numpy()
-        dense = [np.frombuffer(x, np.uint8) for x in table["dense"].to_pylist()]
-        length = np.array([len(x) for x in dense])
-        for bits in np.unique(length):
-            # sketches of twice the length fold onto the shorter ones
-            own, other = np.flatnonzero(length == bits), np.flatnonzero((length == bits) | (length == 2 * bits))
-            fold = np.stack([dense[i] if len(dense[i]) == bits else dense[i][:bits] ^ dense[i][bits:] for i in other]).view(np.uint64)
-            mine = np.stack([dense[i] for i in own]).view(np.uint64)
-            for a in range(0, len(own), BLOCK):
-                for b in range(0, len(other), BLOCK):
-                    i, j = own[a : a + BLOCK, None], other[None, b : b + BLOCK]
-                    low, high = np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
-                    r, c = np.nonzero((100 * low >= similarity * high) & ((i < j) | (length[j] > bits)))
-                    for s in range(0, len(r), 1 << 16):
-                        x, y = a + r[s : s + (1 << 16)], b + c[s : s + (1 << 16)]
-                        apart = np.bitwise_count(mine[x] ^ fold[y]).sum(axis=1, dtype=np.int64)
-                        near = (100 + similarity) * apart <= (100 - similarity) * (n[own[x]] + n[other[y]])
-                        ends = np.sort(np.stack([own[x[near]], other[y[near]]]), axis=0)
-                        yield pa.RecordBatch.from_arrays([pa.array(node[ends[0]]), pa.array(node[ends[1]])], names=["a", "b"])
+def _links(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, size: int, similarity: int) -> DataFrame:
+    """``node, other, linked``: links that connect the same nodes as all do, and per node a number of linked rows.
 
-    return run
+    ``pairs(a, b)`` connect all nodes that may link, and ``nodes`` has their sizes ``n`` and
+    ``copies``. The nodes of a component are split into sides of about ``SIDE_SHINGLES`` shingles, and each
+    pair of sides is a block. The texts are read again for the sets, so that no other set is ever moved.
+    """
+    labels = connected_components(pairs).join(nodes, "node")
+    sides = labels.groupBy("component").agg(F.sum("n").alias("all")).select(
+        "component", "all", F.floor(F.col("all") / SIDE_SHINGLES + 1).alias("sides")
+    )
+    parts = int((sides.agg(F.sum(F.col("all") * F.col("sides"))).first()[0] or 0) / SIDE_SHINGLES) + 1
+    placed = labels.join(sides, "component").select("component", "node", "copies", "sides", F.pmod("node", "sides").alias("side"))
+    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))
+    block = F.least("side", "with") * F.col("sides") + F.greatest("side", "with")
+    placed = placed.select(F.pmod(F.xxhash64("component", block), F.lit(parts)).alias("part"), "component", block.alias("block"), (F.col("side") != F.col("with")).alias("cross"), "side", "node", "copies")
+    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(labels.select("node")))
+    sets = docs.mapInArrow(_wanted_sets(size, bitmap), "node long, items binary").groupBy("node").agg(F.first("items").alias("items"))
+    return placed.join(sets, "node").groupBy("part").applyInArrow(_linked(similarity), "node long, other long, linked long")
 
 
 def near_duplicate_groups(
@@ -271,15 +334,16 @@ def near_duplicate_groups(
 
     candidates = members.join(sketches, "node").groupBy("members").applyInArrow(_candidates(similarity), "a long, b long")
     pairs = store.write(candidates.distinct(), "pairs")
-    links = store.write(_links(docs, pairs, sketches, size, similarity), "links")
-    labels = connected_components(links)
-
-    nodes = named.dropna(subset=["node"]).groupBy("node").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("copies"))
+    store.drop("members")
+    nodes = named.dropna(subset=["node"]).groupBy("node").agg(
+        F.min("doc_id").alias("smallest"), F.count("*").alias("copies"), F.first("n_shingles").alias("n")
+    )
+    links = store.write(_links(docs, pairs, nodes.select("node", "n", "copies"), size, similarity), "links")
+    store.drop("pairs")
+    labels = connected_components(links.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")))
     joined = nodes.join(labels, "node")
     heads = joined.groupBy("component").agg(F.min("smallest").alias("head"))
-    ends = links.union(links.select("b", "a")).toDF("node", "other")
-    copies = nodes.select(F.col("node").alias("other"), F.col("copies").alias("linked"))
-    degree = ends.join(copies, "other").groupBy("node").agg(F.sum("linked").alias("linked"))
+    degree = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     placed = (
         nodes.join(labels, "node", "left").join(heads, "component", "left").join(degree, "node", "left")
         .select("node", F.coalesce("head", "smallest").alias("component_id"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
