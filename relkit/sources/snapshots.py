@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,6 +51,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+_watched: list[list[SnapshotStore]] = []
+
+
+@contextmanager
+def stores_made() -> Iterator[list[SnapshotStore]]:
+    """Collects the stores that are made within the block, so that their tables can be dropped later."""
+    stores: list[SnapshotStore] = []
+    _watched.append(stores)
+    try:
+        yield stores
+    finally:
+        _watched.remove(stores)
+
+
 class SnapshotStore:
     """Writes, reads and drops the table snapshots of one job run.
 
@@ -61,6 +77,8 @@ class SnapshotStore:
         self.spark = spark
         base = root.rstrip("/") if root else f"{shared_dir(spark)}/relkit"
         self.path = f"{base}/{job}/{uuid.uuid4().hex}"
+        for stores in _watched:
+            stores.append(self)
         self.written: dict[str, str] = {}
         self.declared: dict[str, StructType] = {}
 
