@@ -35,8 +35,8 @@ from relkit.llm.textwords import hash_runs, slices, text_bytes
 from relkit.sources.snapshots import SnapshotStore
 
 SPACE = "▁"
-#: Bytes of text that are encoded at a time, to bound a task's memory.
-ENCODED_BYTES = 300_000
+#: Bytes of text that are encoded at a time, and whose tokens are aligned at a time, to bound a task's memory.
+ENCODED_BYTES, ALIGNED_BYTES = 300_000, 900_000
 
 
 class Entries(NamedTuple):
@@ -207,7 +207,7 @@ def _encoded(paths: tuple[str, str]):
     def run(batches):
         both, number = encoders(*paths), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=ALIGNED_BYTES):
                 (a, n_a), (b, n_b) = both.encode(part)
                 links = link(both.a.length[a], both.b.length[b])
                 exact = links.sole & (both.same[a[links.a]] == b[links.b])
@@ -278,6 +278,7 @@ def _scored(paths: tuple[str, str], identity, best):
 
     def run(batches):
         both = encoders(*paths)
+        both.bpe.forget()  # nothing is left to encode
         most = max(len(both.a.length), len(both.b.length))
         digits = np.array([str(i).encode() for i in range(most)]).view(np.uint8).reshape(most, -1)
         for batch in batches:
