@@ -8,6 +8,7 @@ whole tables and derives compact columns (counts, digests) from its output.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,9 +97,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data and secrets replaced.
 
-    The key comes from the session's ``spark.relkit.surrogate.key``.
+    The key comes from the session's ``spark.relkit.surrogate.key``. Without one, each run draws its own,
+    so surrogates then differ between runs and nobody can test guesses against them.
     """
-    key = spark.conf.get("spark.relkit.surrogate.key", "relkit")
+    key = spark.conf.get("spark.relkit.surrogate.key", None) or secrets.token_hex(16)
     return replace_personal_data(read(spark, tables_dir, "documents"), key)
 
 

@@ -33,7 +33,7 @@ TITLES = {
 }
 TITLE = r"(?<!\p{L})(?:" + "|".join(sorted(sum(TITLES.values(), []), key=len, reverse=True)) + r")\.? "
 ASSIGNMENT = r"(?<!\p{L})(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?"
-EMAIL = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}"
+EMAIL = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[\p{L}\d-][\p{L}\d.-]*\.\p{L}{2,}"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
