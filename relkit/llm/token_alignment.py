@@ -37,6 +37,8 @@ from relkit.sources.snapshots import SnapshotStore
 SPACE = "▁"
 #: Bytes of text that are encoded at a time, and whose tokens are aligned at a time, to bound a task's memory.
 ENCODED_BYTES, ALIGNED_BYTES = 300_000, 900_000
+#: Distinct pieces whose ids a worker remembers, about.
+REMEMBERED = 500_000
 
 
 class Entries(NamedTuple):
@@ -148,6 +150,8 @@ class Encoders:
             fits[np.repeat(np.arange(len(n)), size * fits)[wrong]] = False
             good &= fits
             sides.append((ids, n, text))
+        if len(self.bpe.slots) > REMEMBERED:
+            self.bpe.forget()
         return [(ids[good[text]], n * good) for ids, n, text in sides]
 
 
