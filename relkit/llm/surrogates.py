@@ -1,14 +1,14 @@
 """Personal data and secrets in texts, replaced by surrogates of the same type.
 
-Detected are e-mail addresses, IPv4 addresses, phone, card and social security numbers,
-access keys, passwords and tokens, and names after a title. A surrogate depends on a key, the
+Detected are e-mail, IPv4 and IPv6 addresses, phone, card, bank account (IBAN) and social security
+numbers, access keys, passwords and tokens, and names after a title. A surrogate depends on a key, the
 entity's kind and its canonical value (case and separators aside) only:
 
 * **Coreference**: one entity gets one surrogate in every document and every spelling;
   the surrogate takes on the spelling's separators and case.
 * **Type**: digits stay digits and letters letters of their script (Latin ones for scripts not
-  listed here); a card number passes its check digit, addresses are valid, names follow the
-  title's gender, e-mail goes to a reserved domain. Values of symbols alone become letters.
+  listed here); card and account numbers pass their check digits, addresses are valid, names follow
+  the title's gender, e-mail and IPv6 go to reserved ranges. Values of symbols alone become letters.
 * **Distinctness**: the surrogates of all entities are compared with each other and with all
   originals. One that collides is derived anew with a higher attempt number, until none does.
   Names, e-mail addresses, secrets and phone numbers grow with that number, so they never run out.
@@ -17,7 +17,9 @@ Only DataFrame operations are used. A text is split at its entities, so nothing
 changes and no surrogate is replaced again. Texts without entities are never shuffled; texts
 with some are joined to their own surrogates by a hash of the text.
 
-Defined cases: a null text stays null, repeated rows and null ids get results like others.
+Defined cases: a null text stays null, repeated rows and null ids get results like others. A first
+name after a title without gender has a surrogate of its own. Han and kana names end after four
+characters, as no space ends them.
 """
 
 from __future__ import annotations
@@ -30,8 +32,13 @@ from relkit.sources.snapshots import SnapshotStore, checkpointed
 TITLES = {
     "m": ["Mr", "Mister", "Herr", "Monsieur", "Señor", "Господин"],
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"],
+    "any": ["Dr", "Doctor", "Prof", "Professor", "Доктор"],
 }
-TITLE = r"(?<!\p{L})(?:" + "|".join(sorted(sum(TITLES.values(), []), key=len, reverse=True)) + r")\.? "
+#: In capitals, these need their full stop: "MS. LI" is a person, "MS Office" is not.
+ABBREVIATED = ["Mr", "Mrs", "Ms", "Dr", "Prof"]
+ALL_TITLES = sum(TITLES.values(), [])
+CAPITALS = [t.upper() for t in ALL_TITLES if t not in ABBREVIATED]
+TITLE = r"(?<!\p{L})(?:(?:" + "|".join(ALL_TITLES + CAPITALS) + r")\.? |(?:" + "|".join(t.upper() for t in ABBREVIATED) + r")\. )"
 ASSIGNMENT = r"(?<!\p{L})(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?"
 EMAIL = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[\p{L}\d-][\p{L}\d.-]*\.\p{L}{2,}"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
@@ -39,13 +46,20 @@ SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{4}(?!\d)|\+\d{8,15}(?!\d)"
 SECRET = r"(?<![\p{L}\d])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?![\p{L}\d])"
-NAME = TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
+IPV6 = r"(?<![\p{L}\d:.])(?=[0-9A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\d:])"
+IBAN = r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])"
+#: One part of a name: capitalised, or in a script without capitals.
+PART = r"(?:\p{Lu}[\p{L}\p{M}'-]+|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]{1,4}|(?![\p{IsHan}\p{IsHiragana}\p{IsKatakana}])\p{Lo}[\p{L}\p{M}'-]*)"
+NAME = TITLE + PART + "(?: " + PART + ")?"
 #: All entities; where two could start at one place, the first listed wins.
-ENTITY = "|".join([ASSIGNMENT + r"[^\s\"']{6,}", EMAIL, IP, SSN, CARD, PHONE, SECRET, NAME])
+ENTITY = "|".join([ASSIGNMENT + r"[^\s\"']{6,}", EMAIL, IBAN, IPV6, IP, SSN, CARD, PHONE, SECRET, NAME])
+
+#: Kinds of entities that are parts of names.
+PERSON = ("m", "f", "any", "last")
 
 SYLLABLES = {
-    "latin": ("bdfgklmnprstv", "aeiou", {"m": "ad el in or us".split(), "f": "a ea ina ora elle".split(), "last": "berg er man sen ton well".split()}),
-    "cyrillic": ("бвгдклмнпрст", "аеиоу", {"m": "ан ей ин ор ил".split(), "f": "а ина ора ия ея".split(), "last": "енко ов ский ук".split()}),
+    "latin": ("bdfgklmnprstv", "aeiou", {"m": "ad el in or us".split(), "f": "a ea ina ora elle".split(), "any": "e i is".split(), "last": "berg er man sen ton well".split()}),
+    "cyrillic": ("бвгдклмнпрст", "аеиоу", {"m": "ан ей ин ор ил".split(), "f": "а ина ора ия ея".split(), "any": "и е".split(), "last": "енко ов ский ук".split()}),
 }
 
 #: Letters that stand in for those of a script; the last entry serves all others.
@@ -70,13 +84,16 @@ def entity_parts(match: Column) -> Column:
 
     title = F.regexp_extract(match, "^" + TITLE, 0)
     names = F.split(F.substr(match, F.length(title) + 1), " ")
-    man = F.regexp_replace(title, r"\.? $", "").isin(TITLES["m"])
+    bare = F.upper(F.regexp_replace(title, r"\.? $", ""))
+    gender = F.lit("any")
+    for name in ("m", "f"):
+        gender = F.when(bare.isin([t.upper() for t in TITLES[name]]), F.lit(name)).otherwise(gender)
     last = part(F.when(F.size(names) > 1, F.lit(" ")).otherwise(title), F.lit("last"), F.element_at(names, -1))
-    first = part(title, F.when(man, F.lit("m")).otherwise(F.lit("f")), F.element_at(names, 1))
+    first = part(title, gender, F.element_at(names, 1))
     prefix = F.regexp_extract(match, "^" + ASSIGNMENT, 0)
     rest = F.substr(match, F.length(prefix) + 1)
     kind = F.lit("secret")
-    for name, pattern in (("phone", PHONE), ("card", CARD), ("ssn", SSN), ("ip", IP), ("email", EMAIL)):
+    for name, pattern in (("phone", PHONE), ("card", CARD), ("ssn", SSN), ("ip", IP), ("ipv6", IPV6), ("iban", IBAN), ("email", EMAIL)):
         kind = F.when((prefix == "") & match.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(kind)
     return F.when(title == "", F.array(part(prefix, kind, rest))).when(F.size(names) > 1, F.array(first, last)).otherwise(F.array(last))
 
@@ -84,7 +101,10 @@ def entity_parts(match: Column) -> Column:
 def canonical(kind: Column, value: Column) -> Column:
     """The value without what its spellings may vary in."""
     digits = F.regexp_replace(value, r"[^\d]", "")
-    return F.when(kind.isin("phone", "card", "ssn"), digits).when(kind == "secret", value).otherwise(F.lower(value))
+    return (
+        F.when(kind.isin("phone", "card", "ssn"), digits).when(kind == "secret", value)
+        .when(kind == "iban", F.replace(value, F.lit(" "), F.lit(""))).otherwise(F.lower(value))
+    )
 
 
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
@@ -112,8 +132,10 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         readable = F.when(text.rlike(r"[\p{L}\p{Nd}]"), text).otherwise(F.repeat(F.lit("x"), F.length(text)))
         return F.array_join(F.transform(F.split(readable, ""), letter), "")
 
-    fixed = F.when(value.startswith("AKIA"), F.lit(4)).when(kind.isin("card", "phone"), F.lit(1)).otherwise(F.lit(0))
-    plain = F.concat(F.substr(value, F.lit(1), fixed), F.substr(mapped(value), fixed + 1))
+    fixed = F.when(value.startswith("AKIA"), F.lit(4)).when(kind == "iban", F.lit(2)).when(kind.isin("card", "phone"), F.lit(1)).otherwise(F.lit(0))
+    # names of scripts without syllables here grow by a letter with each attempt
+    source = F.when(kind.isin(*PERSON), F.concat(value, F.repeat(F.substr(value, F.lit(1), F.lit(1)), attempt))).otherwise(value)
+    plain = F.concat(F.substr(value, F.lit(1), fixed), F.substr(mapped(source), fixed + 1))
     n = F.length(plain)
     doubled = F.transform(
         F.split(F.substr(plain, F.lit(1), n - 1), ""),
@@ -121,6 +143,13 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     )
     check = F.pmod(-F.aggregate(doubled, F.lit(0), lambda s, x: s + x), F.lit(10))
     card = F.concat(F.substr(plain, F.lit(1), n - 1), check.cast("string"))
+    country, account = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5))
+    rest = F.aggregate(
+        F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0),
+        lambda r, c: F.when(c.rlike("[A-Z]"), (r * 100 + F.ascii(c) - 55) % 97).otherwise((r * 10 + F.ascii(c) - 48) % 97),
+    )
+    iban = F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+    ipv6 = F.concat_ws(":", F.lit("2001:db8"), *[F.substr(digest, F.lit(4 * i + 1), F.lit(4)) for i in range(6)])
     more = F.substr(digest, F.lit(1), attempt * 6)
     # a format of few digits is left only when several attempts within it have failed
     phone = F.concat(plain, F.substr(F.translate(digest, "abcdef", "012345"), F.lit(1), F.greatest(attempt - 4, F.lit(0))))
@@ -136,10 +165,10 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         return F.concat(_pick(consonants, number(1)), _pick(vowels, number(2)), _pick(consonants, number(3)),
                         F.when(attempt > 0, F.array_join(syllables, "")).otherwise(F.lit("")), ending)
 
-    person = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
+    person = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).when(value.rlike(r"\p{IsLatin}"), name("latin")).otherwise(plain)
     return (
-        F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
-        .when(kind.isin("m", "f", "last"), person).when(kind == "phone", phone)
+        F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "ipv6", ipv6).when(kind == "iban", iban)
+        .when(kind == "card", card).when(kind.isin(*PERSON), person).when(kind == "phone", phone)
         .when(kind == "secret", F.concat(plain, more)).otherwise(plain)
     )
 
@@ -151,9 +180,12 @@ def in_format(kind: Column, value: Column, new: Column) -> Column:
             c.rlike(r"^\d$"), F.substr(new, F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), r"[^\d]", "")), F.lit(1))
         ).otherwise(c)), "")
     shouted = (value == F.upper(value)) & (value != F.lower(value))
-    cased = F.when(kind == "secret", new).when(shouted, F.upper(new)).when(kind.isin("m", "f", "last"), F.initcap(new)).otherwise(new)
+    cased = F.when(kind == "secret", new).when(shouted, F.upper(new)).when(kind.isin(*PERSON), F.initcap(new)).otherwise(new)
     longer = F.substr(new, F.length(F.regexp_replace(value, r"[^\d]", "")) + 1)
-    return F.when(kind.isin("phone", "card", "ssn"), F.concat(digits, longer)).otherwise(cased)
+    spaced = F.array_join(
+        F.transform(F.split(value, ""), lambda c, i: F.when(c == " ", c).otherwise(
+            F.substr(new, F.length(F.replace(F.substr(value, F.lit(1), i + 1), F.lit(" "), F.lit(""))), F.lit(1)))), "")
+    return F.when(kind.isin("phone", "card", "ssn"), F.concat(digits, longer)).when(kind == "iban", spaced).otherwise(cased)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -185,7 +217,7 @@ def replace_personal_data(docs: DataFrame, key: str, out_dir: str | None = None)
     pattern = F.lit(ENTITY)
     # most texts lack every character, title or key that an entity needs, which is cheap to see
     may_have = F.col("text").rlike("[0-9@=:]|AKIA|[a-f]{32}")
-    for title in sum(TITLES.values(), []):
+    for title in ALL_TITLES + [t.upper() for t in ALL_TITLES]:
         may_have = may_have | F.contains("text", F.lit(title))
     has_any = F.coalesce(may_have & F.col("text").rlike(ENTITY), F.lit(False))
     found = store.write(
