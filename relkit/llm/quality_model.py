@@ -174,7 +174,10 @@ def score_quality(
     store = SnapshotStore(docs.sparkSession, "quality", out_dir)
     table = store.write(features(docs, row), "features")
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("double").alias("quality")).dropna().distinct()
-    learned = table.join(known.where(~is_held_out(F.col("doc_id"))), "doc_id")
+    known = store.write(known.where(~is_held_out(F.col("doc_id"))), "labels")
+    # the smallest hashes make the sample; a bound on them leaves few more rows than it takes for the sort
+    bound = -(2**63) + int(min(1, 1.2 * SAMPLE_ROWS / max(1, known.count())) * (2**64 - 1))
+    learned = table.join(known.where(F.xxhash64("doc_id") <= bound), "doc_id")
     sample = learned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).toPandas()
     model = AdditiveModel().fit(sample[FEATURES].to_numpy(float), sample["quality"].to_numpy(float))
 
