@@ -124,6 +124,28 @@ def unknown_keys(feed: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
     return refs.join(keys, ["fk", "value"], "left_anti")
 
 
+def with_reason(rows: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Shipments with the ``reason`` for refusing them (null when accepted).
+
+    ``unknown`` is the stored result of :func:`unknown_keys`. It is usually small, and adaptive
+    execution broadcasts it then, so no shipment is shuffled.
+    """
+    for key in DIMENSION_KEYS.values():
+        bad = unknown.where(F.col("fk") == key).select(F.col("value").alias(f"_{key}"), F.lit(True).alias(f"_bad_{key}"))
+        rows = rows.join(bad, rows[key] == bad[f"_{key}"], "left").drop(f"_{key}")
+
+    def missing(key: str):
+        return F.col(key).isNull() | F.col(f"_bad_{key}").isNotNull()
+
+    reason = (
+        F.when(~F.coalesce(in_uint32("qty"), F.lit(False)), F.lit("qty_out_of_range"))
+        .when(missing("sno"), F.lit("unknown_sno"))
+        .when(missing("pno"), F.lit("unknown_pno"))
+        .when(missing("jno"), F.lit("unknown_jno"))
+    )
+    return rows.withColumn("reason", reason).drop("_bad_sno", "_bad_pno", "_bad_jno")
+
+
 def check_shipments(
     spark: SparkSession, base_dir: str, kept: dict[str, DataFrame] | None = None, store: SnapshotStore | None = None
 ) -> ShipmentCheck:
@@ -140,20 +162,7 @@ def check_shipments(
     # below read one set instead of each re-scanning the feed.
     unknown = unknown_keys(feed, kept)
     unknown = store.write(unknown, "unknown_keys") if store else checkpointed(unknown)
-    for key in DIMENSION_KEYS.values():
-        bad = unknown.where(F.col("fk") == key).select(F.col("value").alias(f"_{key}"), F.lit(True).alias(f"_bad_{key}"))
-        rows = rows.join(bad, rows[key] == bad[f"_{key}"], "left").drop(f"_{key}")
-
-    def missing(key: str):
-        return F.col(key).isNull() | F.col(f"_bad_{key}").isNotNull()
-
-    reason = (
-        F.when(~F.coalesce(in_uint32("qty"), F.lit(False)), F.lit("qty_out_of_range"))
-        .when(missing("sno"), F.lit("unknown_sno"))
-        .when(missing("pno"), F.lit("unknown_pno"))
-        .when(missing("jno"), F.lit("unknown_jno"))
-    )
-    return ShipmentCheck(rows.withColumn("reason", reason).drop("_bad_sno", "_bad_pno", "_bad_jno"))
+    return ShipmentCheck(with_reason(rows, unknown))
 
 
 @dataclass

@@ -4,21 +4,24 @@ Stateful results are kept as *update logs*: each micro-batch appends the new
 full value of every key it changed, tagged with the batch id. The current
 table is the latest row per key. A batch replayed after a failure appends
 the same values again, which the latest-per-key read absorbs, so a restart
-neither loses nor double-counts anything. Checkpoints live under the job's
+neither loses nor double-counts anything. Results that do not replace earlier ones are kept as
+*batch tables*, which count one attempt of each micro-batch. Checkpoints live under the job's
 snapshot folder in the shared checkpoint location.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from relkit.sources.snapshots import SnapshotStore
 
 BATCH = "_batch"
+ATTEMPT = "_attempt"
 
 
 def job_store(spark: SparkSession, job: str, out_dir: str | None) -> SnapshotStore:
@@ -63,6 +66,27 @@ def append_updates(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def append_batch(rows: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append a micro-batch's rows to the batch table at ``path``.
+
+    Each attempt writes under a name of its own and enters it in the table's list of batches last. So an
+    attempt that was stopped never counts, and a batch that is replayed counts once.
+    """
+    attempt = F.lit(f"a{uuid.uuid4().hex}").alias(ATTEMPT)
+    rows.select("*", attempt).write.mode("append").partitionBy(ATTEMPT, *partition_by).parquet(f"{path}/rows")
+    entry = rows.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias(BATCH), attempt)
+    entry.write.mode("append").parquet(f"{path}/batches")
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a batch table, whose rows have ``schema``; empty before the first batch."""
+    name = StructField(ATTEMPT, StringType())
+    rows = read_output(spark, f"{path}/rows", StructType([*schema.fields, name]))
+    batches = read_output(spark, f"{path}/batches", StructType([StructField(BATCH, LongType()), name]))
+    counted = batches.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return rows.join(counted, ATTEMPT, "left_semi").select(*schema.names)
+
+
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stream's output folder; a stream that has not written yet reads as empty."""
     from pyspark.errors import AnalysisException

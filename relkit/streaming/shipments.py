@@ -4,23 +4,24 @@ The feed is read as a file stream with its declared schema. Repeated rows
 (same ``load_seq``) are dropped by a streaming de-duplication whose state
 keeps every load_seq seen, so copies are caught however far apart they
 arrive. Rows are checked against the supplier, part and project keys that
-the validated load keeps; those keys are computed once, written, and joined
-as a static table.
+the validated load keeps; those keys are computed once and written. Only a
+micro-batch's distinct keys are compared with them, so a supplier or project
+with a large share of the feed is never shuffled to one task.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relkit.functions.columns import in_uint32
-from relkit.plans.loading import DIMENSION_KEYS, kept_keys
+from relkit.plans.loading import DIMENSION_KEYS, kept_keys, unknown_keys, with_reason
 from relkit.sources.reader import read_stream
-from relkit.sources.snapshots import SnapshotStore
-from relkit.streaming.runner import append_updates, job_store, latest_per_key, read_output, run_available
+from relkit.sources.snapshots import SnapshotStore, checkpointed
+from relkit.streaming.runner import append_batch, job_store, read_batches, read_output, run_available
 
 OUT_COLS = ["load_seq", "sno", "pno", "jno", "qty", "recorded_at"]
 
@@ -48,39 +49,65 @@ def stored_keys(spark: SparkSession, base_dir: str, store: SnapshotStore) -> dic
     return {table: spark.read.parquet(store.location(f"{folder}/{key}")) for table, key in DIMENSION_KEYS.items()}
 
 
-def checked_stream(spark: SparkSession, base_dir: str, keys: dict[str, DataFrame], max_files=None) -> DataFrame:
-    """The de-duplicated shipment stream with a ``reason`` column (null when accepted)."""
-    rows = read_stream(spark, base_dir, "table_spj", max_files).dropDuplicates(["load_seq"])
-    rows = rows.select(*OUT_COLS)
-    for table, key in DIMENSION_KEYS.items():
-        k = keys[table].select(F.col(key).alias(f"_{key}"), F.lit(True).alias(f"_has_{key}"))
-        rows = rows.join(k, rows[key] == k[f"_{key}"], "left").drop(f"_{key}")
-    reason = (
-        F.when(~F.coalesce(in_uint32("qty"), F.lit(False)), F.lit("qty_out_of_range"))
-        .when(F.col("_has_sno").isNull(), F.lit("unknown_sno"))
-        .when(F.col("_has_pno").isNull(), F.lit("unknown_pno"))
-        .when(F.col("_has_jno").isNull(), F.lit("unknown_jno"))
+def check_stream(
+    spark: SparkSession, base_dir: str, store: SnapshotStore, max_files: int | None,
+    result: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Check the feed in one pass, keep ``result`` of each micro-batch, and return all that is kept.
+
+    ``result`` gets a micro-batch's new rows with the ``reason`` for refusing them (null when accepted).
+    """
+    keys = stored_keys(spark, base_dir, store)
+    rows = read_stream(spark, base_dir, "table_spj", max_files).dropDuplicates(["load_seq"]).select(*OUT_COLS)
+    table = store.location("checked")
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        unknown = checkpointed(unknown_keys(batch, keys))
+        append_batch(result(with_reason(batch, unknown)), batch_id, table, partition_by)
+        batch.unpersist()
+
+    run_available(rows, store.location("_checkpoints/checked"), batch_fn=check)
+    schema = result(rows.withColumn("reason", F.lit(None).cast("string"))).schema
+    return read_batches(spark, table, schema)
+
+
+def _outcome(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("outcome", F.when(F.col("reason").isNull(), "shipments").otherwise("quarantine"))
+
+
+def ingest_shipments(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest the feed; returns the accepted ``shipments`` and the ``quarantine`` of refused rows with a reason.
+
+    One pass writes both, each to partitions of its own. Rerunning with the same ``out_dir`` resumes
+    where the last run stopped.
+    """
+    store = job_store(spark, "stream_shipment_ingest", out_dir)
+    checked = check_stream(spark, base_dir, store, max_files, _outcome, ["outcome"])
+    return (
+        checked.where("outcome = 'shipments'").select(*OUT_COLS),
+        checked.where("outcome = 'quarantine'").select(*OUT_COLS, "reason"),
     )
-    return rows.withColumn("reason", reason).drop("_has_sno", "_has_pno", "_has_jno")
 
 
 def stream_shipment_ingest(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Ingest the feed: accepted rows to ``shipments``, refused rows with a reason to ``quarantine``.
+    """The accepted rows of :func:`ingest_shipments`."""
+    return ingest_shipments(spark, base_dir, out_dir, max_files)[0]
 
-    Both outputs are exactly-once Parquet file sinks with their own
-    checkpoints; rerunning with the same ``out_dir`` resumes where the last
-    run stopped. Returns the accepted rows.
-    """
-    store = job_store(spark, "stream_shipment_ingest", out_dir)
-    keys = stored_keys(spark, base_dir, store)
-    checked = checked_stream(spark, base_dir, keys, max_files)
-    accepted = checked.where(F.col("reason").isNull()).drop("reason")
-    run_available(accepted, store.location("_checkpoints/shipments"), path=store.location("shipments"))
-    quarantined = checked.where(F.col("reason").isNotNull())
-    run_available(quarantined, store.location("_checkpoints/quarantine"), path=store.location("quarantine"))
-    return read_output(spark, store.location("shipments"), accepted.schema)
+
+def _totals(*keys: Column) -> Callable[[DataFrame], DataFrame]:
+    """Count and sum a micro-batch's accepted shipments by ``keys``."""
+    return lambda rows: rows.where(F.col("reason").isNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("shipments"), F.sum("qty").alias("qty_sum")
+    )
+
+
+def _summed(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(F.sum("shipments").alias("shipments"), F.sum("qty_sum").alias("qty_sum"))
 
 
 def stream_project_quantity_totals(
@@ -88,17 +115,7 @@ def stream_project_quantity_totals(
 ) -> DataFrame:
     """Shipment count and total quantity per project over the accepted stream."""
     store = job_store(spark, "stream_project_quantity_totals", out_dir)
-    accepted = _accepted(spark, base_dir, store, max_files)
-    totals = accepted.groupBy("jno").agg(
-        F.count(F.lit(1)).alias("shipments"), F.sum("qty").alias("qty_sum")
-    )
-    run_available(
-        totals, store.location("_checkpoints/totals"), output_mode="update",
-        batch_fn=append_updates(store.location("totals_log")),
-    )
-    return latest_per_key(spark, store.location("totals_log"), ["jno"], totals.schema).select(
-        "jno", "shipments", "qty_sum"
-    )
+    return _summed(check_stream(spark, base_dir, store, max_files, _totals(F.col("jno"))), "jno")
 
 
 def stream_daily_shipped_quantity(
@@ -106,21 +123,12 @@ def stream_daily_shipped_quantity(
 ) -> DataFrame:
     """Shipments and quantity per (recording day, project) over the accepted stream.
 
-    Late rows still land in their own day: every day stays open, and a
-    micro-batch rewrites only the days and projects it touched.
+    Late rows still land in their own day: every day stays open, and each micro-batch adds its own
+    part to the days and projects that it touches.
     """
     store = job_store(spark, "stream_daily_shipped_quantity", out_dir)
-    accepted = _accepted(spark, base_dir, store, max_files)
-    daily = accepted.groupBy(F.to_date("recorded_at").alias("day"), "jno").agg(
-        F.count(F.lit(1)).alias("shipments"), F.sum("qty").alias("qty_sum")
-    )
-    run_available(
-        daily, store.location("_checkpoints/daily"), output_mode="update",
-        batch_fn=append_updates(store.location("daily_log")),
-    )
-    return latest_per_key(spark, store.location("daily_log"), ["day", "jno"], daily.schema).select(
-        "day", "jno", "shipments", "qty_sum"
-    )
+    by_day = _totals(F.to_date("recorded_at").alias("day"), F.col("jno"))
+    return _summed(check_stream(spark, base_dir, store, max_files, by_day), "day", "jno")
 
 
 def stream_project_match_counts(
@@ -154,8 +162,3 @@ def stream_project_match_counts(
     stats = divisor_stats(divisor, "pno")
     covers = (F.col("matched") == stats["n"]) & (stats["nulls"] == 0)
     return counts.select("jno", "matched", covers.alias("covers_all"))
-
-
-def _accepted(spark: SparkSession, base_dir: str, store: SnapshotStore, max_files) -> DataFrame:
-    keys = stored_keys(spark, base_dir, store)
-    return checked_stream(spark, base_dir, keys, max_files).where(F.col("reason").isNull()).drop("reason")

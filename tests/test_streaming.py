@@ -10,6 +10,7 @@ from relkit.plans import access, supply
 from relkit.plans.loading import check_shipments
 from relkit.streaming import grants as GS
 from relkit.streaming import shipments as S
+from relkit.streaming.runner import append_batch, read_batches
 from tests.helpers import bag
 
 
@@ -30,6 +31,23 @@ def test_ingest_equals_batch_check(spark, base, accepted):
     assert bag(S.stream_shipment_ingest(spark, base).collect()) == bag(accepted.collect())
 
 
+def test_one_pass_also_writes_the_quarantine(spark, base, tmp_path):
+    shipments, quarantine = S.ingest_shipments(spark, base, str(tmp_path))
+    refused = check_shipments(spark, base).failing.select(*S.OUT_COLS, "reason")
+    assert bag(quarantine.collect()) == bag(refused.collect()) and quarantine.count() > 0
+    assert os.listdir(tmp_path / "_checkpoints") == ["checked"]
+
+
+def test_replayed_and_stopped_batches_count_once(spark, tmp_path):
+    rows = spark.range(3)
+    append_batch(rows, 0, str(tmp_path))
+    append_batch(rows, 0, str(tmp_path))
+    append_batch(rows.where("id = 2"), 1, str(tmp_path))
+    # an attempt that ended before it was listed
+    rows.withColumn("_attempt", F.lit("a0")).write.mode("append").partitionBy("_attempt").parquet(f"{tmp_path}/rows")
+    assert sorted(r.id for r in read_batches(spark, str(tmp_path), rows.schema).collect()) == [0, 1, 2, 2]
+
+
 def test_totals_and_daily(spark, base, accepted):
     totals = accepted.groupBy("jno").agg(F.count(F.lit(1)), F.sum("qty"))
     assert bag(S.stream_project_quantity_totals(spark, base).collect()) == bag(totals.collect())
