@@ -2,6 +2,7 @@
 
 A template is a set of words. A text is covered by overlapping blocks of words, and a
 block matches a template when it contains at least the template's ``share`` of its words.
+Longer templates get longer blocks, so whole license texts can be searched for.
 
 Comparing every block with every template is avoided by a global order of the template
 words, rarest in the corpus first:
@@ -30,7 +31,8 @@ from pyspark.sql import functions as F
 
 from relkit.llm.textwords import ALNUM, slices, split_words
 
-#: Blocks start every ``STEP`` words and are twice as long; a template must fit in ``STEP`` words.
+#: Blocks start every ``STEP`` words and are twice as long. A template that does not fit in a step
+#: gets steps of twice, four times, ... the length.
 STEP = 32
 
 
@@ -41,7 +43,7 @@ class Template(NamedTuple):
     phrase: bool = False
 
 
-#: Names of licenses, and the opening words of their standard notices.
+#: Names of licenses, the opening words of their standard notices, and short licenses as a whole.
 TEMPLATES = [
     Template("mit", "MIT License", 1.0, True),
     Template("apache", "Apache License", 1.0, True),
@@ -52,6 +54,25 @@ TEMPLATES = [
     Template("bsd-notice", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     Template("mpl-notice", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     Template("cc-notice", "This work is licensed under a Creative Commons Attribution License"),
+    Template("mit-text", """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+        to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
+        copyright notice and this permission notice shall be included in all copies or substantial portions of the
+        Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+        LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+        SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION
+        OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE."""),
+    Template("isc-text", """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE
+        IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+        WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+        INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER
+        IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+        PERFORMANCE OF THIS SOFTWARE."""),
 ]
 
 MATCHES = "array<struct<label:string,word:int,containment:double,phrase:boolean>>"
@@ -65,8 +86,7 @@ class Matcher:
         self.templates = templates
         words = split_words(pa.array([t.text for t in templates]), ALNUM)
         self.sequences = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        if max(map(len, self.sequences)) > STEP:
-            raise ValueError(f"a template may have {STEP} words at most")
+        self.step = [max(STEP, 1 << (len(s) - 1).bit_length()) for s in self.sequences]
         self.vocabulary = np.unique(words.hashes)
         frequency = np.zeros(len(self.vocabulary)) if frequency is None else frequency
         self.rank = np.argsort(np.argsort(frequency, kind="stable"))
@@ -86,15 +106,20 @@ class Matcher:
 
     def find(self, ranks: np.ndarray, first: np.ndarray) -> list[tuple[int, int, float]]:
         """Matches in a slice of texts: template, word (of the slice), containment."""
+        return [match for step in sorted(set(self.step)) for match in self.find_in_blocks(ranks, first, step)]
+
+    def find_in_blocks(self, ranks: np.ndarray, first: np.ndarray, step: int) -> list[tuple[int, int, float]]:
+        """Matches of the templates whose blocks start every ``step`` words."""
         word = np.flatnonzero(ranks >= 0)
         if not len(word):
             return []
-        # blocks are numbered through the slice: each text has one per STEP words, and one more
-        blocks = np.diff(first) // STEP + 2
+        chosen = [i for i, s in enumerate(self.step) if s == step]
+        # blocks are numbered through the slice: each text has one per step, and one more
+        blocks = np.diff(first) // step + 2
         base = np.cumsum(blocks) - blocks
         text = np.searchsorted(first, word, side="right") - 1
-        block = base[text] + (word - first[text]) // STEP + 1
-        lead = self.prefix.any(axis=0)[ranks[word]]
+        block = base[text] + (word - first[text]) // step + 1
+        lead = self.prefix[chosen].any(axis=0)[ranks[word]]
         wanted = np.union1d(block[lead], block[lead] - 1)
         if not len(wanted):
             return []
@@ -105,7 +130,8 @@ class Matcher:
             held[at[ok], ranks[word[ok]]] = 1
         from_here = np.cumsum(held[:, ::-1], axis=1)[:, ::-1]
         found = []
-        for i, t in enumerate(self.templates):
+        for i in chosen:
+            t = self.templates[i]
             shared = held[:, self.prefix[i]]
             candidate = np.flatnonzero(shared.any(axis=1))
             rarest = np.flatnonzero(self.prefix[i])[shared[candidate].argmax(axis=1)]
@@ -124,7 +150,7 @@ class Matcher:
                 found += [(i, int(p), 1.0) for p in starts]
             else:
                 text = np.searchsorted(base, matched, side="right") - 1
-                starts = first[text] + np.maximum(0, (matched - base[text] - 1) * STEP)
+                starts = first[text] + np.maximum(0, (matched - base[text] - 1) * step)
                 share = overlap[overlap >= self.need[i]] / self.size[i]
                 found += [(i, int(p), float(c)) for p, c in zip(starts, share, strict=True)]
         return found

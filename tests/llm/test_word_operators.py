@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from relkit.llm.decontamination import contamination, find_passages
-from relkit.llm.license_scan import scan_licenses
+from relkit.llm.license_scan import TEMPLATES, Template, scan_licenses
 from relkit.llm.sketch_join import near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, n_words string"
@@ -130,6 +130,38 @@ def test_license_names_equal_phrase_search(spark):
         assert {(m.word, m.label) for m in got[i].matches if m.phrase} == places
 
 
+def test_containment_equals_comparing_every_block(spark):
+    rnd = random.Random(6)
+    word = lambda: f"w{int(rnd.paretovariate(0.6)) % 300}"
+    templates = [Template(f"t{n}", " ".join(word() for _ in range(n)), share) for n, share in ((1, 1.0), (6, 0.6), (32, 0.7), (33, 0.8), (150, 0.75))]
+    docs = [(i, " ".join(word() for _ in range(rnd.randrange(400)))) for i in range(60)]
+    for i in range(60, 120):  # templates with some words changed, between others
+        kept = [w if rnd.random() < 0.85 else "changed" for w in rnd.choice(templates).text.split()]
+        docs.append((i, " ".join([word() for _ in range(rnd.randrange(90))] + kept + [word() for _ in range(9)])))
+    docs += [(900, None), (901, "")]
+    expected = set()
+    for i, text in docs:
+        words = alnum_words(text)
+        for t in templates:
+            wanted, step = set(t.text.split()), 32
+            while step < len(t.text.split()):
+                step *= 2
+            for at in range(-step, len(words), step):
+                share = len(wanted & set(words[max(0, at) : at + 2 * step])) / len(wanted)
+                if share >= t.share - 1e-9:
+                    expected.add((i, t.label, max(0, at), round(share, 9)))
+    rows = scan_licenses(spark.createDataFrame([(*d, "clash") for d in docs], SCHEMA), templates).collect()
+    assert {(r.doc_id, m.label, m.word, round(m.containment, 9)) for r in rows for m in r.matches} == expected
+    assert len({label for _, label, _, _ in expected}) == len(templates)
+
+
+def test_a_whole_license_text_is_found(spark):
+    text = next(t.text for t in TEMPLATES if t.label == "isc-text").replace("AUTHOR", "OWNER")
+    docs = spark.createDataFrame([(1, "x " * 500 + text), (2, text[:300])], "doc_id long, text string")
+    found = {r.doc_id: {m.label for m in r.matches} for r in scan_licenses(docs).collect()}
+    assert found == {1: {"isc-text"}, 2: set()}
+
+
 def test_license_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this program and associated documentation files"
     docs = spark.createDataFrame([(1, "x " * 100 + notice), (2, notice[:60])], "doc_id long, text string")
