@@ -5,10 +5,11 @@ two tokens whose bytes overlap are linked. Most groups hold one token of either
 
 1. An identity map gives, for each entry of the first vocabulary, the entry of the second with
    the same bytes. Groups that it explains are counted in one vector per task, as long as the vocabulary.
-2. Only the links of other groups become id pairs, one row for each pair in a slice of texts. They
-   are joined with the corpus-wide counts and summed per text.
+2. Only the links of other groups become id pairs, one row for each pair in a slice of texts.
 3. The counts of identity pairs, and the highest count of each second entry, are vectors that go
-   to every task. Their size follows the vocabularies, not the corpus.
+   to every task. Their size follows the vocabularies, not the corpus. So do the counts of the most
+   frequent other pairs, up to a fixed number. They would be the hot keys of a join.
+4. The rows of all rarer pairs are joined with the corpus-wide counts and summed per text.
 
 Texts are encoded once; their ids are stored in the shared folder and read again for the counts.
 
@@ -39,6 +40,8 @@ SPACE = "▁"
 ENCODED_BYTES, ALIGNED_BYTES = 300_000, 900_000
 #: Distinct pieces whose ids a worker remembers, about.
 REMEMBERED = 500_000
+#: Frequent id pairs whose counts go to every task, at most; the others are joined.
+FREQUENT_PAIRS = 250_000
 
 
 class Entries(NamedTuple):
@@ -277,8 +280,16 @@ def _per_text(texts: np.ndarray, n: int) -> pa.Array:
     return pa.array(np.bincount(texts, minlength=n).astype(np.int64))
 
 
-def _scored(paths: tuple[str, str], identity, best):
-    """Per text: its groups and links, and the counts of links that the identity map explains."""
+def look_up(pairs: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each pair, and 0 for those not in the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(pairs), np.int64)
+    at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+    return np.where(known[at] == pairs, counts[at], 0)
+
+
+def _scored(paths: tuple[str, str], identity, best, frequent):
+    """Per text: its groups and links, and the counts of identity pairs and of frequent pairs."""
 
     def run(batches):
         both = encoders(*paths)
@@ -301,14 +312,17 @@ def _scored(paths: tuple[str, str], identity, best):
                 written, size = written_groups(a, b, links, np.diff(of_group, append=-1) != 0, digits)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(of_group, size, n).astype(np.int64))])
                 texts = pa.LargeStringArray.from_buffers(n, pa.py_buffer(ends), pa.py_buffer(written))
-                count, sums = identity.value[a[plain_a]], np.zeros(n, np.int64)
-                np.add.at(sums, text[plain_a], count)
-                top = count == best.value[both.same[a[plain_a]]]
+                plain = plain_a[links.a]
+                count = np.where(plain, identity.value[a[links.a]], 0)
+                count[~plain] = look_up(a[links.a[~plain]] << 32 | b[links.b[~plain]], *frequent.value)
+                sums = np.zeros(n, np.int64)
+                np.add.at(sums, text[links.a], count)
+                top = (count > 0) & (count == best.value[b[links.b]])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, batch["slice"][row].as_py())), pa.array(np.arange(n, dtype=np.int32)), batch["doc_id"][row].values,
                      pa.array(n_a), pa.array(n_b), _per_text(of_group, n), _per_text(text[links.a], n),
-                     _per_text(text[plain_a][top], n), pa.array(sums), texts.cast(pa.string())],
-                    names=["slice", "text", "doc_id", "n_a", "n_b", "n_groups", "n_links", "plain_best", "plain_sum", "groups"],
+                     _per_text(text[links.a][top], n), pa.array(sums), texts.cast(pa.string())],
+                    names=["slice", "text", "doc_id", "n_a", "n_b", "n_groups", "n_links", "known_best", "known_sum", "groups"],
                 )
 
     return run
@@ -321,6 +335,17 @@ def _vector(rows: DataFrame, size: int) -> np.ndarray:
     return out
 
 
+def least_frequent_count(counts: DataFrame, most: int) -> int:
+    """The smallest power of two that at most ``most`` rows of ``counts(n)`` reach."""
+    size = F.length(F.bin("n"))  # at most 64 groups
+    held = 0
+    for row in counts.groupBy(size.alias("bits")).count().orderBy(F.desc("bits")).collect():
+        held += row["count"]
+        if held > most:
+            return 1 << row["bits"]
+    return 1
+
+
 def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, out_dir: str | None = None, digest: bool = False) -> DataFrame:
     """Align the tokens of a byte-level BPE tokenizer (a) with those of a SentencePiece model (b).
 
@@ -347,7 +372,7 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, out_dir: str |
     met = F.aggregate("times", F.lit(0).cast("long"), lambda n, t: n + t)
     counts = store.write(
         identity.select("pair", "n", F.lit(True).alias("plain")).union(other.select("pair", met.alias("n"), F.lit(False)))
-        .groupBy("pair").agg(F.sum("n").alias("n"), F.max("plain").alias("plain")),
+        .groupBy("pair").agg(F.sum("n").alias("n"), F.max("plain").alias("plain"), F.max(~F.col("plain")).alias("other")),
         "counts",
     )
     both = encoders(*paths)
@@ -355,22 +380,28 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, out_dir: str |
     best = counts.groupBy(second.alias("b")).agg(F.max("n").alias("most"))
     exact, highest = _vector(counts.where("plain").select(first, "n"), len(both.a.length)), _vector(best, len(both.b.length))
 
+    others = counts.where("other")
+    least = least_frequent_count(others, FREQUENT_PAIRS)
+    often = others.where(F.col("n") >= least).select("pair", "n")
+    pairs, n = (x.to_numpy() for x in often.orderBy("pair").toArrow())
+
     # one row for each entry of the second vocabulary, whatever the corpus
-    known = counts.withColumn("b", second).join(F.broadcast(best), "b").select("pair", "n", (F.col("n") == F.col("most")).alias("top"))
+    rare = others.where(F.col("n") < least).withColumn("b", second).join(F.broadcast(best), "b")
     sums = (
-        other.join(known, "pair").select("slice", "n", "top", F.explode(F.arrays_zip("texts", "times")).alias("x"))
+        other.join(F.broadcast(often.select("pair")), "pair", "left_anti")
+        .join(rare.select("pair", "n", (F.col("n") == F.col("most")).alias("top")), "pair").select("slice", "n", "top", F.explode(F.arrays_zip("texts", "times")).alias("x"))
         .groupBy("slice", F.col("x.texts").alias("text"))
         .agg(F.sum(F.when(F.col("top"), F.col("x.times")).otherwise(0)).alias("other_best"), F.sum(F.col("n") * F.col("x.times")).alias("other_sum"))
     )
     broadcast = spark.sparkContext.broadcast
     texts = encoded.select("slice", "doc_id", "n_a", "n_b", "a", "b", "plain_a", "plain_b").mapInArrow(
-        _scored(paths, broadcast(exact), broadcast(highest)),
-        "slice long, text int, doc_id long, n_a long, n_b long, n_groups long, n_links long, plain_best long, plain_sum long, groups string",
+        _scored(paths, broadcast(exact), broadcast(highest), broadcast((pairs, n))),
+        "slice long, text int, doc_id long, n_a long, n_b long, n_groups long, n_links long, known_best long, known_sum long, groups string",
     )
     if digest:
         texts = texts.withColumn("groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
     return texts.join(sums, ["slice", "text"], "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links",
-        (F.col("plain_best") + F.coalesce("other_best", F.lit(0))).alias("n_best"),
-        (F.col("plain_sum") + F.coalesce("other_sum", F.lit(0))).alias("count_sum"), "groups",
+        (F.col("known_best") + F.coalesce("other_best", F.lit(0))).alias("n_best"),
+        (F.col("known_sum") + F.coalesce("other_sum", F.lit(0))).alias("count_sum"), "groups",
     )

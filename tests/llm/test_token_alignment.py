@@ -52,7 +52,9 @@ def by_ranges(texts):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
-def test_links_and_counts_equal_a_comparison_of_ranges(spark):
+@pytest.mark.parametrize("frequent", [0, 20, 250_000])
+def test_links_and_counts_equal_a_comparison_of_ranges(spark, monkeypatch, frequent):
+    monkeypatch.setattr("relkit.llm.token_alignment.FREQUENT_PAIRS", frequent)
     rows = [(i, text, "en") for i, text in enumerate(TEXTS)] + [(None, TEXTS[0], "en"), (1, TEXTS[1], "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_a string").repartition(3)
     paths = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
