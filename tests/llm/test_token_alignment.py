@@ -63,3 +63,12 @@ def test_links_and_counts_equal_a_comparison_of_ranges(spark, monkeypatch, frequ
     assert got == want
     assert sum(x[1] == 0 for x in want) == 3
     assert align_tokens(docs.limit(0), *paths).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_stored_ids_take_two_bytes_each(spark, tmp_path):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    align_tokens(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/token_alignment/*/encoded")
+    size, ids = stored.selectExpr("sum(length(a))", "sum(aggregate(n_a, 0, (x, y) -> x + y))").first()
+    assert size == 2 * ids > 0
