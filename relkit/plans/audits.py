@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relkit.operators.constraints import check_domain, check_foreign_key, check_primary_key, orphan_values
+from relkit.plans.common import stored
 from relkit.plans.loading import SCHOOL_SPECS, SUPPLY_SPECS
 from relkit.sources.reader import read_table
 from relkit.sources.snapshots import SnapshotStore
@@ -60,8 +61,9 @@ def orphan_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The three foreign keys are unpivoted to (load_seq, fk, value) rows in one
     scan. Orphan values are found among the distinct (fk, value) pairs, so a
-    hot supplier folds map-side, and the (usually small) orphan set is then
-    matched back to the rows.
+    hot supplier folds map-side, and the (usually small) orphan set is stored
+    and then matched back to the rows where they are read. Copies are dropped by
+    row number, never by key value, so no task gets all rows of a hot supplier.
     """
     spj = read_table(spark, base_dir, "table_spj")
     refs = spj.select(
@@ -71,8 +73,9 @@ def orphan_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
     parents = _union(
         [read_table(spark, base_dir, parent).select(F.lit(fk).alias("fk"), F.col(pk).alias("value")) for fk, parent, pk in SHIPMENT_FKS]
     ).distinct()
-    orphans = refs.select("fk", "value").distinct().join(parents, ["fk", "value"], "left_anti")
-    return refs.join(orphans, ["fk", "value"], "left_semi").select("load_seq", "fk", "value").distinct()
+    orphans = stored(refs.select("fk", "value").distinct().join(parents, ["fk", "value"], "left_anti"))
+    found = refs.join(orphans, ["fk", "value"], "left_semi").select("load_seq", "fk", "value")
+    return found.repartition("load_seq").distinct()
 
 
 ORPHAN_SHIPMENTS_SQL = " UNION ".join(

@@ -64,3 +64,17 @@ def test_not_in_is_a_hash_anti_join(spark, base):
     text = plan(supply.projects_without_city_red_part(spark, base))
     assert "LeftAnti" in text
     assert "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Only tables of a few rows count as small, so that the shipments here are planned like a large feed."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20k")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_orphans_are_found_where_the_shipments_are_read(spark, base, small_broadcasts):
+    assert "SortMergeJoin" not in plan(audits.orphan_shipments(spark, base))
