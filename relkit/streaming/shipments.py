@@ -18,9 +18,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relkit.plans.common import stored
 from relkit.plans.loading import DIMENSION_KEYS, kept_keys, unknown_keys, with_reason
 from relkit.sources.reader import read_stream
-from relkit.sources.snapshots import SnapshotStore, checkpointed
+from relkit.sources.snapshots import SnapshotStore
 from relkit.streaming.runner import append_batch, job_store, read_batches, read_output, run_available
 
 OUT_COLS = ["load_seq", "sno", "pno", "jno", "qty", "recorded_at"]
@@ -63,7 +64,7 @@ def check_stream(
 
     def check(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        unknown = checkpointed(unknown_keys(batch, keys))
+        unknown = stored(unknown_keys(batch, keys))  # its real size lets Spark join it without a shuffle
         append_batch(result(with_reason(batch, unknown)), batch_id, table, partition_by)
         batch.unpersist()
 

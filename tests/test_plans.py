@@ -7,6 +7,7 @@ import os
 import pytest
 
 from relkit.plans import access, audits, estimates, loading, supply
+from relkit.streaming import shipments as streams
 
 # Jobs that only read (writing jobs run their plans while being built).
 READ_ONLY = [
@@ -78,3 +79,15 @@ def small_broadcasts(spark):
 
 def test_orphans_are_found_where_the_shipments_are_read(spark, base, small_broadcasts):
     assert "SortMergeJoin" not in plan(audits.orphan_shipments(spark, base))
+
+
+def test_a_streams_rows_are_not_shuffled_by_key(spark, base, small_broadcasts, monkeypatch):
+    plans, append = [], streams.append_batch
+
+    def kept(rows, *args):
+        plans.append(plan(rows))
+        append(rows, *args)
+
+    monkeypatch.setattr(streams, "append_batch", kept)
+    streams.stream_shipment_ingest(spark, base)
+    assert plans and not any("SortMergeJoin" in text for text in plans)
