@@ -17,6 +17,7 @@ from relkit.functions.columns import char_trimmed, in_uint32
 from relkit.functions.rows import distinct_rows, first_rows
 from relkit.operators.constraints import TableSpec
 from relkit.operators.mutations import insert_ignore, number_rows
+from relkit.plans.common import stored
 from relkit.sources.reader import read_table
 from relkit.sources.snapshots import SnapshotStore, checkpointed
 
@@ -58,6 +59,8 @@ SCHOOL_SPECS = {
 }
 
 DIMENSION_KEYS = {"table_s": "sno", "table_p": "pno", "table_j": "jno"}
+# Stored row numbers or ids up to this many are sent to every task, which then looks them up.
+LOOKED_UP = 4_000_000
 # The loaded tables' names; a table comes after those that it refers to.
 TABLE_NAMES = {"table_s": "suppliers", "table_p": "parts", "table_j": "projects", "table_spj": "shipments"}
 
@@ -146,6 +149,31 @@ def with_reason(rows: DataFrame, unknown: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).drop("_bad_sno", "_bad_pno", "_bad_jno")
 
 
+def looked_up(keys: DataFrame) -> DataFrame:
+    """A stored key set, broadcast unless it is very large."""
+    return F.broadcast(keys) if keys.count() <= LOOKED_UP else keys
+
+
+def shipments_once(feed: DataFrame, store: SnapshotStore | None = None) -> DataFrame:
+    """The feed without its copies; only rows whose load_seq is repeated are shuffled.
+
+    Row numbers are narrow, so the repeated ones are found first. If there are very many, all rows are compared.
+    """
+    repeated = feed.groupBy("load_seq").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1 and load_seq is not null")
+    repeated = kept_set(repeated.select(F.col("load_seq").alias("_seq")), store, "repeated_rows")
+    if repeated.count() > LOOKED_UP:
+        return distinct_rows(feed)
+    same = F.col("load_seq") == F.col("_seq")
+    single = feed.where(F.col("load_seq").isNotNull()).join(F.broadcast(repeated), same, "left_anti")
+    copies = feed.where(F.col("load_seq").isNotNull()).join(F.broadcast(repeated), same, "left_semi")
+    return single.unionByName(distinct_rows(copies.unionByName(feed.where(F.col("load_seq").isNull()))))
+
+
+def kept_set(keys: DataFrame, store: SnapshotStore | None, table: str) -> DataFrame:
+    """A small key set, written as a table of ``store`` or of a folder of its own, so that its size is known."""
+    return store.write(keys, table) if store else stored(keys)
+
+
 def check_shipments(
     spark: SparkSession, base_dir: str, kept: dict[str, DataFrame] | None = None, store: SnapshotStore | None = None
 ) -> ShipmentCheck:
@@ -157,12 +185,9 @@ def check_shipments(
     """
     kept = kept or {t: kept_keys(spark, base_dir, t) for t in DIMENSION_KEYS}
     feed = read_table(spark, base_dir, "table_spj")
-    rows = distinct_rows(feed)
-    # Stored (as a table of ``store``, or as a checkpoint) so the three lookups
-    # below read one set instead of each re-scanning the feed.
-    unknown = unknown_keys(feed, kept)
-    unknown = store.write(unknown, "unknown_keys") if store else checkpointed(unknown)
-    return ShipmentCheck(with_reason(rows, unknown))
+    # Stored so the three lookups below read one set instead of each re-scanning the feed.
+    unknown = kept_set(unknown_keys(feed, kept), store, "unknown_keys")
+    return ShipmentCheck(with_reason(shipments_once(feed, store), unknown))
 
 
 @dataclass
@@ -175,22 +200,22 @@ class Accepted:
     start: Column  # scalar subquery: the first id to generate
 
 
-def accept_shipments(check: ShipmentCheck) -> Accepted:
+def accept_shipments(check: ShipmentCheck, store: SnapshotStore | None = None, table: str = "repeated_ids") -> Accepted:
     """Settle the ids of passing shipments.
 
     A supplied id stays on its smallest load_seq. Only rows that carry an id
     are grouped by id, so the many rows asking for a generated id never
-    gather in one partition. The first load_seq per id is a partial
-    aggregate, and an id repeated on many rows is split by the adaptive skew
-    join when the rows are matched back. Generated ids start one above the
+    gather in one partition. Of the ids, only the repeated ones are matched back
+    to the rows; they are stored as ``table`` of ``store``. Generated ids start one above the
     largest supplied id of an accepted row, which is the largest supplied id
     of any passing row, since rows repeating an id repeat its value.
     """
     passing = check.passing
     with_id = passing.where(F.col("id").isNotNull())
-    firsts = with_id.groupBy("id").agg(F.min("load_seq").alias("_first"))
-    with_id = with_id.join(firsts, "id")
-    keep = with_id.where(F.col("load_seq") == F.col("_first")).drop("_first")
+    firsts = with_id.groupBy("id").agg(F.min("load_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeats = kept_set(firsts.where("_n > 1").drop("_n"), store, table)
+    with_id = with_id.join(looked_up(repeats), "id", "left")
+    keep = with_id.where(F.col("load_seq") == F.coalesce("_first", "load_seq")).drop("_first")
     repeated = (
         with_id.where(F.col("load_seq") != F.col("_first"))
         .drop("_first")
@@ -254,7 +279,7 @@ def load_supply(spark: SparkSession, base_dir: str, store: SnapshotStore) -> Sup
     """
     kept = {t: store.write(kept_rows(spark, base_dir, t), TABLE_NAMES[t]) for t in DIMENSION_KEYS}
     checked = ShipmentCheck(store.write(check_shipments(spark, base_dir, kept, store).rows, "checked_shipments"))
-    accepted = accept_shipments(checked)
+    accepted = accept_shipments(checked, store)
     loaded = store.write(
         loaded_shipments(accepted).select("load_seq", "id", "sno", "pno", "jno", "qty", "recorded_at"),
         "shipments",

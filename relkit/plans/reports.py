@@ -28,7 +28,7 @@ def accepted_shipments(spark: SparkSession, base_dir: str, store: SnapshotStore)
     """The shipments that a load accepts, without generated ids, and the kept supplier, part and project rows."""
     kept = {t: store.write(kept_rows(spark, base_dir, t), f"{key}_rows") for t, key in DIMENSION_KEYS.items()}
     checked = check_shipments(spark, base_dir, kept, store).rows
-    accepted = accept_shipments(ShipmentCheck(store.write(checked, "checked_shipments")))
+    accepted = accept_shipments(ShipmentCheck(store.write(checked, "checked_shipments")), store)
     return accepted.keep_id.unionByName(accepted.need_id), kept
 
 

@@ -50,9 +50,10 @@ def load_more(spark: SparkSession, base_dir: str, load: SupplyLoad, store: Snaps
         if changed:
             kept[table] = store.write(kept[table], f"{TABLE_NAMES[table]}_reloaded")
     check = check_shipments(spark, base_dir, kept).rows if changed else load.checked
-    accepted = accept_shipments(ShipmentCheck(check))
+    accepted = accept_shipments(ShipmentCheck(check), store, "repeated_ids_reloaded")
     stored = load.shipments.select("load_seq", *SHIPMENT_COLUMNS)
-    new = accepted.keep_id.join(stored.select("id"), "id", "left_anti").select(*stored.columns)
+    unseen = store.write(accepted.keep_id.select("id").join(stored.select("id"), "id", "left_anti").distinct(), "new_ids")
+    new = accepted.keep_id.join(unseen, "id", "left_semi").select(*stored.columns)
     held = stored.unionByName(new)
     start = held.agg(F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).scalar()
     added = number_rows(accepted.need_id.drop("id"), "load_seq", start, "id")

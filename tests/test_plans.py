@@ -91,3 +91,9 @@ def test_a_streams_rows_are_not_shuffled_by_key(spark, base, small_broadcasts, m
     monkeypatch.setattr(streams, "append_batch", kept)
     streams.stream_shipment_ingest(spark, base)
     assert plans and not any("SortMergeJoin" in text for text in plans)
+
+
+def test_repeated_ids_are_looked_up(spark, base, small_broadcasts):
+    accepted = loading.accept_shipments(loading.check_shipments(spark, base))
+    assert "SortMergeJoin" not in plan(accepted.keep_id)
+    assert "SortMergeJoin" not in plan(accepted.repeated)
