@@ -97,3 +97,8 @@ def test_repeated_ids_are_looked_up(spark, base, small_broadcasts):
     accepted = loading.accept_shipments(loading.check_shipments(spark, base))
     assert "SortMergeJoin" not in plan(accepted.keep_id)
     assert "SortMergeJoin" not in plan(accepted.repeated)
+
+
+def test_only_repeated_shipments_are_shuffled(spark, base):
+    text = plan(loading.check_shipments(spark, base).rows)
+    assert "LeftAnti" in text and "LeftSemi" in text
