@@ -102,3 +102,15 @@ def test_repeated_ids_are_looked_up(spark, base, small_broadcasts):
 def test_only_repeated_shipments_are_shuffled(spark, base):
     text = plan(loading.check_shipments(spark, base).rows)
     assert "LeftAnti" in text and "LeftSemi" in text
+
+
+def test_the_quality_report_finds_orphans_where_the_shipments_are_read(spark, base, small_broadcasts, monkeypatch):
+    plans, write = {}, audits.SnapshotStore.write
+
+    def kept(store, rows, table, *args):
+        plans[table] = plan(rows)
+        return write(store, rows, table, *args)
+
+    monkeypatch.setattr(audits.SnapshotStore, "write", kept)
+    audits.supply_quality_report(spark, base)
+    assert "SortMergeJoin" not in plans["orphan_shipments"]
