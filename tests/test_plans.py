@@ -1,6 +1,7 @@
 """Physical-plan checks: built-in expressions only, no hidden products, pushdown reaches the scan."""
 
 import contextlib
+import datetime
 import io
 import os
 
@@ -8,6 +9,7 @@ import pytest
 
 from relkit.plans import access, audits, estimates, loading, supply
 from relkit.streaming import shipments as streams
+from tests.helpers import write_tables
 
 # Jobs that only read (writing jobs run their plans while being built).
 READ_ONLY = [
@@ -67,6 +69,20 @@ def test_not_in_is_a_hash_anti_join(spark, base):
     assert "BroadcastNestedLoopJoin" not in text
 
 
+@pytest.fixture(scope="module")
+def feed(spark, tmp_path_factory):
+    """8000 shipments, most of them of one supplier, with a few unknown keys, repeated ids and copies."""
+    day = datetime.datetime(2026, 3, 5)
+    shipments = [(i, i // 2 if i % 100 < 2 else i, f"S{9 if i % 1000 == 0 else 1}", f"P{i % 50}", f"J{i % 70}", i * 7919 % 1000, day) for i in range(8000)]
+    tables = {
+        "table_s": [(1, "S1", "a", 1, "x")],
+        "table_p": [(i, f"P{i}", "bolt", "red", 3) for i in range(50)],
+        "table_j": [(i, f"J{i}", "bridge", "u") for i in range(70)],
+        "table_spj": [*shipments, *shipments[:20]],
+    }
+    return write_tables(spark, str(tmp_path_factory.mktemp("feed")), tables)
+
+
 @pytest.fixture
 def small_broadcasts(spark):
     """Only tables of a few rows count as small, so that the shipments here are planned like a large feed."""
@@ -77,11 +93,11 @@ def small_broadcasts(spark):
     spark.conf.set(name, before)
 
 
-def test_orphans_are_found_where_the_shipments_are_read(spark, base, small_broadcasts):
-    assert "SortMergeJoin" not in plan(audits.orphan_shipments(spark, base))
+def test_orphans_are_found_where_the_shipments_are_read(spark, feed, small_broadcasts):
+    assert "SortMergeJoin" not in plan(audits.orphan_shipments(spark, feed))
 
 
-def test_a_streams_rows_are_not_shuffled_by_key(spark, base, small_broadcasts, monkeypatch):
+def test_a_streams_rows_are_not_shuffled_by_key(spark, feed, small_broadcasts, monkeypatch):
     plans, append = [], streams.append_batch
 
     def kept(rows, *args):
@@ -89,22 +105,22 @@ def test_a_streams_rows_are_not_shuffled_by_key(spark, base, small_broadcasts, m
         append(rows, *args)
 
     monkeypatch.setattr(streams, "append_batch", kept)
-    streams.stream_shipment_ingest(spark, base)
+    streams.stream_shipment_ingest(spark, feed)
     assert plans and not any("SortMergeJoin" in text for text in plans)
 
 
-def test_repeated_ids_are_looked_up(spark, base, small_broadcasts):
-    accepted = loading.accept_shipments(loading.check_shipments(spark, base))
+def test_repeated_ids_are_looked_up(spark, feed, small_broadcasts):
+    accepted = loading.accept_shipments(loading.check_shipments(spark, feed))
     assert "SortMergeJoin" not in plan(accepted.keep_id)
     assert "SortMergeJoin" not in plan(accepted.repeated)
 
 
-def test_only_repeated_shipments_are_shuffled(spark, base):
-    text = plan(loading.check_shipments(spark, base).rows)
+def test_only_repeated_shipments_are_shuffled(spark, feed):
+    text = plan(loading.check_shipments(spark, feed).rows)
     assert "LeftAnti" in text and "LeftSemi" in text
 
 
-def test_the_quality_report_finds_orphans_where_the_shipments_are_read(spark, base, small_broadcasts, monkeypatch):
+def test_the_quality_report_finds_orphans_where_the_shipments_are_read(spark, feed, small_broadcasts, monkeypatch):
     plans, write = {}, audits.SnapshotStore.write
 
     def kept(store, rows, table, *args):
@@ -112,5 +128,5 @@ def test_the_quality_report_finds_orphans_where_the_shipments_are_read(spark, ba
         return write(store, rows, table, *args)
 
     monkeypatch.setattr(audits.SnapshotStore, "write", kept)
-    audits.supply_quality_report(spark, base)
+    audits.supply_quality_report(spark, feed)
     assert "SortMergeJoin" not in plans["orphan_shipments"]
