@@ -130,3 +130,12 @@ def test_the_quality_report_finds_orphans_where_the_shipments_are_read(spark, fe
     monkeypatch.setattr(audits.SnapshotStore, "write", kept)
     audits.supply_quality_report(spark, feed)
     assert "SortMergeJoin" not in plans["orphan_shipments"]
+
+
+def test_pairs_take_little_room_when_stored(spark, tmp_path):
+    suppliers = [(i, f"S{i}", "a", 1, "云港") for i in range(100)]
+    parts = [(i, f"P{i}", "a", "红", 1) for i in range(30_000)]
+    pairs = supply.city_supplier_red_part_pairs(spark, write_tables(spark, str(tmp_path), {"table_s": suppliers, "table_p": parts}))
+    pairs.write.parquet(f"{tmp_path}/pairs")
+    assert spark.read.parquet(f"{tmp_path}/pairs").distinct().count() == 3_000_000
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 1_500_000
