@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from relkit.llm.neighbour_graph import nearest_neighbours
+from relkit.llm.neighbour_graph import GRAPH, batch_of, named_back, nearest_neighbours, pack
 
 SCHEMA = "vec_id long, embedding array<float>, rank int, node string"
 
@@ -62,3 +62,10 @@ def test_recall_over_several_parts(spark, near_copies):
     nearest = np.argsort(-scores, axis=1)[:, :10]
     assert len(got) == len(queries)
     assert np.mean([len(set(r.ids) & set(nearest[r.query_id // 20].tolist())) / 10 for r in got]) >= 0.9
+
+
+def test_links_make_as_many_rows_however_the_graph_is_dealt():
+    near = [pack([(i + k) % 100 for k in range(1, 6)]).tobytes() for i in range(100)]
+    graph = batch_of(GRAPH, [0] * 100, range(100), [b""] * 100, near)
+    made = [sum(b.num_rows for b in named_back(3)(graph.to_batches(max_chunksize=size))) for size in (100, 10)]
+    assert made == [600, 600]
