@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from relkit.llm import jobs
 from relkit.llm.decontamination import contamination, find_passages
 from relkit.llm.exact_dedup import exact_duplicates
-from relkit.llm.piece_lattice import decode_ids, encode_texts
+from relkit.llm.piece_lattice import encode_texts
 from relkit.llm.quality_model import score_quality
 from relkit.llm.sketch_join import near_duplicate_groups
 from relkit.sources.snapshots import SnapshotStore, checkpointed, stores_made
@@ -108,8 +108,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 @releasing
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The remaining documents' ids, and the text that they decode to."""
-    model = jobs.tokenizer("piece_bpe_32k.model")
-    return decode_ids(encode_texts(docs, model), model)
+    return encode_texts(docs, jobs.tokenizer("piece_bpe_32k.model"), decoded=True)
 
 
 STAGES = [
