@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from relkit.operators import grants
 from relkit.plans import access, audits, estimates, loading, supply
 from relkit.streaming import shipments as streams
 from tests.helpers import write_tables
@@ -139,3 +140,19 @@ def test_pairs_take_little_room_when_stored(spark, tmp_path):
     pairs.write.parquet(f"{tmp_path}/pairs")
     assert spark.read.parquet(f"{tmp_path}/pairs").distinct().count() == 3_000_000
     assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 1_500_000
+
+
+def test_chains_are_followed_from_roles_alone(spark, monkeypatch):
+    stored, store = [], grants.checkpointed
+
+    def counted(rows):
+        kept = store(rows)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(grants, "checkpointed", counted)
+    chain = [(f"r{i + 1}", f"r{i}") for i in range(5)]
+    members = spark.createDataFrame([*chain, *[("r0", f"u{i}") for i in range(100)], ("r3", "u0")], "rol string, member string")
+    found = {(r.member, r.rol): r.depth for r in grants.role_closure(spark, members).collect()}
+    assert len(found) == 15 + 600 and found["u1", "r5"] == 6 and found["u0", "r5"] == 3 and found["u0", "r2"] == 3
+    assert sum(stored) == 106 + 15
