@@ -142,6 +142,21 @@ def test_pairs_take_little_room_when_stored(spark, tmp_path):
     assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 1_500_000
 
 
+def test_the_privileges_of_users_are_not_grouped_again(spark):
+    """Forty users with one role that holds 50 privileges: these are grouped once, not for each user."""
+    held = spark.createDataFrame(
+        [("r1", f"t{i}", "SELECT", None, False) for i in range(50)] + [("u1", "t1", "SELECT", None, True), ("u2", "v", "SELECT", "c", None)],
+        "grantee string, obj string, priv string, col string, grantable boolean",
+    )
+    users = spark.createDataFrame([(f"u{i}",) for i in range(40)], "usr string")
+    found = grants.effective_grants(held, users.selectExpr("usr", "'r1' as rol"), users)
+    last = found._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "Aggregate" not in last
+    rows = {tuple(r) for r in found.collect()}
+    expected = {(f"u{u}", f"t{i}", "SELECT", None, (u, i) == (1, 1)) for u in range(40) for i in range(50)}
+    assert rows == expected | {("u2", "v", "SELECT", "c", None)} and found.count() == 2001
+
+
 def test_chains_are_followed_from_roles_alone(spark, monkeypatch):
     stored, store = [], grants.checkpointed
 
