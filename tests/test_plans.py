@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from relkit.operators import grants
+from relkit.operators import grants, quantifiers
 from relkit.plans import access, audits, estimates, loading, supply
 from relkit.streaming import shipments as streams
 from tests.helpers import write_tables
@@ -171,3 +171,12 @@ def test_chains_are_followed_from_roles_alone(spark, monkeypatch):
     found = {(r.member, r.rol): r.depth for r in grants.role_closure(spark, members).collect()}
     assert len(found) == 15 + 600 and found["u1", "r5"] == 6 and found["u0", "r5"] == 3 and found["u0", "r2"] == 3
     assert sum(stored) == 106 + 15
+
+
+def test_keys_without_a_rare_item_are_not_joined_to_all_items(spark):
+    """Each key has one item that only few have, and lacks the group's other rare ones."""
+    items = spark.createDataFrame([("g", i) for i in range(200)] + [("h", 0)], "grp string, item int")
+    pairs = spark.createDataFrame([(k, 0) for k in range(50)] + [(50, i) for i in range(200)], "key int, item int")
+    found = quantifiers.divide_per_group(pairs, items, "key", "grp", "item")
+    assert {tuple(r) for r in found.collect()} == {("g", 50, 200), *(("h", k, 1) for k in range(51))}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == quantifiers.RARE_ITEMS
