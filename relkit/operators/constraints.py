@@ -85,13 +85,18 @@ def check_domain(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def check_primary_key(df: DataFrame, key: Sequence[str] | str, row_id: str = "load_seq") -> DataFrame:
-    """Key values stored on two or more rows, with the number of rows and of distinct row ids."""
+    """Key values stored on two or more rows, with the number of rows and of distinct row ids.
+
+    Nearly all keys differ, so the rows are dealt out before they are grouped: a task that
+    reads a large file would otherwise hold a group for each of its rows.
+    """
     key = [key] if isinstance(key, str) else list(key)
     filled = F.lit(True)
     for k in key:
         filled = filled & F.col(k).isNotNull()
     return (
         df.where(filled)
+        .repartition(*key, row_id)
         .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(row_id).alias("n_distinct"))
         .where(F.col("n_rows") > 1)

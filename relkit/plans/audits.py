@@ -195,7 +195,9 @@ def supply_quality_report(spark: SparkSession, base_dir: str, out_dir: str | Non
     domain = store.write(supply_domain_violations(spark, base_dir), "domain_violations")
     rows_in = _union(
         [
-            read_table(spark, base_dir, t).agg(F.count_distinct("load_seq").alias("rows_in")).withColumn("tbl", F.lit(t))
+            # dealt out before they are counted, so that no task holds all row numbers of a large file
+            read_table(spark, base_dir, t).select("load_seq").repartition("load_seq")
+            .agg(F.count_distinct("load_seq").alias("rows_in")).withColumn("tbl", F.lit(t))
             for t in SUPPLY_TABLES
         ]
     )

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from relkit.operators import grants, quantifiers
+from relkit.operators import constraints, grants, quantifiers
 from relkit.plans import access, audits, estimates, loading, supply
 from relkit.streaming import shipments as streams
 from tests.helpers import write_tables
@@ -180,3 +180,9 @@ def test_keys_without_a_rare_item_are_not_joined_to_all_items(spark):
     found = quantifiers.divide_per_group(pairs, items, "key", "grp", "item")
     assert {tuple(r) for r in found.collect()} == {("g", 50, 200), *(("h", k, 1) for k in range(51))}
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == quantifiers.RARE_ITEMS
+
+
+def test_keys_are_dealt_out_before_they_are_grouped(spark, feed):
+    audit = constraints.check_primary_key(spark.read.parquet(f"{feed}/table_spj.parquet"), "id")
+    text = audit._jdf.queryExecution().executedPlan().toString()
+    assert text.rindex("Exchange") > text.rindex("HashAggregate")
