@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from relkit.llm.neighbour_graph import GRAPH, batch_of, named_back, nearest_neighbours, pack
+from relkit.llm.neighbour_graph import GRAPH, batch_of, dealt, named_back, nearest_neighbours, pack
 
 SCHEMA = "vec_id long, embedding array<float>, rank int, node string"
 
@@ -69,3 +69,10 @@ def test_links_make_as_many_rows_however_the_graph_is_dealt():
     graph = batch_of(GRAPH, [0] * 100, range(100), [b""] * 100, near)
     made = [sum(b.num_rows for b in named_back(3)(graph.to_batches(max_chunksize=size))) for size in (100, 10)]
     assert made == [600, 600]
+
+
+def test_only_queries_go_to_several_parts(spark):
+    nodes = spark.range(200).select(F.col("id").alias("node"), F.lit(b"x").alias("vector"))
+    rows = dealt(nodes, nodes.where("node % 20 = 0").select("node"), 7)
+    assert {(r.asks, r["count"]) for r in rows.groupBy("asks").count().collect()} == {(False, 200), (True, 70)}
+    assert rows.where("not asks").groupBy("node").count().where("count > 1").isEmpty()
