@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relkit.functions.rows import first_rows
+from relkit.sources.snapshots import SnapshotStore
 
 
 # Blocks of rows whose running offsets one task computes.
 BLOCKS_AT_ONCE = 1024
+# Ranges of 4096 order values that are sent to every task, at most; each takes about 1 KB.
+RANGES_SENT = 200_000
 
 
 def _true(cond: Column) -> Column:
@@ -97,6 +100,49 @@ def increment_by_key(target: DataFrame, hits: DataFrame, key: str, col: str) ->
     )
 
 
+def number_dense_rows(df: DataFrame, order_by: str, start: Column | int, out_col: str, places: DataFrame) -> DataFrame:
+    """Number rows like :func:`number_rows`, without moving them.
+
+    ``places`` is the stored result of :func:`taken_places`. A row's number is the count of taken places before its own.
+    """
+    sizes = places.select("_range", "_n").withColumn("_top", F.floor(F.col("_range") / BLOCKS_AT_ONCE))
+    offsets = _running_offsets(sizes, "_range")
+    value = F.col(order_by).cast("long")
+    at = F.array_position("_words", F.shiftright(value, 6)) - 1
+    lower = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), value.bitwiseAND(63).cast("int")))
+    within = F.get("_before", at.cast("int")) + F.bit_count(F.get("_bits", at.cast("int")).bitwiseAND(lower))
+    start = start if isinstance(start, Column) else F.lit(start)
+    sent = F.broadcast(places.drop("_n").join(offsets, "_range"))
+    return (
+        df.withColumn("_range", F.shiftright(value, 12)).join(sent, "_range")
+        .withColumn(out_col, start + F.col("_off") + within)
+        .drop("_range", "_words", "_bits", "_before", "_off")
+    )
+
+
+def taken_places(df: DataFrame, order_by: str) -> DataFrame:
+    """Which integers ``order_by`` takes: per range of 4096, words of 64 bits and the count before each word."""
+    value = F.col(order_by).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+    words = df.groupBy(F.shiftright(value, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    words = words.withColumn("_range", F.shiftright("_word", 6)).withColumn("_n", F.bit_count("_bits").cast("long"))
+    before = F.sum("_n").over(Window.partitionBy("_range").orderBy("_word")) - F.col("_n")
+    ranges = words.withColumn("_before", before).groupBy("_range").agg(
+        F.sum("_n").alias("_n"), F.array_sort(F.collect_list(F.struct("_word", "_bits", "_before"))).alias("_w")
+    )
+    return ranges.select("_range", "_n", F.col("_w._word").alias("_words"), F.col("_w._bits").alias("_bits"), F.col("_w._before").alias("_before"))
+
+
+def _running_offsets(sizes: DataFrame, block: str) -> DataFrame:
+    """The rows before each block, in two levels, so that no task sees the whole block list."""
+    tops = sizes.groupBy("_top").agg(F.sum("_n").alias("_all"))
+    tops = tops.select("_top", (F.sum("_all").over(Window.orderBy("_top")) - F.col("_all")).alias("_before"))
+    running = F.sum("_n").over(Window.partitionBy("_top").orderBy(block))
+    return sizes.withColumn("_run", running).join(tops, "_top").select(
+        block, (F.col("_before") + F.col("_run") - F.col("_n")).alias("_off")
+    )
+
+
 def number_rows(
     df: DataFrame,
     order_by: Sequence[str] | str,
@@ -105,6 +151,7 @@ def number_rows(
     block: Column | None = None,
     target_blocks: int = 256,
     max_block_size: int = 1 << 20,
+    store: SnapshotStore | None = None,
 ) -> DataFrame:
     """Number rows consecutively from ``start`` in ``order_by`` order, deterministically.
 
@@ -119,8 +166,15 @@ def number_rows(
     partitions. A ``block`` expression that does not follow the order still
     gives each row a distinct number in ``start .. start + n - 1``, just not
     in ``order_by`` order.
+
+    With a ``store``, and one integer to order by that leaves few gaps, the values taken are written there as
+    ``<out_col>_places`` and sent to every task, and no row is shuffled.
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
+    if store and block is None and len(order_by) == 1:
+        places = store.write(taken_places(df, order_by[0]), f"{out_col}_places")
+        if places.count() <= RANGES_SENT:
+            return number_dense_rows(df, order_by[0], start, out_col, places)
     if block is None:
         first = F.col(order_by[0])
         width = df.agg(
@@ -133,14 +187,7 @@ def number_rows(
     start = start if isinstance(start, Column) else F.lit(start)
     blocked = df.withColumn("_blk", block.cast("long"))
     sizes = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
-    # running offsets in two levels, so that no task sees the whole block list
-    sizes = sizes.withColumn("_top", F.floor(F.col("_blk") / BLOCKS_AT_ONCE))
-    tops = sizes.groupBy("_top").agg(F.sum("_n").alias("_all"))
-    tops = tops.select("_top", (F.sum("_all").over(Window.orderBy("_top")) - F.col("_all")).alias("_before"))
-    running = F.sum("_n").over(Window.partitionBy("_top").orderBy("_blk"))
-    offsets = sizes.withColumn("_run", running).join(tops, "_top").select(
-        "_blk", (F.col("_before") + F.col("_run") - F.col("_n")).alias("_off")
-    )
+    offsets = _running_offsets(sizes.withColumn("_top", F.floor(F.col("_blk") / BLOCKS_AT_ONCE)), "_blk")
     in_block = Window.partitionBy("_blk").orderBy(*order_by)
     return (
         blocked.join(offsets, "_blk")

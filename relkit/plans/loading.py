@@ -225,13 +225,13 @@ def accept_shipments(check: ShipmentCheck, store: SnapshotStore | None = None, t
     return Accepted(keep, passing.where(F.col("id").isNull()), repeated, start)
 
 
-def generated_ids(accepted: Accepted) -> DataFrame:
+def generated_ids(accepted: Accepted, store: SnapshotStore | None = None) -> DataFrame:
     """Accepted rows that arrived without an id, numbered consecutively in load_seq order.
 
     The start is a scalar subquery, so the numbering plan never collects
     anything to the driver.
     """
-    return number_rows(accepted.need_id.drop("id"), "load_seq", accepted.start, "id")
+    return number_rows(accepted.need_id.drop("id"), "load_seq", accepted.start, "id", store=store)
 
 
 def shipment_id_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,10 +245,10 @@ def shipment_id_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     return generated_ids(accepted).select("load_seq", "id")
 
 
-def loaded_shipments(accepted: Accepted) -> DataFrame:
+def loaded_shipments(accepted: Accepted, store: SnapshotStore | None = None) -> DataFrame:
     """Accepted shipments with every id filled (supplied or generated)."""
     cols = accepted.keep_id.columns
-    return accepted.keep_id.unionByName(generated_ids(accepted).select(*cols))
+    return accepted.keep_id.unionByName(generated_ids(accepted, store).select(*cols))
 
 
 @dataclass
@@ -281,7 +281,7 @@ def load_supply(spark: SparkSession, base_dir: str, store: SnapshotStore) -> Sup
     checked = ShipmentCheck(store.write(check_shipments(spark, base_dir, kept, store).rows, "checked_shipments"))
     accepted = accept_shipments(checked, store)
     loaded = store.write(
-        loaded_shipments(accepted).select("load_seq", "id", "sno", "pno", "jno", "qty", "recorded_at"),
+        loaded_shipments(accepted, store).select("load_seq", "id", "sno", "pno", "jno", "qty", "recorded_at"),
         "shipments",
     )
     rejects = [

@@ -56,7 +56,7 @@ def load_more(spark: SparkSession, base_dir: str, load: SupplyLoad, store: Snaps
     new = accepted.keep_id.join(unseen, "id", "left_semi").select(*stored.columns)
     held = stored.unionByName(new)
     start = held.agg(F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).scalar()
-    added = number_rows(accepted.need_id.drop("id"), "load_seq", start, "id")
+    added = number_rows(accepted.need_id.drop("id"), "load_seq", start, "new_id", store=store).withColumnRenamed("new_id", "id")
     return store.write(held.unionByName(added.select(*stored.columns)).select(*SHIPMENT_COLUMNS), "shipments_reloaded")
 
 

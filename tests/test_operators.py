@@ -21,6 +21,7 @@ from relkit.operators.quantifiers import (
     not_exists,
     not_in,
 )
+from relkit.sources.snapshots import SnapshotStore
 from tests.helpers import bag
 
 
@@ -123,6 +124,13 @@ class TestMutations:
         assert rows_a == sorted(map(tuple, b.collect()))
         assert [r[1] for r in rows_a] == list(range(101, 5101))
 
+    def test_number_rows_moves_no_row_when_places_are_stored(self, spark, tmp_path):
+        values = [-4097, -64, -1, 0, 1, 62, 63, 64, 127, 4095, 4096, 9000, 1 << 40]
+        df = spark.createDataFrame([(v, "x") for v in values], "load_seq long, word string").repartition(3)
+        out = number_rows(df, "load_seq", 7, store=SnapshotStore(spark, "numbers", str(tmp_path)))
+        assert sorted((r.load_seq, r.id) for r in out.collect()) == [(v, 7 + i) for i, v in enumerate(values)]
+        assert "row_number" not in out._jdf.queryExecution().toString()
+
     def test_number_rows_with_hash_blocks_gives_one_to_n(self, spark):
         df = keys(spark, [f"J{i}" for i in range(300)], "jno")
         out = number_rows(df, "jno", 1, block=F.pmod(F.xxhash64("jno"), F.lit(7)))
